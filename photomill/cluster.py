@@ -79,13 +79,13 @@ def fine_splits(spark: SparkSession) -> AbstractContextManager:
 def spread(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Deal scanned rows evenly over the workers before a step that costs much per row.
 
-    Unless a number of partitions is asked for, only a scan too small to occupy every core is
-    shuffled. A larger one is already cut into tasks of equal bytes.
+    Unless a number of partitions is asked for, only a scan that would leave half the cores idle
+    is shuffled. A larger one is already cut into tasks of equal bytes.
     """
     if partitions is not None:
         return rows.repartition(partitions)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
 def spread_counted(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -13,8 +13,9 @@ FEATURE_WIDTH = 1280
 # Principal components kept by the reduction.
 N_COMPONENTS = 42
 
-# Shards of a rebalanced collection, and photos in a trial run.
+# Shards of a rebalanced collection, commits of a resumable run, and photos in a trial run.
 N_SHARDS = 20
+N_CHUNKS = 16
 TRIAL_SIZE = 300
 
 # Where training photos lie in the bucket, and what marks the path of a held-out photo.

@@ -1,5 +1,6 @@
 """Conversions between Arrow batches and NumPy matrices, for use inside tasks."""
 
+import functools
 from collections.abc import Iterable, Iterator
 from typing import TypeVar
 
@@ -14,6 +15,7 @@ Sliceable = TypeVar("Sliceable", pa.Array, pa.RecordBatch)
 
 def chunks(batches: Iterable[Sliceable], n_rows: int = CHUNK_ROWS) -> Iterator[Sliceable]:
     """Non-empty views of at most `n_rows` rows, so that memory does not depend on Spark's batches."""
+    _keep_freed_memory()
     for batch in batches:
         for start in range(0, len(batch), n_rows):
             yield batch.slice(start, n_rows)
@@ -53,3 +55,14 @@ def row_products(matrix: np.ndarray, directions: np.ndarray) -> np.ndarray:
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     """The squared length of every row."""
     return np.einsum("ij,ij->i", matrix, matrix)
+
+
+@functools.cache
+def _keep_freed_memory() -> None:
+    """Have the C library reuse the memory of one chunk's arrays for the next.
+
+    By default it hands such blocks back to the system, and faulting them in again takes a quarter
+    of a task's time. Freeing one large block raises that threshold for the process; see
+    M_MMAP_THRESHOLD in mallopt(3).
+    """
+    np.empty(31 * 2**20, np.uint8)

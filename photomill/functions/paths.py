@@ -52,8 +52,8 @@ def extension(path: Column | str) -> Column:
     return F.when(name.contains("."), F.substring_index(name, ".", -1)).otherwise("")
 
 
-def entry_path(root: str) -> Column:
-    """The path below `root` of a listing row, whose ``folder`` is empty for the root itself."""
+def entry_path(root: str | None = None) -> Column:
+    """The path of a listing row, after `root` if given. Its ``folder`` is empty in the root."""
     return F.concat_ws("/", F.lit(root), F.nullif("folder", F.lit("")), "entry_name")
 
 

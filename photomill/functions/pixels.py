@@ -1,5 +1,6 @@
 """The three things done to one image's pixels inside a task: reorder, resize and scale."""
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,9 @@ _WEIGHT_SCALE = 2.0**22
 # Outputs per matrix product. Few outputs read few inputs, so almost no zero weight is multiplied.
 _BAND = 16
 
+# Samples held as 64-bit floats at a time, so that a large photo needs little memory.
+_WIDENED_SAMPLES = 2**18
+
 
 def to_rgb(samples: np.ndarray) -> np.ndarray:
     """Grey, BGR or BGRA samples as RGB. Applied to RGB it gives BGR."""
@@ -44,30 +48,30 @@ def resize(pixels: np.ndarray, size: tuple[int, int]) -> np.ndarray:
 
 def _resample(lines: np.ndarray, n_out: int) -> np.ndarray:
     """Stretch the first axis of a matrix of bytes, rounding half up."""
-    result = np.empty((n_out, lines.shape[1]), np.uint8)
-    for outputs, inputs, weights in _bands(len(lines), n_out):
-        sums = weights @ lines[inputs].astype(np.float64)
-        sums += 0.5
-        result[outputs] = sums.clip(0.0, 255.0, out=sums)
-    return result
+    inputs, weights = _bands(len(lines), n_out)
+    halves = np.empty((len(inputs), _BAND, lines.shape[1]), np.int16)
+    at_once = max(_WIDENED_SAMPLES // (inputs.shape[1] * lines.shape[1]), 1)
+    for first in range(0, len(inputs), at_once):
+        bands = slice(first, first + at_once)
+        halves[bands] = (2 * weights[bands]) @ lines[inputs[bands]].astype(np.float64)
+    # Whole halves are all that rounding needs, and it is far cheaper on small integers.
+    rounded = (halves.reshape(-1, lines.shape[1])[:n_out] + 1) >> 1
+    return rounded.clip(np.int16(0), np.int16(255)).astype(np.uint8)
 
 
 @lru_cache(maxsize=256)
-def _bands(n_in: int, n_out: int) -> list[tuple[slice, slice, np.ndarray]]:
-    """The non-zero blocks of the matrix that resamples an axis, with the lines that each covers."""
+def _bands(n_in: int, n_out: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each band of outputs: the inputs within its reach, and every output's weights on them."""
     step = n_in / n_out
     widening = max(step, 1.0)
-    bands = []
-    for first in range(0, n_out, _BAND):
-        last = min(first + _BAND, n_out)
-        centres = (np.arange(first, last) + 0.5) * step
-        low = max(int(centres[0] - _KEYS_REACH * widening), 0)
-        high = min(int(centres[-1] + _KEYS_REACH * widening) + 1, n_in)
-        weights = _keys_kernel((np.arange(low, high) + 0.5 - centres[:, None]) / widening)
-        weights /= weights.sum(axis=1, keepdims=True)
-        weights = np.trunc(weights * _WEIGHT_SCALE + np.copysign(0.5, weights)) / _WEIGHT_SCALE
-        bands.append((slice(first, last), slice(low, high), weights))
-    return bands
+    outputs = np.pad(np.arange(n_out), (0, -n_out % _BAND), "edge").reshape(-1, _BAND, 1)
+    centres = (outputs + 0.5) * step
+    first = np.floor(centres[:, :1] - _KEYS_REACH * widening + 0.5).astype(int)
+    inputs = first + np.arange(math.ceil((_BAND - 1) * step + 2 * _KEYS_REACH * widening))
+    weights = _keys_kernel((inputs + 0.5 - centres) / widening) * ((inputs >= 0) & (inputs < n_in))
+    weights /= weights.sum(axis=2, keepdims=True)
+    weights = np.trunc(weights * _WEIGHT_SCALE + np.copysign(0.5, weights)) / _WEIGHT_SCALE
+    return inputs[:, 0].clip(0, n_in - 1), weights
 
 
 def _keys_kernel(offsets: np.ndarray) -> np.ndarray:

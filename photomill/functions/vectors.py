@@ -1,6 +1,8 @@
-"""Expressions on feature vectors in their three forms: array, ML vector and text."""
+"""Expressions on feature vectors in their three forms: array, ML vector and text.
+
+``pyspark.ml`` is imported where it is used, which spares every Python worker a second at its start.
+"""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,11 +39,15 @@ def vector_fault(values: Column | str = "features", width: int = FEATURE_WIDTH)
 
 def to_vector(values: Column | str) -> Column:
     """An array as a dense 64-bit ML vector; null stays null."""
+    from pyspark.ml.functions import array_to_vector
+
     return F.when(F.isnotnull(values), array_to_vector(values))
 
 
 def to_doubles(vector: Column | str) -> Column:
     """An ML vector as an array of doubles, zeros included; null stays null."""
+    from pyspark.ml.functions import vector_to_array
+
     stored = F.unwrap_udt(vector)
     return F.when(stored["type"] == _DENSE, stored["values"]).when(
         F.isnotnull(vector), vector_to_array(vector)

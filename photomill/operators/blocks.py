@@ -7,9 +7,12 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from photomill.cluster import ship_package
+from photomill.cluster import fine_splits, ship_package
 from photomill.operators.folding import Batches
+from photomill.sources.tables import empty_table
 
 # Rows in a block: 84 MB of 64-bit vectors at the usual width.
 BLOCK_ROWS = 8192
@@ -40,23 +43,27 @@ def apply_against(
     """
     spark = rows.sparkSession
     ship_package(spark)
-    head = side.limit(block_rows + 1).toArrow()
+    with fine_splits(spark):
+        head = side.limit(block_rows + 1).toArrow()
     if not head.num_rows:
-        return BlockResults(spark.createDataFrame([], fields), True)
+        return BlockResults(empty_table(spark, fields), True)
     if head.num_rows <= block_rows:
         shared = spark.sparkContext.broadcast(head.combine_chunks())
         results = rows.mapInArrow(lambda batches: kernel(batches, shared.value), fields)
         return BlockResults(results, True)
 
-    def apply_to_tile(row_batches: Batches, side_batches: Batches) -> Batches:
-        if block := [batch for batch in side_batches if batch.num_rows]:
-            yield from kernel(row_batches, pa.Table.from_batches(block))
+    layout = to_arrow_schema(StructType.fromDDL(fields))
+
+    def apply_to_tile(row_block: pa.Table, side_block: pa.Table) -> pa.Table:
+        results = kernel(iter(row_block.to_batches()), side_block) if side_block.num_rows else []
+        return pa.Table.from_batches([batch.cast(layout) for batch in results], layout)
 
     n_row_blocks = max(math.ceil(rows.count() / block_rows), 1)
     n_side_blocks = math.ceil(side.count() / block_rows)
     left = rows.withColumn("_row_block", _block_of(row_key, n_row_blocks))
     left = left.withColumn("_side_block", _every_block(n_side_blocks))
-    right = side.withColumn("_side_block", _block_of(side_key, n_side_blocks))
+    # Renaming gives the columns new identities; a cogroup loses those that both sides share.
+    right = side.toDF(*side.columns).withColumn("_side_block", _block_of(side_key, n_side_blocks))
     right = right.withColumn("_row_block", _every_block(n_row_blocks))
     tile = ("_row_block", "_side_block")
     tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))

@@ -1,12 +1,17 @@
 """Where the classes lie in feature space, and how much of that the reduction preserves."""
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from photomill.cluster import checkpoint
-from photomill.operators.moments import label_moments
+from photomill.defaults import N_COMPONENTS
+from photomill.errors import NothingToFit
+from photomill.operators.folding import Batches, fold
+from photomill.operators.label_moments import label_moments, summarize_labels, weighted_gaps
 from photomill.operators.neighbours import nearest_of_few, nearest_to_few
-from photomill.operators.pca import PcaModel, project
+from photomill.operators.pca import PcaModel, component_table, project
 
 
 def centroids(rows: DataFrame, column: str = "features") -> DataFrame:
@@ -17,14 +22,12 @@ def centroids(rows: DataFrame, column: str = "features") -> DataFrame:
     )
 
 
-def closest_labels(rows: DataFrame, model: PcaModel, n_closest: int = 3) -> DataFrame:
-    """For each label, the other labels whose mean scores are nearest to its own."""
-    # Projection is linear, so projecting the means gives the means of the scores.
-    centres = checkpoint(
-        project(label_moments(rows), model, "centroid", "centre").select("label", "centre")
-    )
+def closest_labels(rows: DataFrame, n_closest: int = 3, k: int = N_COMPONENTS) -> DataFrame:
+    """For each label, the other labels whose mean scores on `k` components are nearest its own."""
+    summary = summarize_labels(rows)
+    centres = summary.projected(summary.fit_pca(k)).means.select("label", "centroid")
     others = centres.withColumnRenamed("label", "other_label")
-    found = nearest_of_few(centres, "label", others, "other_label", n_closest + 1, ["centre"])
+    found = nearest_of_few(centres, "label", others, "other_label", n_closest + 1, ["centroid"])
     place = F.row_number().over(Window.partitionBy("label").orderBy("place"))
     return (
         found.where(F.col("label") != F.col("other_label"))
@@ -33,28 +36,21 @@ def closest_labels(rows: DataFrame, model: PcaModel, n_closest: int = 3) -> Data
     )
 
 
-def component_separation(rows: DataFrame, model: PcaModel) -> DataFrame:
-    """Per component with any variance: the labelled rows' sum of squares, and the labels' share of it."""
-    varying = model.leading(int((model.eigenvalues > 0).sum()))
-    per_label = label_moments(project(rows, varying), "pca_features")
-    cells = per_label.select(
-        "n_rows", F.posexplode(F.arrays_zip("centroid", "squares")).alias("index", "cell")
-    ).select((F.col("index") + 1).alias("component"), "n_rows", "cell.*")
+def component_separation(rows: DataFrame, k: int = N_COMPONENTS) -> DataFrame:
+    """Per component that varies: the labelled rows' sum of squares, and the labels' share of it."""
+    summary = summarize_labels(rows)
+    if summary.labelled is None:
+        raise NothingToFit("No row has a label")
+    model = summary.fit_pca(k)
+    components, mean = model.components[model.eigenvalues > 0], summary.labelled.mean
+    totals = summary.labelled.projected(components).products().diagonal().clip(0)
 
-    # Means are measured from the lowest, so that equal means leave exactly nothing between them.
-    labels = Window.partitionBy("component")
-    offsets = cells.withColumn("offset", F.col("centroid") - F.min("centroid").over(labels))
-    n, offset = F.col("n_rows"), F.col("offset")
-    gap = offset - F.sum(n * offset).over(labels) / F.sum(n).over(labels)
-    total = F.sum("between") + F.sum("squares")
-    return (
-        offsets.withColumn("between", n * gap**2)
-        .groupBy("component")
-        .agg(
-            total.alias("total_squares"),
-            F.try_divide(F.sum("between"), total).alias("between_share"),
-        )
-    )
+    def between_labels(batches: Batches) -> Iterator[np.ndarray]:
+        return (((gaps @ components.T) ** 2).sum(axis=0) for gaps in weighted_gaps(batches, mean))
+
+    shares = np.ma.divide(fold(summary.means, between_labels), totals).clip(max=1)
+    fields = "total_squares double, between_share double"
+    return component_table(rows.sparkSession, fields, totals, shares.tolist())
 
 
 def density_grid(rows: DataFrame, model: PcaModel, cell_size: float = 1.0) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from photomill.operators.feature_table import labelled_rows
-from photomill.operators.moments import label_moments
+from photomill.operators.label_moments import label_moments, summarize_labels
 from photomill.operators.neighbours import nearest_of_few, nearest_to_few
-from photomill.operators.pca import fit_pca, project
+from photomill.operators.pca import project
 
 CENTROID_FIELDS = "label string, centroid array<double>"
 
@@ -85,10 +85,11 @@ def accuracy_by_component_count(
     One fit and one pass over the held-out rows serve all counts. The best is the most accurate,
     and of those the smallest.
     """
-    model = fit_pca(training, max(counts))
+    summary = summarize_labels(training)
+    model = summary.fit_pca(max(counts))
     spaces = [str(count) for count in counts]
     leading = [F.slice("pca_features", 1, count).alias(str(count)) for count in counts]
-    means = project(fit_centroids(training), model, "centroid")
+    means = summary.projected(model).means.withColumnRenamed("centroid", "pca_features")
     targets = means.select(F.col("label").alias("predicted"), *leading)
     probes = project(held_out, model).select("path", "label", *leading)
     n_held_out, n_correct = F.count("*"), F.count_if(F.col("label") == F.col("predicted"))

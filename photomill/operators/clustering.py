@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from photomill.defaults import N_CLASSES
 from photomill.functions.vectors import euclidean_norm, to_vector
-from photomill.operators.moments import label_moments
+from photomill.operators.label_moments import label_moments
 
 
 def with_cluster(

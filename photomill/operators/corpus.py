@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from photomill.cluster import checkpoint
 from photomill.defaults import N_SHARDS, PHOTO_ENDING, TRIAL_SIZE
 from photomill.functions.paths import depth, extension, is_hidden, is_photo, parent_label
 from photomill.functions.reporting import mean_to_hundredths
@@ -37,9 +38,8 @@ def check_labels(photos: DataFrame, classes: DataFrame) -> DataFrame:
 
 def count_labels(photos: DataFrame) -> DataFrame:
     """Photos and bytes per label, beside the total count and the mean count per label."""
-    counts = photos.groupBy("label").agg(
-        F.count("*").alias("n_files"), F.sum("length").alias("total_bytes")
-    )
+    sums = F.count("*").alias("n_files"), F.sum("length").alias("total_bytes")
+    counts = checkpoint(photos.groupBy("label").agg(*sums))
     overall = F.struct(
         F.sum("n_files").alias("n_total"), mean_to_hundredths("n_files").alias("mean_files")
     )

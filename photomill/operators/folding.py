@@ -48,20 +48,20 @@ def fold(
 
     def emit(summaries: Iterable[Summary]) -> Batches:
         if (merged := merge(summaries)) is not None:
-            yield _pack([merged], TaskContext.get().partitionId())
+            yield pack([merged], TaskContext.get().partitionId())
 
     with fine_splits(spark):
         partials = rows.mapInArrow(lambda batches: emit(summarize(batches)), PARTIAL_FIELDS)
         for n_slots in _levels(partials.rdd.getNumPartitions(), fan_in):
             grouped = partials.repartitionById(n_slots, F.col("slot") % n_slots)
-            partials = grouped.mapInArrow(lambda batches: emit(_unpack(batches)), PARTIAL_FIELDS)
-        return merge(_unpack(partials.toArrow().to_batches()))
+            partials = grouped.mapInArrow(lambda batches: emit(unpack(batches)), PARTIAL_FIELDS)
+        return merge(unpack(partials.toArrow().to_batches()))
 
 
-def label_partials(summaries: Mapping[str, Any], slot: int) -> pa.RecordBatch:
+def label_partials(summaries: Mapping[str | None, Any], slot: int) -> pa.RecordBatch:
     """One task's summaries by label, as rows of `LABEL_PARTIAL_FIELDS`."""
     labels = pa.array(list(summaries), pa.string())
-    return _pack(summaries.values(), slot).add_column(0, "label", labels)
+    return pack(summaries.values(), slot).add_column(0, "label", labels)
 
 
 def merge_by_label(
@@ -74,10 +74,10 @@ def merge_by_label(
     """Add up each label's partials, from `n_slots` slots, and turn the sum into a row of `fields`."""
 
     def merge_slot(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        yield label_partials({key[0].as_py(): total(_unpack(batches))}, key[1].as_py())
+        yield label_partials({key[0].as_py(): total(unpack(batches))}, key[1].as_py())
 
     def finish_label(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        row = {"label": key[0], **finish(total(_unpack(batches)))}
+        row = {"label": key[0], **finish(total(unpack(batches)))}
         yield pa.record_batch({name: [value] for name, value in row.items()})
 
     for n_merged in _levels(n_slots, fan_in):
@@ -86,18 +86,20 @@ def merge_by_label(
     return partials.groupBy("label").applyInArrow(finish_label, f"label string, {fields}")
 
 
-def _levels(n_partials: int, fan_in: int) -> Iterator[int]:
-    """How many partials are left after each level of merging, until one merge can take them all."""
-    while n_partials > fan_in:
-        n_partials = math.ceil(n_partials / fan_in)
-        yield n_partials
-
-
-def _pack(summaries: Iterable[Any], slot: int) -> pa.RecordBatch:
+def pack(summaries: Iterable[Any], slot: int) -> pa.RecordBatch:
+    """Summaries as rows of `PARTIAL_FIELDS`, to pass between the stages of one job."""
     packed = [pickle.dumps(summary, pickle.HIGHEST_PROTOCOL) for summary in summaries]
     slots = pa.array([slot] * len(packed), pa.int32())
     return pa.record_batch({"slot": slots, "summary": pa.array(packed, pa.binary())})
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    """The summaries that `pack` turned into rows."""
     return (pickle.loads(value.as_buffer()) for batch in batches for value in batch["summary"])
+
+
+def _levels(n_partials: int, fan_in: int) -> Iterator[int]:
+    """How many partials are left after each level of merging, until one merge can take them all."""
+    while n_partials > fan_in:
+        n_partials = math.ceil(n_partials / fan_in)
+        yield n_partials

@@ -18,6 +18,7 @@ from photomill.functions.decoding import IMAGE_FIELDS, decode_image
 from photomill.functions.paths import entry_path, origin_path, parent_label
 from photomill.functions.reporting import sum_or_zero
 from photomill.operators.rowwise import with_computed
+from photomill.sources.listing import with_bytes
 
 IMAGE_COLUMNS = ["height", "width", "n_channels", "mode", "data"]
 COLOURS = ("red", "green", "blue")
@@ -30,7 +31,7 @@ def decode(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the image columns. What does not decode has -1 for its dimensions."""
     image = decode_image(files.sparkSession, "content")
     # As a generator the decoder runs once per row, whatever later filters do with its fields.
-    return files.select("*", F.inline(F.array(image))).drop("content")
+    return with_bytes(files).select("*", F.inline(F.array(image))).drop("content")
 
 
 def is_valid_image() -> Column:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photomill.cluster import ship_package
+from photomill.cluster import checkpoint, ship_package
 from photomill.defaults import FEATURE_WIDTH, N_COMPONENTS
 from photomill.functions.arrays import matrices
 from photomill.operators.feature_table import labelled_rows, usable_rows
@@ -25,6 +25,9 @@ from photomill.operators.moments import Scatter, centre
 # Rows of one label that one task sums up: about 250 MB at the usual width.
 SHARD_ROWS = 50_000
 
+# Label sizes up to this many bytes are broadcast. Beyond it Spark plans the join as it sees fit.
+_BROADCAST_BYTES = 16 * 2**20
+
 
 class _Spectrum(NamedTuple):
     """The number of a label's vectors and the eigenvalues of their scatter, in rising order."""
@@ -65,8 +68,11 @@ def variance_per_label(
     spark = table.sparkSession
     ship_package(spark)
     labelled = labelled_rows(table)
-    sizes = labelled.groupBy("label").agg(F.count("*").alias("size"))
-    largest, n_rows = sizes.agg(F.zeroifnull(F.max("size")), F.zeroifnull(F.sum("size"))).first()
+    sizes = checkpoint(labelled.groupBy("label").agg(F.count("*").alias("size")))
+    totals = sizes.agg(F.max("size"), F.sum("size"), F.sum(F.octet_length("label") + 8))
+    largest, n_rows, n_bytes = (value or 0 for value in totals.first())
+    if n_bytes <= _BROADCAST_BYTES:
+        sizes = F.broadcast(sizes)
     n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // shard_rows)
     slot = F.pmod(F.xxhash64("path"), F.ceil(F.col("size") / shard_rows)).cast("int")
     partials = (

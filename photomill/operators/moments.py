@@ -1,36 +1,22 @@
-"""Means, variances and covariances of vectors, over a table or per label, in one pass.
+"""Means, variances and covariances of vectors, in one pass.
 
 Summaries hold deviations from their own mean and are merged by the pairwise update of Chan, Golub
 and LeVeque (1979). That loses no digits to a large mean, and what is constant has exactly no variance.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from photomill.cluster import ship_package
-from photomill.functions.arrays import chunks, matrices, to_matrix
-from photomill.operators.folding import (
-    LABEL_FAN_IN,
-    LABEL_PARTIAL_FIELDS,
-    Batches,
-    fold,
-    label_partials,
-    merge_by_label,
-)
+from photomill.functions.arrays import matrices
+from photomill.operators.folding import fold
 from photomill.sources.sinks import read_arrays, write_arrays
 
 # Beyond this width a covariance matrix, 134 MB here, is too large to send from task to task.
 MAX_SCATTER_WIDTH = 4096
 
-# Labels whose moments a task holds before it passes them on and starts afresh.
-_OPEN_LABELS = 2048
-
 
 @dataclass(frozen=True, eq=False)
 class Moments:
@@ -91,6 +77,11 @@ class Scatter:
         matrix[lower] = matrix.T[lower] = self.triangle
         return matrix
 
+    def projected(self, directions: np.ndarray) -> Self:
+        """The scatter that the vectors' dot products with these rows would have."""
+        products = directions @ self.products() @ directions.T
+        return Scatter(self.count, directions @ self.mean, _lower_triangle(products))
+
     def save(self, spark: SparkSession, uri: str) -> None:
         """Store the summary, so that later rows can be added without reading these again."""
         write_arrays(spark, uri, vars(self))
@@ -106,38 +97,6 @@ def scatter_of(rows: DataFrame, column: str = "features") -> Scatter | None:
     return fold(rows.select(column), lambda batches: map(Scatter.of, matrices(batches, column)))
 
 
-def label_moments(
-    rows: DataFrame, column: str = "features", fan_in: int = LABEL_FAN_IN
-) -> DataFrame:
-    """Per non-null label: ``n_rows``, and per position its ``centroid`` and summed ``squares``."""
-
-    def summarize(batches: Batches) -> Batches:
-        slot, held = TaskContext.get().partitionId(), {}
-        for chunk in chunks(batches):
-            for label, moments in _moments_by_label(chunk["label"], to_matrix(chunk[column])):
-                held[label] = held[label] + moments if label in held else moments
-            if len(held) > _OPEN_LABELS:
-                yield label_partials(held, slot)
-                held = {}
-        yield label_partials(held, slot)
-
-    def finish(moments: Moments) -> dict:
-        return {"n_rows": moments.count, "centroid": moments.mean, "squares": moments.squares}
-
-    ship_package(rows.sparkSession)
-    labelled = rows.select("label", column).dropna(subset="label")
-    partials = labelled.mapInArrow(summarize, LABEL_PARTIAL_FIELDS)
-    fields = "n_rows bigint, centroid array<double>, squares array<double>"
-    return merge_by_label(partials, partials.rdd.getNumPartitions(), finish, fields, fan_in)
-
-
-def _moments_by_label(labels: pa.Array, matrix: np.ndarray) -> Iterator[tuple[str, Moments]]:
-    encoded = labels.dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    members = np.split(np.argsort(codes, kind="stable"), np.bincount(codes).cumsum()[:-1])
-    return zip(encoded.dictionary.to_pylist(), (Moments.of(matrix[rows]) for rows in members))
-
-
 def centre(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the deviations from it. Measuring from the first row keeps constants exact."""
     deviations = matrix - matrix[0]

@@ -2,26 +2,22 @@
 
 The layer is that of linear discriminant analysis, with the covariance within labels shrunk as in
 Chen, Wiesel, Eldar and Hero (2010). It follows from the label means and the overall scatter, so
-training reads the rows twice, where gradient descent reads them dozens of times, and there is
+training reads the rows once, where gradient descent reads them dozens of times, and there is
 nothing to tune. Its probabilities rank well but tend to be overconfident.
 
 A head is a table of ``label, bias, weights``, and stays distributed however many labels it has.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from photomill.cluster import checkpoint
 from photomill.errors import NothingToFit
 from photomill.functions.arrays import chunks, to_matrix
 from photomill.operators.blocks import BLOCK_ROWS, apply_against, field_list
-from photomill.operators.feature_table import labelled_rows
 from photomill.operators.folding import Batches, fold
-from photomill.operators.moments import label_moments, scatter_of
+from photomill.operators.label_moments import LabelSummary, weighted_gaps
 from photomill.operators.rowwise import with_vector_results
 
 HEAD_FIELDS = "label string, bias double, weights array<double>"
@@ -30,25 +26,15 @@ HEAD_FIELDS = "label string, bias double, weights array<double>"
 _MIN_SHRINKAGE = 1e-4
 
 
-def train_head(rows: DataFrame, column: str = "features") -> DataFrame:
-    """Learn a head from the labelled rows. Raises `NothingToFit` with fewer than two labels."""
-    labelled = labelled_rows(rows)
-    means = checkpoint(label_moments(labelled, column).drop("squares"))
-    n_labels = means.count()
+def train_head(summary: LabelSummary) -> DataFrame:
+    """Learn a head for the summed-up rows. Raises `NothingToFit` with fewer than two labels."""
+    means, n_labels = summary.means, summary.means.count()
     if n_labels < 2:
         raise NothingToFit("A classifier needs at least two labels")
-    overall = scatter_of(labelled, column)
-    mean, n_rows = overall.mean, overall.count
-
-    def between_labels(batches: Batches) -> Iterator[np.ndarray]:
-        for chunk in chunks(batches):
-            gaps = (to_matrix(chunk["centroid"]) - mean) * np.sqrt(chunk["n_rows"])[:, None]
-            yield gaps.T @ gaps
-
-    covariance = _shrunk_covariance(
-        overall.products(), fold(means, between_labels), n_rows, n_labels
-    )
-    precision = rows.sparkSession.sparkContext.broadcast(np.linalg.inv(covariance))
+    mean, n_rows = summary.labelled.mean, summary.labelled.count
+    between = fold(means, lambda batches: (gaps.T @ gaps for gaps in weighted_gaps(batches, mean)))
+    covariance = _shrunk_covariance(summary.labelled.products(), between, n_rows, n_labels)
+    precision = means.sparkSession.sparkContext.broadcast(np.linalg.inv(covariance))
 
     def discriminants(centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = (centroids - mean) @ precision.value

@@ -15,6 +15,7 @@ from photomill.operators.versions import (
     without_upload,
 )
 from photomill.sources.commits import BatchTable
+from photomill.sources.listing import with_bytes
 from photomill.sources.sinks import write_parquet
 
 logger = logging.getLogger(__name__)
@@ -44,7 +45,8 @@ class PhotoStore:
             chosen = write_parquet(unseen, scratch_folder(self.spark, "unseen-versions"))
             files = with_content(chosen, offered)
         if n_new := chosen.count():
-            self.runs.append(files.withColumn("content_sha256", F.sha2("content", 256)), run_no)
+            digested = with_bytes(files).withColumn("content_sha256", F.sha2("content", 256))
+            self.runs.append(digested, run_no)
         logger.info("Added %d file versions to %s", n_new, self.runs.uri)
         return n_new
 

@@ -11,6 +11,7 @@ from photomill.defaults import N_CLASSES, N_COMPONENTS
 from photomill.operators.clustering import cluster_centres, with_centre_distance, with_cluster
 from photomill.operators.corpus import labelled_photos
 from photomill.operators.inference import featurize_files
+from photomill.operators.label_moments import summarize_labels
 from photomill.operators.networks import Network
 from photomill.operators.pca import PcaModel, fit_pca, project
 from photomill.operators.softmax_head import HEAD_FIELDS, apply_head, train_head
@@ -29,11 +30,11 @@ class Classifier:
     @classmethod
     def train(cls, rows: DataFrame, k: int | None = None) -> Self:
         """Learn from usable rows: from their features, or from their first `k` components alone."""
+        summary = summarize_labels(rows)
         if k is None:
-            return cls(train_head(rows))
-        reduction = fit_pca(rows, k)
-        scores = project(rows.select("label", "features"), reduction, output="features")
-        return cls(train_head(checkpoint(scores)), reduction)
+            return cls(train_head(summary))
+        reduction = summary.fit_pca(k)
+        return cls(train_head(summary.projected(reduction)), reduction)
 
     def predict(self, rows: DataFrame, key: str = "path") -> DataFrame:
         """Replace the ``features`` of usable rows by ``predicted`` and its ``probability``."""

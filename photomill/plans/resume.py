@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photomill.cluster import scratch_folder, spread_counted
+from photomill.defaults import N_CHUNKS
 from photomill.operators.corpus import labelled_photos
 from photomill.operators.inference import featurize_files
 from photomill.operators.networks import Network
@@ -29,7 +30,11 @@ class ResumableRun:
         self.chunks = BatchTable(spark, uri, _FIELDS)
 
     def attempt(
-        self, files: DataFrame, network: Network, n_chunks: int = 16, max_chunks: int | None = None
+        self,
+        files: DataFrame,
+        network: Network,
+        n_chunks: int = N_CHUNKS,
+        max_chunks: int | None = None,
     ) -> bool:
         """Featurize the photos that no finished chunk holds, and say if the table is now complete.
 

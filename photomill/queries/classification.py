@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from photomill.cluster import scratch_folder
+from photomill.cluster import scratch_folder, spread
 from photomill.defaults import N_COMPONENTS
 from photomill.operators import classification
 from photomill.operators.feature_table import usable_rows
@@ -78,7 +78,8 @@ CLASSIFICATION_REPORT_SQL = f"""
 def classify_query_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise unlabelled photos by a vote of their five nearest labelled ones; null if unusable."""
     photos = read_table(spark, data_dir, "query_photos")
-    votes = classification.neighbour_vote(usable_rows(photos), usable_features(spark, data_dir))
+    stored = spread(usable_features(spark, data_dir))
+    votes = classification.neighbour_vote(usable_rows(photos), stored)
     return photos.select("photo_id").join(votes, "photo_id", "left")
 
 

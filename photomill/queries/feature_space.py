@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from photomill.cluster import scratch_folder
+from photomill.cluster import scratch_folder, spread
 from photomill.operators import class_geometry, feature_stats
 from photomill.operators.feature_table import usable_rows
 from photomill.operators.pca import fit_pca
@@ -46,7 +46,7 @@ def correlated_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's mean feature vector, and how widely its photos scatter around it."""
-    return class_geometry.centroids(usable_features(spark, data_dir))
+    return class_geometry.centroids(spread(usable_features(spark, data_dir)))
 
 
 LABEL_CENTROIDS_SQL = f"""
@@ -65,22 +65,20 @@ LABEL_CENTROIDS_SQL = f"""
 @empty_if_nothing_to_fit("label string, place int, other_label string, distance double")
 def closest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each class, the three classes that look most like it after the reduction."""
-    rows = usable_features(spark, data_dir)
-    return class_geometry.closest_labels(rows, fit_pca(rows))
+    return class_geometry.closest_labels(usable_features(spark, data_dir))
 
 
 @empty_if_nothing_to_fit("component int, total_squares double, between_share double")
 def component_label_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which components tell the classes apart, and which only carry variation within them."""
-    rows = usable_features(spark, data_dir)
-    return class_geometry.component_separation(rows, fit_pca(rows))
+    return class_geometry.component_separation(usable_features(spark, data_dir))
 
 
 @empty_if_nothing_to_fit("label string, cell_x bigint, cell_y bigint, n_rows bigint")
 def pca_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Photos per class on a grid over the first two components, to chart any number of them."""
     rows = usable_features(spark, data_dir)
-    return class_geometry.density_grid(rows, fit_pca(rows))
+    return class_geometry.density_grid(spread(rows), fit_pca(rows))
 
 
 @empty_if_nothing_to_fit(
@@ -90,7 +88,7 @@ def reduction_neighbour_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the reduction keeps the ten nearest stored photos of each query photo."""
     stored = usable_features(spark, data_dir)
     photos = usable_rows(read_table(spark, data_dir, "query_photos"))
-    return class_geometry.neighbour_recall(photos, stored, fit_pca(stored))
+    return class_geometry.neighbour_recall(photos, spread(stored), fit_pca(stored))
 
 
 @empty_if_nothing_to_fit("path string, label string, cluster_no int, distance double")

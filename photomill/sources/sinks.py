@@ -4,10 +4,8 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField
 
 from photomill.cluster import fine_splits, preferred_settings, settings
 from photomill.functions.vectors import to_doubles, to_text
@@ -25,6 +23,7 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -55,7 +54,7 @@ def write_parquet(
 
 def write_csv(rows: DataFrame, uri: str) -> None:
     """Replace a folder of CSV files, each with a header. Vectors and arrays become ``[a,b,c]``."""
-    text = rows.select([_as_csv_field(field) for field in rows.schema])
+    text = rows.select([_as_csv_field(name, sql_type).alias(name) for name, sql_type in rows.dtypes])
     with fine_splits(rows.sparkSession):
         text.write.mode("overwrite").options(**_CSV_DIALECT, **_MARK_SUCCESS).csv(uri)
 
@@ -90,9 +89,7 @@ def read_arrays(spark: SparkSession, uri: str) -> dict[str, np.ndarray]:
     }
 
 
-def _as_csv_field(field: StructField) -> Column:
-    if isinstance(field.dataType, VectorUDT):
-        return to_text(to_doubles(field.name)).alias(field.name)
-    if isinstance(field.dataType, ArrayType):
-        return to_text(F.col(field.name)).alias(field.name)
-    return F.col(field.name)
+def _as_csv_field(name: str, sql_type: str) -> Column:
+    if sql_type == "vector":
+        return to_text(to_doubles(name))
+    return to_text(F.col(name)) if sql_type in ("array<float>", "array<double>") else F.col(name)

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,7 +76,7 @@ def read_features(spark: SparkSession, uri: str) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch(f"{uri} is no feature table: {'; '.join(problems)}")
-    if isinstance(table.schema["features"].dataType, VectorUDT):
+    if found["features"] == "vector":
         return table.withColumn("features", to_doubles("features"))
     return table
 

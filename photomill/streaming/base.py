@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from photomill.cluster import fine_splits, preferred_settings
 from photomill.sources.commits import KeyedTable
-from photomill.sources.locations import child, literal
+from photomill.sources.locations import child, literal, qualified
 from photomill.sources.tables import read_parquet
 
 # Deliveries may come days late and must still count once, so no watermark ever forgets an id.
@@ -20,6 +20,14 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a mounted file system, Spark's default way of writing progress starts a process for each file.
+_MOUNTED_PROGRESS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 # Batches of changes that a keyed table gathers before they are folded into a snapshot.
 _COMPACT_EVERY = 100
 
@@ -43,7 +51,9 @@ class StreamJob(ABC):
         """Run a batch every `interval`, such as "1 minute"; without one, only until all is read."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self.writer(stream).option("checkpointLocation", child(self.uri, "checkpoint"))
-        with fine_splits(self.spark), preferred_settings(self.spark, _STATE_ON_DISK):
+        mounted = qualified(self.spark, self.uri).startswith("file:")
+        preferred = _STATE_ON_DISK | (_MOUNTED_PROGRESS if mounted else {})
+        with fine_splits(self.spark), preferred_settings(self.spark, preferred):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:

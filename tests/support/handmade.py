@@ -1,13 +1,16 @@
 """A tiny photo collection, made up for the tests; its damaged files and names are deliberate."""
 
+import os
 import struct
 import zlib
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 WIDTH = 1280
 
@@ -79,6 +82,24 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(table(name, rows))
+
+
+def vector_frame(spark: SparkSession, vectors: np.ndarray, labels: Sequence = (None,)) -> DataFrame:
+    """A feature table with numbered paths, whose labels repeat as often as needed."""
+    rows = [(f"{i:06d}", labels[i % len(labels)], vector) for i, vector in enumerate(vectors)]
+    return frame(spark, "feature_vectors", rows)
+
+
+def write_tree(root: Path, files: list[tuple]) -> str:
+    for path, time, _, content in files:
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+        os.utime(root / path, (time.timestamp(), time.timestamp()))
+    return f"file:{root}"
+
+
 def at(**offset: float) -> datetime:
     """An instant counted from the last hour of January in UTC, when it is February further east."""
     return datetime(2024, 1, 31, 23, tzinfo=UTC) + timedelta(**offset)
