@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from photomill import defaults, queries
+from photomill.cluster import tuned_scans
 from photomill.operators import class_balance, feature_table
 from photomill.operators.networks import Network
 from photomill.plans.featurize import TreeOptions, featurize_tree, trial_run
@@ -20,8 +21,8 @@ from photomill.plans.resume import ResumableRun
 from photomill.plans.upsert import FeatureStore
 from photomill.queries.inputs import Query
 from photomill.sources.listing import class_folders, list_tree, scan_large_tree
-from photomill.sources.locations import require_apart
 from photomill.sources.models import open_network
+from photomill.sources.sinks import write_parquet
 from photomill.sources.tables import read_features
 
 # A command's exit status; None means success.
@@ -58,7 +59,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("photomill").setLevel(logging.INFO)
-    return args.command(SparkSession.builder.getOrCreate(), args) or 0
+    spark = SparkSession.builder.getOrCreate()
+    with tuned_scans(spark):
+        return args.command(spark, args) or 0
 
 
 def build_parser() -> ArgumentParser:
@@ -86,14 +89,14 @@ def build_parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see below")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(
-        f"{name}\n    {inspect.getdoc(run).splitlines()[0]}" for name, run in named_queries().items()
+        f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in named_queries().items()
     )
     return parser
 
 
 def named_queries() -> dict[str, Query]:
     """The public functions of the query modules."""
-    names = [found.name for found in pkgutil.iter_modules(queries.__path__) if found.name != "inputs"]
+    names = sorted({found.name for found in pkgutil.iter_modules(queries.__path__)} - {"inputs"})
     return {
         name: function
         for module in (importlib.import_module(f"{queries.__name__}.{name}") for name in names)
@@ -143,7 +146,6 @@ def _class_balance(spark: SparkSession, args: Namespace) -> None:
 
 def _trial(spark: SparkSession, args: Namespace) -> None:
     """Featurize a repeatable sample of a tree."""
-    require_apart(spark, args.images, args.features)
     files = scan_large_tree(spark, args.images)
     trial = trial_run(files, args.features, _network(spark, args), args.size)
     trial.groupBy("decoded").count().show()
@@ -162,7 +164,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Featurize the new and changed photos of a tree and merge them into a store."""
-    FeatureStore(spark, args.store).merge(scan_large_tree(spark, args.images), _network(spark, args))
+    files = scan_large_tree(spark, args.images)
+    FeatureStore(spark, args.store).merge(files, _network(spark, args))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -185,6 +188,6 @@ def _print_reduction(result: ReduceResult) -> None:
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
-        rows.write.parquet(args.output)
+        write_parquet(rows, args.output)
     else:
         rows.show(_PRINTED_ROWS, truncate=60)

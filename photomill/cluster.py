@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: shared scratch space, scoped settings and this package's code."""
+"""What jobs need from the cluster: shared scratch space, scoped settings and their own code."""
 
 import tempfile
 import uuid
@@ -8,11 +8,20 @@ from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
-from pyspark import SparkContext, SparkFiles
+from pyspark import SparkContext, SparkFiles, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark's defaults suit large files of light rows. Photos are small files, and rows here are heavy.
+SCAN_SETTINGS = {
+    # At the default of 4 MB, a task gets only 32 photos, and a small table only one task.
+    "spark.sql.files.openCostInBytes": "32k",
+    # Batches of vectors or pixels that fit into the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+}
+
 # Photos: the fewest that are worth a task, and so many that their bytes alone earn several tasks.
 _ROWS_WORTH_A_TASK = 32
 _ROWS_TO_FILL_A_CORE = 50_000
@@ -41,10 +50,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(rows.sparkSession))
-    with fine_splits(rows.sparkSession):
+    with tuned_scans(rows.sparkSession):
         return rows.checkpoint()
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Reuse rows within a block. The share of an executor that gets lost is computed again."""
+    with tuned_scans(rows.sparkSession):
+        try:
+            yield rows.persist(StorageLevel.DISK_ONLY)
+        finally:
+            rows.unpersist()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the actions of a block, then put them back."""
@@ -67,25 +86,24 @@ def preferred_settings(spark: SparkSession, values: Mapping[str, str]) -> Abstra
     return settings(spark, unset)
 
 
-def fine_splits(spark: SparkSession) -> AbstractContextManager:
-    """Plan the file scans of a block by the bytes that they really read.
+def tuned_scans(spark: SparkSession) -> AbstractContextManager:
+    """Run the actions of a block with `SCAN_SETTINGS`, as far as the user has not chosen others."""
+    return preferred_settings(spark, SCAN_SETTINGS)
 
-    Spark counts every file as at least 4 MB. That puts only 32 photos into a task, and a whole
-    small table into one task although its vectors unpack to ten times its size.
-    """
-    return preferred_settings(spark, {"spark.sql.files.openCostInBytes": "32k"})
+
+def partition_count(rows: DataFrame) -> int:
+    """The tasks that compute the rows. Cheap for a scan, but Spark runs any shuffle to find out."""
+    return rows.rdd.getNumPartitions()
 
 
-def spread(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal scanned rows evenly over the workers before a step that costs much per row.
 
-    Unless a number of partitions is asked for, only a scan that would leave half the cores idle
-    is shuffled. A larger one is already cut into tasks of equal bytes.
+    Only a scan that would leave half the cores idle is shuffled. A larger one is already cut into
+    tasks of equal bytes.
     """
-    if partitions is not None:
-        return rows.repartition(partitions)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores) if partition_count(rows) * 2 <= cores else rows
 
 
 def spread_counted(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -14,7 +14,7 @@ Sliceable = TypeVar("Sliceable", pa.Array, pa.RecordBatch)
 
 
 def chunks(batches: Iterable[Sliceable], n_rows: int = CHUNK_ROWS) -> Iterator[Sliceable]:
-    """Non-empty views of at most `n_rows` rows, so that memory does not depend on Spark's batches."""
+    """Non-empty views of at most `n_rows` rows, however large Spark's batches are."""
     _keep_freed_memory()
     for batch in batches:
         for start in range(0, len(batch), n_rows):

@@ -70,7 +70,7 @@ def is_photo(
 
 
 def is_held_out(path: Column | str = "path", mark: str = HELD_OUT_MARK) -> Column:
-    """Whether a photo is kept out of fitting, to judge models by."""
+    """Whether a photo is kept out of fitting, to test models on."""
     return F.contains(path, F.lit(mark))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from photomill.cluster import fine_splits, ship_package
+from photomill.cluster import checkpoint, ship_package, tuned_scans
 from photomill.operators.folding import Batches
 from photomill.sources.tables import empty_table
 
@@ -43,7 +43,7 @@ def apply_against(
     """
     spark = rows.sparkSession
     ship_package(spark)
-    with fine_splits(spark):
+    with tuned_scans(spark):
         head = side.limit(block_rows + 1).toArrow()
     if not head.num_rows:
         return BlockResults(empty_table(spark, fields), True)
@@ -58,6 +58,7 @@ def apply_against(
         results = kernel(iter(row_block.to_batches()), side_block) if side_block.num_rows else []
         return pa.Table.from_batches([batch.cast(layout) for batch in results], layout)
 
+    side = checkpoint(side)
     n_row_blocks = max(math.ceil(rows.count() / block_rows), 1)
     n_side_blocks = math.ceil(side.count() / block_rows)
     left = rows.withColumn("_row_block", _block_of(row_key, n_row_blocks))

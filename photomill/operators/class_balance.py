@@ -16,7 +16,7 @@ _QUANTILE_ACCURACY = 1000
 
 
 def beside_mean(counts: DataFrame, classes: DataFrame, count: str, mean: str) -> DataFrame:
-    """Every known class with its `count`, 0 if it has none, and the unweighted `mean` of them all."""
+    """Every known class with its `count`, or 0, and the unweighted `mean` of those counts."""
     complete = classes.join(counts, "label", "left").select(
         "label", F.zeroifnull(count).alias(count)
     )

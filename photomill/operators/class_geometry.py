@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from photomill.cluster import checkpoint
 from photomill.defaults import N_COMPONENTS
 from photomill.errors import NothingToFit
 from photomill.operators.folding import Batches, fold
@@ -17,7 +18,7 @@ from photomill.operators.pca import PcaModel, component_table, project
 def centroids(rows: DataFrame, column: str = "features") -> DataFrame:
     """Each label's mean vector, and the root mean squared distance of its rows from it."""
     squares = F.aggregate("squares", F.lit(0.0), lambda total, value: total + value)
-    return label_moments(rows, column).select(
+    return checkpoint(label_moments(rows, column)).select(
         "label", "n_rows", "centroid", F.sqrt(squares / F.col("n_rows")).alias("spread")
     )
 
@@ -67,7 +68,7 @@ def density_grid(rows: DataFrame, model: PcaModel, cell_size: float = 1.0) -> Da
 def neighbour_recall(
     photos: DataFrame, stored: DataFrame, model: PcaModel, k: int = 10
 ) -> DataFrame:
-    """Per photo, how many of its `k` nearest stored rows are still among them after the reduction."""
+    """Per photo, how many of its `k` nearest stored rows are still so after the reduction."""
     found = nearest_to_few(
         project(photos.select("photo_id", "features"), model),
         "photo_id",

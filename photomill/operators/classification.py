@@ -1,4 +1,4 @@
-"""Classifying by class means or by nearest photos, and judging the predictions."""
+"""Classifying by class means or by nearest photos, and scoring the predictions."""
 
 from collections.abc import Sequence
 
@@ -21,7 +21,7 @@ def fit_centroids(rows: DataFrame, column: str = "features") -> DataFrame:
 def nearest_centroid(
     rows: DataFrame, centroids: DataFrame, column: str = "features", key: str = "path"
 ) -> DataFrame:
-    """Replace `column` by the label with the nearest centroid, ``predicted``, and the ``distance``."""
+    """Replace `column` by the label of the nearest centroid, ``predicted``, and ``distance``."""
     targets = centroids.select(F.col("label").alias("predicted"), F.col("centroid").alias(column))
     return nearest_of_few(rows, key, targets, "predicted", spaces=[column]).drop("space", "place")
 

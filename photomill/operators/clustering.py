@@ -16,7 +16,7 @@ def with_cluster(
     max_passes: int = 20,
     seed: int = 0,
 ) -> DataFrame:
-    """Append a ``cluster_no`` below `n_clusters`. The rows are read several times; store them first."""
+    """Append a ``cluster_no`` below `n_clusters`. Store the rows first; they are read often."""
     vectors = rows.withColumn("_vector", to_vector(column))
     k_means = KMeans(
         featuresCol="_vector",
@@ -24,6 +24,7 @@ def with_cluster(
         k=n_clusters,
         maxIter=max_passes,
         seed=seed,
+        solver="block",
     )
     return k_means.fit(vectors).transform(vectors).drop("_vector")
 
@@ -39,7 +40,8 @@ def cluster_centres(clustered: DataFrame, column: str = "pca_features") -> DataF
 def with_centre_distance(
     clustered: DataFrame, centres: DataFrame, column: str = "pca_features"
 ) -> DataFrame:
-    """Append each row's ``distance`` from its centre. There is one per cluster, so they are broadcast."""
+    """Append each row's ``distance`` from the centre of its cluster."""
+    # As many centres as clusters were asked for, which k-means itself has broadcast already.
     gaps = F.zip_with(column, "centre", lambda value, centre: value - centre)
     joined = clustered.join(F.broadcast(centres.select("cluster_no", "centre")), "cluster_no")
     return joined.select(*clustered.columns, euclidean_norm(gaps).alias("distance"))

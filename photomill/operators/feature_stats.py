@@ -10,8 +10,8 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame
 
-from photomill.functions.arrays import chunks, matrices, to_matrix
-from photomill.operators.folding import FAN_IN, Batches, fold
+from photomill.functions.arrays import chunks, to_matrix
+from photomill.operators.folding import FAN_IN, Batches, fold, fold_vectors
 from photomill.operators.moments import Moments, scatter_of
 from photomill.sources.tables import empty_table, small_table
 
@@ -60,7 +60,7 @@ class QuantileSketch:
 
     @classmethod
     def merge(cls, sketches: Iterable[Self]) -> Self | None:
-        """Merge sketches of like size together, so that levels grow with the log of their number."""
+        """Merge sketches of like size first, so that levels grow with the log of their number."""
         levels: dict[int, list[Self]] = {}
         for sketch in sketches:
             level = 0
@@ -96,7 +96,7 @@ def position_stats(rows: DataFrame, column: str = "features") -> DataFrame:
         "position int, mean_value double, sample_variance double, min_value double, "
         "max_value double, zero_share double"
     )
-    profile = fold(rows.select(column), lambda batches: map(_Profile.of, matrices(batches, column)))
+    profile = fold_vectors(rows, column, _Profile.of)
     if profile is None:
         return empty_table(rows.sparkSession, fields)
     n, mean, squares = profile.moments.count, profile.moments.mean, profile.moments.squares

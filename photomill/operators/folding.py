@@ -10,12 +10,14 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any, TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photomill.cluster import fine_splits, ship_package
+from photomill.cluster import partition_count, ship_package, tuned_scans
+from photomill.functions.arrays import matrices
 
 Summary = TypeVar("Summary")
 Batches = Iterator[pa.RecordBatch]
@@ -50,14 +52,21 @@ def fold(
         if (merged := merge(summaries)) is not None:
             yield pack([merged], TaskContext.get().partitionId())
 
-    with fine_splits(spark):
+    with tuned_scans(spark):
         partials = rows.mapInArrow(lambda batches: emit(summarize(batches)), PARTIAL_FIELDS)
-        for n_slots in _levels(partials.rdd.getNumPartitions(), fan_in):
+        for n_slots in _levels(partition_count(partials), fan_in):
             grouped = partials.repartitionById(n_slots, F.col("slot") % n_slots)
             partials = grouped.mapInArrow(lambda batches: emit(unpack(batches)), PARTIAL_FIELDS)
         return merge(unpack(partials.toArrow().to_batches()))
 
 
+def fold_vectors(
+    rows: DataFrame, column: str, summarize: Callable[[np.ndarray], Summary]
+) -> Summary | None:
+    """`fold` for a column of usable vectors, which `summarize` gets as 64-bit matrices."""
+    return fold(rows.select(column), lambda batches: map(summarize, matrices(batches, column)))
+
+
 def label_partials(summaries: Mapping[str | None, Any], slot: int) -> pa.RecordBatch:
     """One task's summaries by label, as rows of `LABEL_PARTIAL_FIELDS`."""
     labels = pa.array(list(summaries), pa.string())
@@ -71,7 +80,7 @@ def merge_by_label(
     fields: str,
     fan_in: int = LABEL_FAN_IN,
 ) -> DataFrame:
-    """Add up each label's partials, from `n_slots` slots, and turn the sum into a row of `fields`."""
+    """Add up each label's partials from `n_slots` slots, and make the sum a row of `fields`."""
 
     def merge_slot(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         yield label_partials({key[0].as_py(): total(unpack(batches))}, key[1].as_py())

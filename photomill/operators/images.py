@@ -69,7 +69,7 @@ def resize(images: DataFrame, size: tuple[int, int] = INPUT_SIZE) -> DataFrame:
 
 
 def normalize(images: DataFrame) -> DataFrame:
-    """Replace the pixels of the valid images by a flat RGB ``tensor`` from -1 to 1 and its ``shape``.
+    """Replace the valid images' pixels by a flat RGB ``tensor`` from -1 to 1, and its ``shape``.
 
     Extremes and means stand beside it. The mean weighted by place changes if values are reordered.
     """

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photomill.cluster import checkpoint, ship_package
+from photomill.cluster import checkpoint, partition_count, ship_package
 from photomill.functions.arrays import chunks, to_matrix
 from photomill.operators.folding import (
     LABEL_FAN_IN,
@@ -111,7 +111,7 @@ def _merged(partials: DataFrame, fan_in: int) -> DataFrame:
         return {"n_rows": moments.count, "centroid": moments.mean, "squares": moments.squares}
 
     fields = "n_rows bigint, centroid array<double>, squares array<double>"
-    return merge_by_label(partials, partials.rdd.getNumPartitions(), finish, fields, fan_in)
+    return merge_by_label(partials, partition_count(partials), finish, fields, fan_in)
 
 
 def _members(labels: pa.Array) -> dict[str, np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from photomill.cluster import checkpoint, ship_package
 from photomill.defaults import FEATURE_WIDTH, N_COMPONENTS
-from photomill.functions.arrays import matrices
+from photomill.functions.arrays import CHUNK_ROWS, matrices
 from photomill.operators.feature_table import labelled_rows, usable_rows
 from photomill.operators.folding import (
     FAN_IN,
@@ -22,8 +22,9 @@ from photomill.operators.folding import (
 )
 from photomill.operators.moments import Scatter, centre
 
-# Rows of one label that one task sums up: about 250 MB at the usual width.
-SHARD_ROWS = 50_000
+# A task sums up at most this many rows of a label, and fewer if cores would otherwise idle.
+MAX_SHARD_ROWS = 50_000
+_SHARDS_PER_CORE = 3
 
 # Label sizes up to this many bytes are broadcast. Beyond it Spark plans the join as it sees fit.
 _BROADCAST_BYTES = 16 * 2**20
@@ -40,7 +41,7 @@ def variance_per_label(
     table: DataFrame,
     k: int = N_COMPONENTS,
     width: int = FEATURE_WIDTH,
-    shard_rows: int = SHARD_ROWS,
+    max_shard_rows: int = MAX_SHARD_ROWS,
 ) -> DataFrame:
     """For each label whose usable vectors differ: their variance, and what its components keep.
 
@@ -73,7 +74,9 @@ def variance_per_label(
     largest, n_rows, n_bytes = (value or 0 for value in totals.first())
     if n_bytes <= _BROADCAST_BYTES:
         sizes = F.broadcast(sizes)
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // shard_rows)
+    cores = spark.sparkContext.defaultParallelism
+    shard_rows = min(max(n_rows // (_SHARDS_PER_CORE * cores), CHUNK_ROWS), max_shard_rows)
+    n_tasks = max(cores, n_rows // shard_rows)
     slot = F.pmod(F.xxhash64("path"), F.ceil(F.col("size") / shard_rows)).cast("int")
     partials = (
         usable_rows(labelled, width)

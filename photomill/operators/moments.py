@@ -1,7 +1,7 @@
 """Means, variances and covariances of vectors, in one pass.
 
 Summaries hold deviations from their own mean and are merged by the pairwise update of Chan, Golub
-and LeVeque (1979). That loses no digits to a large mean, and what is constant has exactly no variance.
+and LeVeque (1979). No digits are lost to a large mean, and a constant has exactly no variance.
 """
 
 from dataclasses import dataclass
@@ -10,8 +10,7 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from photomill.functions.arrays import matrices
-from photomill.operators.folding import fold
+from photomill.operators.folding import fold_vectors
 from photomill.sources.sinks import read_arrays, write_arrays
 
 # Beyond this width a covariance matrix, 134 MB here, is too large to send from task to task.
@@ -94,7 +93,7 @@ class Scatter:
 
 def scatter_of(rows: DataFrame, column: str = "features") -> Scatter | None:
     """The scatter of a column of usable vectors; None without rows."""
-    return fold(rows.select(column), lambda batches: map(Scatter.of, matrices(batches, column)))
+    return fold_vectors(rows, column, Scatter.of)
 
 
 def centre(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

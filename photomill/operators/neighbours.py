@@ -34,7 +34,7 @@ def nearest_of_few(
     spaces: Sequence[str] = ("features",),
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """The `k` nearest targets of each probe, when the targets are usually few, as class means are."""
+    """The `k` nearest targets of each probe, for targets that are usually few, like class means."""
     search = _Search(probes, targets, target_key, k, spaces)
 
     def kernel(batches: Batches, block: pa.Table) -> Batches:

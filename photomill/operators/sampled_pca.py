@@ -6,10 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photomill.cluster import fine_splits
+from photomill.cluster import tuned_scans
 from photomill.defaults import N_COMPONENTS
-from photomill.functions.arrays import matrices
-from photomill.operators.folding import fold
+from photomill.operators.folding import fold_vectors
 from photomill.operators.moments import Moments, scatter_of
 from photomill.operators.pca import PcaModel, fit_pca
 
@@ -29,9 +28,9 @@ def fit_pca_on_sample(
     """Fit on a uniform sample of about `fraction` of the rows, and of `min_rows` at least.
 
     Rows are drawn by a hash of their unique `key`, so a retried task draws the same ones. The
-    model's ``n_rows`` is the size of the sample. If all sampled vectors are equal, all rows are used.
+    model's ``n_rows`` is the size of the sample. If no two sampled vectors differ, all rows count.
     """
-    with fine_splits(rows.sparkSession):
+    with tuned_scans(rows.sparkSession):
         n_rows = rows.count()
     wanted = max(min_rows, round(n_rows * fraction), 2)
     if n_rows <= wanted:
@@ -53,6 +52,6 @@ def measure_kept_variance(
     def scores_then_values(matrix: np.ndarray) -> Moments:
         return Moments.of(np.hstack([matrix @ model.components.T, matrix]))
 
-    both = fold(rows.select(column), lambda batches: map(scores_then_values, matrices(batches, column)))
+    both = fold_vectors(rows, column, scores_then_values)
     kept, whole = np.split(both.squares, [len(model.components)])
     return both.count, min(float(kept.sum() / whole.sum()), 1.0)

@@ -57,7 +57,8 @@ class Classifier:
         if not is_complete(spark, uri):
             raise FileNotFoundError(f"{uri} holds no completely saved classifier")
         reduction_uri = child(uri, "reduction")
-        reduction = PcaModel.load(spark, reduction_uri) if is_complete(spark, reduction_uri) else None
+        has_reduction = is_complete(spark, reduction_uri)
+        reduction = PcaModel.load(spark, reduction_uri) if has_reduction else None
         return cls(read_parquet(spark, child(uri, "head"), HEAD_FIELDS), reduction)
 
 
@@ -66,7 +67,7 @@ def train_on_photos(
 ) -> None:
     """Featurize and reduce a collection's photos, learn their labels, and store the classifier."""
     photos = labelled_photos(files).select("label", "content")
-    Classifier.train(checkpoint(_features(spread(photos), network)), k).save(classifier_uri)
+    Classifier.train(_features(spread(photos), network), k).save(classifier_uri)
 
 
 def recognise_uploads(

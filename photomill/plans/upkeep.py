@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photomill.cluster import checkpoint, fine_splits
+from photomill.cluster import checkpoint, tuned_scans
 from photomill.defaults import FEATURE_WIDTH, N_SHARDS, TRAIN_FOLDER
 from photomill.functions.vectors import vector_fault
 from photomill.operators import bucket
@@ -33,7 +33,7 @@ class Screening(NamedTuple):
 def write_shards(photos: DataFrame, uri: str, n_shards: int = N_SHARDS) -> DataFrame:
     """Store photos with their bytes in equally full ``shard`` folders, and read them back."""
     # Counting and writing must split the scan in the same way.
-    with fine_splits(photos.sparkSession):
+    with tuned_scans(photos.sparkSession):
         return write_parquet(deal_into_shards(photos, n_shards), uri, partition_by=["shard"])
 
 
@@ -63,8 +63,8 @@ def screen_features(features: DataFrame, uri: str, width: int = FEATURE_WIDTH) -
     One pass and one commit write both, so every row is in exactly one of them.
     """
     destination = F.when(F.isnull("reason"), "clean").otherwise("quarantine")
-    judged = features.withColumn("reason", vector_fault(width=width))
-    stored = write_parquet(judged.withColumn("table", destination), uri, partition_by=["table"])
+    checked = features.withColumn("reason", vector_fault(width=width))
+    stored = write_parquet(checked.withColumn("table", destination), uri, partition_by=["table"])
     return Screening(
         stored.where(F.col("table") == "clean").drop("table", "reason"),
         stored.where(F.col("table") == "quarantine").drop("table"),

@@ -1,4 +1,4 @@
-"""Queries that recognise photos by their features, and judge how well that goes."""
+"""Queries that recognise photos by their features, and measure how well that goes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,7 +76,7 @@ CLASSIFICATION_REPORT_SQL = f"""
 
 
 def classify_query_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recognise unlabelled photos by a vote of their five nearest labelled ones; null if unusable."""
+    """Recognise unlabelled photos by a vote of the five nearest labelled ones; null if unusable."""
     photos = read_table(spark, data_dir, "query_photos")
     stored = spread(usable_features(spark, data_dir))
     votes = classification.neighbour_vote(usable_rows(photos), stored)

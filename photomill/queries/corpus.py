@@ -71,7 +71,7 @@ def describe_corpus_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalance_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the photos in 20 equal shards, however skewed their folders, and say which went where."""
+    """Store the photos in 20 equal shards, however skewed their folders, and list the shards."""
     shards = write_shards(photos(spark, data_dir), scratch_folder(spark, "shards"))
     return shards.select("path", "length", "shard")
 

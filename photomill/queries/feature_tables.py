@@ -91,7 +91,7 @@ def overwrite_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     features = read_table(spark, data_dir, "feature_vectors")
     uri = scratch_folder(spark, "features")
     write_parquet(features, uri)
-    return write_parquet(feature_table.usable_rows(features), uri)
+    return write_parquet(feature_table.usable_rows(features), uri, overwrite=True)
 
 
 OVERWRITE_FEATURE_TABLE_SQL = USABLE_FEATURES_SQL
@@ -109,7 +109,8 @@ LEGACY_LAYOUT_EXPORT_SQL = "SELECT path, label, features FROM feature_vectors"
 def vector_form_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store usable features as dense ML vectors, reload them, and narrow them to 32 bits again."""
     uri = scratch_folder(spark, "vector-features")
-    write_parquet(usable_features(spark, data_dir).withColumn("features", to_vector("features")), uri)
+    vectors = usable_features(spark, data_dir).withColumn("features", to_vector("features"))
+    write_parquet(vectors, uri)
     return read_parquet(spark, uri).select(
         "path",
         "label",
@@ -126,7 +127,7 @@ VECTOR_FORM_ROUNDTRIP_SQL = f"""
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export usable features as CSV for other tools, and read them back without loss."""
     uri = scratch_folder(spark, "features-csv")
-    write_csv(spread(usable_features(spark, data_dir)), uri)
+    write_csv(spread(usable_features(spark, data_dir)), uri, overwrite=True)
     text = read_csv(spark, uri, "path string, label string, features string")
     return text.withColumnRenamed("features", "features_text").withColumn(
         "features", from_text("features_text")

@@ -53,7 +53,7 @@ USABLE_FEATURES_SQL = f"SELECT * FROM feature_vectors WHERE {IS_USABLE_SQL}"
 
 
 def training_and_held_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The usable, labelled feature rows to learn from, and those to judge by."""
+    """The usable, labelled feature rows to learn from, and those to test on."""
     return split_held_out(labelled_rows(usable_features(spark, data_dir)))
 
 

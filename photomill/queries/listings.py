@@ -141,7 +141,7 @@ def approx_corpus_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per folder: photos with features, photos that still need them, and features without a photo."""
+    """Per folder: photos with features, photos that need them, and features without a photo."""
     notices, features = read_tables(spark, data_dir, "bucket_writes", "feature_vectors")
     return audit_coverage(notices, features, scratch_folder(spark, "keys-to-featurize"))
 

@@ -1,13 +1,16 @@
-"""Parquet and CSV outputs. Each write replaces its target and leaves a completion marker."""
+"""Parquet and CSV outputs.
+
+Every write leaves a completion marker, and refuses a location that exists unless told to overwrite.
+"""
 
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from photomill.cluster import fine_splits, preferred_settings, settings
+from photomill.cluster import preferred_settings, settings, tuned_scans
 from photomill.functions.vectors import to_doubles, to_text
 from photomill.sources.locations import literal
 from photomill.sources.tables import read_parquet
@@ -37,26 +40,30 @@ _ARRAYS_SCHEMA = "name string, shape array<bigint>, values array<double>"
 
 
 def write_parquet(
-    rows: DataFrame, uri: str, *, partition_by: Sequence[str] = (), legacy_layout: bool = False
+    rows: DataFrame,
+    uri: str,
+    *,
+    overwrite: bool = False,
+    partition_by: Sequence[str] = (),
+    legacy_layout: bool = False,
 ) -> DataFrame:
-    """Replace a Parquet table and return it as read back.
+    """Store a Parquet table and return it as read back.
 
     The legacy layout encodes lists as older Hive and Impala readers expect. Spark takes it only
     from the session, so it is set for this write alone.
     """
     spark = rows.sparkSession
     layout = settings(spark, _LEGACY_LAYOUT if legacy_layout else {})
-    with fine_splits(spark), preferred_settings(spark, _UNSORTED_FOLDERS), layout:
-        writer = rows.write.mode("overwrite").options(**_MARK_SUCCESS)
-        writer.partitionBy(*partition_by).parquet(uri)
+    with tuned_scans(spark), preferred_settings(spark, _UNSORTED_FOLDERS), layout:
+        _writer(rows, overwrite).partitionBy(*partition_by).parquet(uri)
     return spark.read.schema(rows.schema).parquet(literal(uri)).select(rows.columns)
 
 
-def write_csv(rows: DataFrame, uri: str) -> None:
-    """Replace a folder of CSV files, each with a header. Vectors and arrays become ``[a,b,c]``."""
-    text = rows.select([_as_csv_field(name, sql_type).alias(name) for name, sql_type in rows.dtypes])
-    with fine_splits(rows.sparkSession):
-        text.write.mode("overwrite").options(**_CSV_DIALECT, **_MARK_SUCCESS).csv(uri)
+def write_csv(rows: DataFrame, uri: str, *, overwrite: bool = False) -> None:
+    """Store a folder of CSV files, each with a header. Vectors and arrays become ``[a,b,c]``."""
+    text = rows.select([_as_csv_field(*column) for column in rows.dtypes]).toDF(*rows.columns)
+    with tuned_scans(rows.sparkSession):
+        _writer(text, overwrite).options(**_CSV_DIALECT).csv(uri)
 
 
 def read_csv(spark: SparkSession, uri: str, schema: str) -> DataFrame:
@@ -76,8 +83,8 @@ def write_arrays(spark: SparkSession, uri: str, arrays: Mapping[str, np.ndarray
             "values": [np.ravel(a).astype(np.float64) for a in arrays.values()],
         }
     )
-    rows = spark.createDataFrame(table, _ARRAYS_SCHEMA)
-    rows.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(uri)
+    writer = _writer(spark.createDataFrame(table, _ARRAYS_SCHEMA), overwrite=False)
+    writer.option("parquet.enable.dictionary", False).parquet(uri)
 
 
 def read_arrays(spark: SparkSession, uri: str) -> dict[str, np.ndarray]:
@@ -89,6 +96,10 @@ def read_arrays(spark: SparkSession, uri: str) -> dict[str, np.ndarray]:
     }
 
 
+def _writer(rows: DataFrame, overwrite: bool) -> DataFrameWriter:
+    return rows.write.mode("overwrite" if overwrite else "error").options(**_MARK_SUCCESS)
+
+
 def _as_csv_field(name: str, sql_type: str) -> Column:
     if sql_type == "vector":
         return to_text(to_doubles(name))

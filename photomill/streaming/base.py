@@ -6,7 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from photomill.cluster import fine_splits, preferred_settings
+from photomill.cluster import preferred_settings, tuned_scans
 from photomill.sources.commits import KeyedTable
 from photomill.sources.locations import child, literal, qualified
 from photomill.sources.tables import read_parquet
@@ -53,7 +53,7 @@ class StreamJob(ABC):
         writer = self.writer(stream).option("checkpointLocation", child(self.uri, "checkpoint"))
         mounted = qualified(self.spark, self.uri).startswith("file:")
         preferred = _STATE_ON_DISK | (_MOUNTED_PROGRESS if mounted else {})
-        with fine_splits(self.spark), preferred_settings(self.spark, preferred):
+        with tuned_scans(self.spark), preferred_settings(self.spark, preferred):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:

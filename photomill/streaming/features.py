@@ -1,6 +1,7 @@
 """Streaming jobs on arriving feature vectors. Each expects a stream of usable rows."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,27 +33,25 @@ class ProjectFeatures(AppendJob):
 
     def fit_once(self, rows: DataFrame, k: int = N_COMPONENTS) -> None:
         """Fit and save the job's model, unless it has one from an earlier start."""
-        if not is_complete(self.spark, child(self.uri, "model")):
-            fit_pca(rows, k).save(self.spark, child(self.uri, "model"))
+        _save_once(self, lambda uri: fit_pca(rows, k).save(self.spark, uri))
 
     def new_rows(self, stream: DataFrame) -> DataFrame:
-        model = PcaModel.load(self.spark, child(self.uri, "model"))
+        model = PcaModel.load(self.spark, _saved_model(self))
         return project(stream, model).select("path", "label", "pca_features")
 
 
 class CountPredictions(UpsertJob):
-    """Keeps running counts of true against predicted label, by a saved nearest-centroid classifier."""
+    """Keeps running counts of true against predicted label, by the nearest saved centroid."""
 
     fields = "label string, predicted string, n_rows bigint"
     keys = ("label", "predicted")
 
     def fit_once(self, rows: DataFrame) -> None:
         """Fit and save the job's classifier, unless it has one from an earlier start."""
-        if not is_complete(self.spark, child(self.uri, "centroids")):
-            write_parquet(fit_centroids(rows), child(self.uri, "centroids"))
+        _save_once(self, lambda uri: write_parquet(fit_centroids(rows), uri))
 
     def merge(self, batch: DataFrame, table: KeyedTable) -> DataFrame:
-        centroids = read_parquet(self.spark, child(self.uri, "centroids"), CENTROID_FIELDS)
+        centroids = read_parquet(self.spark, _saved_model(self), CENTROID_FIELDS)
         counts = confusion_counts(nearest_centroid(batch, centroids)).unionByName(table.read())
         return counts.groupBy(*self.keys).agg(F.sum("n_rows").alias("n_rows"))
 
@@ -93,3 +92,15 @@ class RefreshComponents(StreamJob):
             logger.info("No model yet after batch %d: all vectors so far are equal", batch_id)
         if is_complete(self.spark, child(folder, "state")):
             mark_complete(self.spark, folder)
+
+
+def _save_once(job: StreamJob, save: Callable[[str], object]) -> None:
+    models = BatchFolders(job.spark, child(job.uri, "model"))
+    if models.latest() is None:
+        save(models.new_folder(0))
+
+
+def _saved_model(job: StreamJob) -> str:
+    if uri := BatchFolders(job.spark, child(job.uri, "model")).latest():
+        return uri
+    raise FileNotFoundError(f"The job at {job.uri} has no model yet; call fit_once first")

@@ -1,4 +1,4 @@
-"""Streaming jobs on uploaded files. A repeated delivery has the same ``upload_id`` and counts once."""
+"""Streaming jobs on uploaded files. Deliveries with the same ``upload_id`` count once."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

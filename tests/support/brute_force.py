@@ -124,7 +124,10 @@ def features_of(spark: SparkSession, data_dir: str, content: bytes | None) -> di
 def featurized(spark: SparkSession, data_dir: str, files: list[dict], *kept: str) -> list[dict]:
     """The `kept` columns and the feature columns of the files that are photos and decode."""
     labelled = [row | {"label": label_of(row["path"])} for row in files if is_photo(row)]
-    rows = [{k: row[k] for k in kept} | features_of(spark, data_dir, row["content"]) for row in labelled]
+    rows = [
+        {name: row[name] for name in kept} | features_of(spark, data_dir, row["content"])
+        for row in labelled
+    ]
     return [row for row in rows if row["features"] is not None]
 
 
@@ -132,7 +135,8 @@ def featurized(spark: SparkSession, data_dir: str, files: list[dict], *kept: str
 def usable(
     data_dir: str, name: str = "feature_vectors", column: str = "features", width: int = 1280
 ) -> list[dict]:
-    rows = [row | {column: np.array(row[column] or [], float)} for row in stored_rows(data_dir, name)]
+    stored = stored_rows(data_dir, name)
+    rows = [row | {column: np.array(row[column] or [], float)} for row in stored]
     return [row for row in rows if len(row[column]) == width and np.isfinite(row[column]).all()]
 
 
@@ -142,7 +146,8 @@ def matrix(rows: list[dict], column: str = "features") -> np.ndarray:
 
 def split(rows: list[dict]) -> tuple[list[dict], list[dict]]:
     """Training rows and held-out rows."""
-    return [r for r in rows if "/test/" not in r["path"]], [r for r in rows if "/test/" in r["path"]]
+    held_out = [row for row in rows if "/test/" in row["path"]]
+    return [row for row in rows if "/test/" not in row["path"]], held_out
 
 
 def labelled(rows: list[dict]) -> list[dict]:
@@ -157,7 +162,7 @@ def by_label(rows: list[dict]) -> dict[str, np.ndarray]:
 
 
 def pca(vectors: np.ndarray, k: int = 42) -> tuple[np.ndarray, np.ndarray]:
-    """All eigenvalues, and the `k` leading signed components as rows, from a singular value split."""
+    """All eigenvalues, and the `k` leading signed components as rows, by way of an SVD."""
     _, singular, directions = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
     components = np.array([row * np.sign(row[np.abs(row).argmax()]) for row in directions[:k]])
     return singular**2 / (len(vectors) - 1), components
@@ -173,9 +178,9 @@ def ranked(probe: np.ndarray, targets: dict[str, np.ndarray]) -> list[tuple[floa
     return sorted(zip(distances.tolist(), targets))
 
 
-def nearest_mean_accuracy(training: list[dict], judged: list[dict]) -> float:
+def nearest_mean_accuracy(training: list[dict], unseen: list[dict]) -> float:
     means = {label: vectors.mean(axis=0) for label, vectors in by_label(training).items()}
-    return np.mean([ranked(row["features"], means)[0][1] == row["label"] for row in judged])
+    return np.mean([ranked(row["features"], means)[0][1] == row["label"] for row in unseen])
 
 
 def rank_error(values: np.ndarray, estimate: float, share: float) -> float:

@@ -109,7 +109,8 @@ def png(pixels: np.ndarray) -> bytes:
     """Grey, grey with alpha, RGB or RGBA pixels of 8 or 16 bits as a PNG file."""
 
     def chunk(kind: bytes, body: bytes) -> bytes:
-        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+        checksum = struct.pack(">I", zlib.crc32(kind + body))
+        return struct.pack(">I", len(body)) + kind + body + checksum
 
     height, width, channels = pixels.shape
     colour_type = {1: 0, 2: 4, 3: 2, 4: 6}[channels]
@@ -246,7 +247,10 @@ def bucket_writes() -> list[tuple]:
         ("/rooted.jpg", None, at(), none),
         ("bare.jpg", 4, at(), none),
     ]
-    notices = [(i, key, size, time, time + delay) for i, (key, size, time, delay) in enumerate(writes)]
+    notices = [
+        (write_id, key, size, time, time + delay)
+        for write_id, (key, size, time, delay) in enumerate(writes)
+    ]
     return notices[::-1] + notices[::5]
 
 
@@ -288,7 +292,8 @@ def feature_vectors() -> list[tuple]:
         features = (centres[kind] + rng.normal(size=WIDTH) * np.linspace(0.05, 1, WIDTH)).clip(0, 6)
         features[:2], features[3] = (0, 0.1), 6 - features[-1]
         folder = "test" if i % 4 == 0 else "train"
-        rows.append((f"s3://photos.invalid/{folder}/{labels[kind]}/{i}.jpg", labels[kind], features))
+        path = f"s3://photos.invalid/{folder}/{labels[kind]}/{i}.jpg"
+        rows.append((path, labels[kind], features))
     copy, ones = rows[1][2], [1.0] * (WIDTH - 1)
     return rows + [
         ("s3a://photos.invalid/train/Twin/b.jpg", "Twin", copy),

@@ -1,4 +1,4 @@
-"""The learned classifiers, judged by their accuracy on rows that they have not seen."""
+"""The learned classifiers, measured by their accuracy on rows that they have not seen."""
 
 import numpy as np
 import pytest
@@ -13,8 +13,8 @@ def labelled_split(data_dir):
     return brute_force.split(brute_force.labelled(brute_force.usable(data_dir)))
 
 
-def reduced_accuracy(training, judged, components):
-    return nearest_mean_accuracy(projected(training, components), projected(judged, components))
+def reduced_accuracy(training, unseen, components):
+    return nearest_mean_accuracy(projected(training, components), projected(unseen, components))
 
 
 def accuracy(predictions):
@@ -24,7 +24,8 @@ def accuracy(predictions):
 def test_accuracy_by_component_count(spark, data_dir):
     training, held_out = labelled_split(data_dir)
     components = pca(matrix(training), 128)[1]
-    shares = {k: reduced_accuracy(training, held_out, components[:k]) for k in (8, 16, 32, 42, 64, 128)}
+    counts = 8, 16, 32, 42, 64, 128
+    shares = {k: reduced_accuracy(training, held_out, components[:k]) for k in counts}
     expected = [
         {
             "n_components": k,
@@ -45,7 +46,8 @@ def test_accuracy_by_component_count(spark, data_dir):
 def test_trained_heads_label_every_held_out_row(spark, data_dir, sample_dir, query, k):
     training, held_out = labelled_split(data_dir)
     result = by_key(query(spark, data_dir), "path")
-    assert {p: row["label"] for p, row in result.items()} == {r["path"]: r["label"] for r in held_out}
+    assert sorted(result) == sorted(row["path"] for row in held_out)
+    assert all(result[row["path"]]["label"] == row["label"] for row in held_out)
     assert {row["predicted"] for row in result.values()} <= {row["label"] for row in training}
     assert all(0 < row["probability"] <= 1 for row in result.values())
     if data_dir == sample_dir:
@@ -56,9 +58,10 @@ def test_trained_heads_label_every_held_out_row(spark, data_dir, sample_dir, que
 def test_new_uploads_are_recognised_from_their_bytes(spark, data_dir, sample_dir):
     files = stored_rows(data_dir, "image_files")
     known = {row["path"] for row in files}
-    uploads = {r["upload_id"]: r for r in stored_rows(data_dir, "image_uploads") if r["path"] not in known}
+    deliveries = stored_rows(data_dir, "image_uploads")
+    uploads = {row["upload_id"]: row for row in deliveries if row["path"] not in known}
     training = brute_force.featurized(spark, data_dir, files, "label")
-    new = brute_force.featurized(spark, data_dir, list(uploads.values()), "upload_id", "path", "label")
+    new = brute_force.featurized(spark, data_dir, uploads.values(), "upload_id", "path", "label")
 
     predictions = classification.classify_uploads_end_to_end(spark, data_dir)
     result = by_key(predictions, "upload_id", "path", "label")

@@ -49,7 +49,8 @@ def test_equal_vectors_have_no_components(spark, uniform_dir, query):
 def test_equal_vectors_have_exactly_no_spread(spark, uniform_dir):
     centroids = rows_of(feature_space.label_centroids(spark, uniform_dir))
     positions = rows_of(feature_space.feature_position_stats(spark, uniform_dir))
-    assert {row["spread"] for row in centroids} == {row["sample_variance"] for row in positions} == {0}
+    assert {row["spread"] for row in centroids} == {0}
+    assert {row["sample_variance"] for row in positions} == {0}
 
 
 def test_a_head_on_equal_vectors_falls_back_on_the_commonest_label(spark, uniform_dir):

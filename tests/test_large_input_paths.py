@@ -59,7 +59,8 @@ def test_label_moments_with_many_tasks_or_many_labels(spark, labels, partitions)
 
 def test_a_hot_label_is_salted_without_changing_its_result(spark):
     vectors = random_vectors(400)
-    result = variance_per_label(vector_frame(spark, vectors, LABELS), k=3, width=12, shard_rows=10)
+    rows = vector_frame(spark, vectors, LABELS)
+    result = variance_per_label(rows, k=3, width=12, max_shard_rows=10)
     named = [{"label": LABELS[i % 8], "features": vector} for i, vector in enumerate(vectors)]
     assert_same_rows(result, brute_force.variance_per_label(named, 3))
 

@@ -45,7 +45,12 @@ def test_origins_are_decoded_once_and_keep_their_plus_signs(spark):
 
 
 def test_object_keys_lose_only_a_leading_scheme_and_bucket(spark):
-    expected = {"s3a://b/x/y": "x/y", "gs://b//y": "/y", "x/s3://b/y": "x/s3://b/y", "s3://b": "s3://b"}
+    expected = {
+        "s3a://b/x/y": "x/y",
+        "gs://b//y": "/y",
+        "x/s3://b/y": "x/s3://b/y",
+        "s3://b": "s3://b",
+    }
     uris = spark.createDataFrame([(uri,) for uri in expected], "uri string")
     assert dict(uris.select("uri", paths.object_key("uri")).collect()) == expected
 

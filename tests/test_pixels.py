@@ -53,13 +53,22 @@ def test_resize_agrees_with_pillow():
 
 
 def test_png_samples_come_out_exactly_as_grey_bgr_or_bgra(spark):
-    grey, grey_alpha, rgb, rgba = (picture(channels, channels=channels) for channels in (1, 2, 3, 4))
+    grey, grey_alpha, rgb, rgba = (picture(n, channels=n) for n in (1, 2, 3, 4))
     deep_grey = grey.astype(np.uint16) * 257
     decoded = decode_all(spark, [png(image) for image in (grey, grey_alpha, deep_grey, rgb, rgba)])
     expected = grey, grey_alpha[:, :, :1], grey, rgb[:, :, ::-1], rgba[:, :, [2, 1, 0, 3]]
     assert all(map(np.array_equal, decoded, expected))
 
 
+def test_a_black_and_white_png_is_grey(spark):
+    java, output = spark._jvm, spark._jvm.java.io.ByteArrayOutputStream()
+    buffered = java.java.awt.image.BufferedImage
+    image = buffered(2, 1, buffered.TYPE_BYTE_BINARY)
+    image.setRGB(1, 0, -1)
+    java.javax.imageio.ImageIO.write(image, "png", output)
+    assert decode_all(spark, [bytes(output.toByteArray())])[0].tolist() == [[[0], [255]]]
+
+
 def test_jpeg_keeps_colour_order_and_grey_levels(spark):
     colour, grey = np.full((16, 24, 3), (200, 100, 10), np.uint8), np.full((8, 8, 1), 77, np.uint8)
     decoded = decode_all(spark, [jpeg(spark, colour), jpeg(spark, grey)])
@@ -71,7 +80,8 @@ def test_damaged_files_fail_without_harming_the_next(spark):
     whole = jpeg(spark, picture(3, 64, 64))
     size_at = whole.index(b"\xff\xc0") + 5
     claims_to_be_huge = whole[:size_at] + b"\xff\x00\xff\x00" + whole[size_at + 4 :]
-    damaged = [None, b"", b"junk", whole[:100], whole[:-900], png(picture(4))[:-60], claims_to_be_huge]
+    cut_off = whole[:100], whole[:-900], png(picture(4))[:-60]
+    damaged = [None, b"", b"junk", *cut_off, claims_to_be_huge]
     first, *rest = decode_all(spark, [whole] + [file for bad in damaged for file in (bad, whole)])
     assert [samples is None for samples in rest[::2]] == [True] * len(damaged)
     assert all(np.array_equal(samples, first) for samples in rest[1::2])

@@ -160,9 +160,9 @@ def test_a_resumed_run_repeats_nothing_and_skips_half_written_chunks(spark, file
 
 def test_screening_puts_every_row_into_one_table(spark, handmade_dir, tmp_path):
     features = read_table(spark, handmade_dir, "feature_vectors")
-    clean, quarantine = upkeep.screen_features(features, str(tmp_path))
+    clean, quarantine = upkeep.screen_features(features, str(tmp_path / "screened"))
     assert_same_rows(clean.union(quarantine.drop("reason")), rows_of(features))
-    assert spark.read.parquet(str(tmp_path / "table=quarantine")).count() == 7
+    assert spark.read.parquet(str(tmp_path / "screened/table=quarantine")).count() == 7
 
 
 def test_sync_and_coverage_report_what_is_left_to_do(spark, handmade_dir, tmp_path):

@@ -3,17 +3,26 @@
 import re
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.ml.linalg import Vectors
 
 from photomill.errors import SchemaMismatch
 from photomill.operators.class_balance import entries_per_class
 from photomill.operators.images import with_path_and_label
 from photomill.sources.commits import BatchTable, KeyedTable
-from photomill.sources.listing import class_folders, list_tree, scan_large_tree, with_bytes
+from photomill.sources.listing import (
+    class_folders,
+    folder_entries,
+    list_tree,
+    scan_large_tree,
+    with_bytes,
+)
 from photomill.sources.locations import is_complete, require_apart, sibling
 from photomill.sources.sinks import read_arrays, read_csv, write_arrays, write_csv, write_parquet
 from photomill.sources.tables import read_features
@@ -42,12 +51,31 @@ def test_scans_read_no_bytes_for_metadata_and_accept_an_empty_tree(spark, tree,
 
 
 def test_listing_sees_hidden_entries_and_empty_folders(spark, tmp_path):
-    names = "a/1.jpg", "a/.hidden", "a/empty.txt", "a/deep/2.jpg", "a/deep/3.jpg", "_b/1.jpg", "stray"
+    names = "a/1.jpg a/.hidden a/empty.txt a/deep/2.jpg a/deep/3.jpg _b/1.jpg stray".split()
     handmade.write_tree(tmp_path, [handmade.file(name, b"") for name in names])
     (tmp_path / "c").mkdir()
+    (tmp_path / "unreadable").symlink_to("nowhere")
     entries = list_tree(spark, str(tmp_path))
     balance = entries_per_class(entries, class_folders(entries))
     assert sorted(balance.collect()) == [("_b", 1, 1.67), ("a", 4, 1.67), ("c", 0, 1.67)]
+    assert ("", "unreadable", False, None, None) in entries.collect()
+
+
+def test_listing_reaches_every_folder_of_a_wide_and_deep_tree(spark, tmp_path):
+    paths = ["/".join(parts) for parts in product("abc", repeat=5)] + ["deep/" * 20 + "file"]
+    root = handmade.write_tree(tmp_path, [handmade.file(path, b"1") for path in paths])
+    assert sorted(row.path for row in scan_large_tree(spark, root).collect()) == sorted(paths)
+
+
+def test_object_stores_are_listed_through_arrow(monkeypatch, tmp_path):
+    # A made-up bucket, served from a local folder.
+    handmade.write_tree(tmp_path, [handmade.file("bucket/100% photos/a/1.jpg", b"123")])
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    stores = SimpleNamespace(from_uri={"s3://bucket/": (store, "bucket")}.get)
+    monkeypatch.setattr(fs, "FileSystem", stores)
+    root = "s3a://bucket/100% photos/"
+    assert [entry[:3] for entry in folder_entries(root, "")] == [("a", True, None)]
+    assert [entry[:3] for entry in folder_entries(root, "a")] == [("1.jpg", False, 3)]
 
 
 def test_origins_of_the_image_source_lead_back_to_the_files(spark, tmp_path):
@@ -57,10 +85,12 @@ def test_origins_of_the_image_source_lead_back_to_the_files(spark, tmp_path):
     assert dict(located.collect()) == {f"{root}/{file[0]}": 3 for file in files}
 
 
-def test_overwriting_leaves_nothing_of_the_old_table(spark, tmp_path):
+def test_overwriting_must_be_asked_for_and_leaves_nothing_old(spark, tmp_path):
     uri = str(tmp_path / "table")
     write_parquet(spark.range(0, 100, 1, 4), uri)
-    assert write_parquet(spark.range(1), uri).collect() == [(0,)]
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_parquet(spark.range(1), uri)
+    assert write_parquet(spark.range(1), uri, overwrite=True).collect() == [(0,)]
     assert is_complete(spark, uri)
 
 
@@ -90,7 +120,8 @@ def test_arrays_keep_their_shape_and_every_bit(spark, tmp_path):
 
 
 def test_feature_tables_may_hold_dense_sparse_and_null_vectors(spark, tmp_path):
-    rows = [("a", "x", Vectors.dense(1, 2)), ("b", "x", Vectors.sparse(2, {1: 3})), ("c", "x", None)]
+    vectors = {"a": Vectors.dense(1, 2), "b": Vectors.sparse(2, {1: 3}), "c": None}
+    rows = [(path, "x", vector) for path, vector in vectors.items()]
     write_parquet(spark.createDataFrame(rows, ["path", "label", "features"]), str(tmp_path / "t"))
     stored = read_features(spark, str(tmp_path / "t")).select("path", "features")
     assert dict(stored.collect()) == {"a": [1, 2], "b": [0, 3], "c": None}
