@@ -1,12 +1,12 @@
 """The command line. Master, memory and storage settings come from ``spark-submit`` as usual."""
 
-import argparse
 import importlib
 import inspect
 import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,12 +45,13 @@ _ARGUMENTS = {
     "--partitions": {"type": int, "help": "shuffle the photos into this many tasks"},
     "--batch-size": {"type": int, "default": defaults.BATCH_SIZE, "help": "photos per prediction"},
     "--large-tree": {"action": "store_true", "help": "have the executors list the tree"},
+    "--full-paths": {"action": "store_true", "help": "store whole URIs, not relative paths"},
     "--size": {"type": int, "default": defaults.TRIAL_SIZE, "help": "photos to try"},
     "--chunks": {"type": int, "default": defaults.N_CHUNKS, "help": "commits for what is left"},
     "--output": {"help": "URI of a new Parquet table for the result (default: print it)"},
 }
 
-_TREE_OPTIONS = "--model --layer --ending --partitions --batch-size --large-tree"
+_TREE_OPTIONS = "--model --layer --ending --partitions --batch-size --large-tree --full-paths"
 _PRINTED_ROWS = 200
 
 
@@ -87,7 +88,7 @@ def build_parser() -> ArgumentParser:
     add("upsert", _upsert, "images store --model --layer")
     query = add("query", _query, "data_dir --output")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see below")
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(
         f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in named_queries().items()
     )
@@ -178,7 +179,7 @@ def _network(spark: SparkSession, args: Namespace) -> Network:
 
 
 def _tree_options(args: Namespace) -> TreeOptions:
-    return TreeOptions(args.ending, args.partitions, args.batch_size, args.large_tree)
+    return TreeOptions(**{option.name: vars(args)[option.name] for option in fields(TreeOptions)})
 
 
 def _print_reduction(result: ReduceResult) -> None:

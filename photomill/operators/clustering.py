@@ -24,7 +24,8 @@ def with_cluster(
         k=n_clusters,
         maxIter=max_passes,
         seed=seed,
-        solver="block",
+        # The block solver fails when there are fewer different vectors than clusters.
+        solver="row",
     )
     return k_means.fit(vectors).transform(vectors).drop("_vector")
 

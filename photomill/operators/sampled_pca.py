@@ -1,7 +1,5 @@
 """A cheap PCA from a sample of the rows, and how well any PCA does on a whole table."""
 
-import itertools
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +10,9 @@ from photomill.operators.folding import fold_vectors
 from photomill.operators.moments import Moments, scatter_of
 from photomill.operators.pca import PcaModel, fit_pca
 
-# How far the size of a sample may be from the size asked for.
+# How far a sample may be from the size asked for, and how often one is drawn for that.
 _SIZE_TOLERANCE = 0.1
+_MAX_DRAWS = 50
 
 
 def fit_pca_on_sample(
@@ -37,11 +36,11 @@ def fit_pca_on_sample(
         return fit_pca(rows, k, column)
     # Hashes are spread evenly over the signed 64-bit numbers.
     threshold = 2**64 * wanted // n_rows - 2**63
-    for seed in itertools.count():
+    for seed in range(_MAX_DRAWS):
         sample = scatter_of(rows.where(F.xxhash64(key, F.lit(seed)) < threshold), column)
         if sample and abs(sample.count - wanted) < _SIZE_TOLERANCE * wanted:
-            break
-    return PcaModel.from_scatter(sample, k) if sample.varies else fit_pca(rows, k, column)
+            return PcaModel.from_scatter(sample, k) if sample.varies else fit_pca(rows, k, column)
+    raise ValueError(f"No sample of about {wanted} rows could be drawn; is {key} unique?")
 
 
 def measure_kept_variance(

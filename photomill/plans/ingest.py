@@ -37,7 +37,7 @@ class PhotoStore:
         them can pick their bytes out of a large offer without shuffling it. A run counts whole or
         not at all, so one that stopped midway can be repeated.
         """
-        run_no = self.runs.next_batch()
+        run_no = self.runs.last_batch() + 1
         if run_no == 1 and is_snapshot(offered):
             chosen = files = without_upload(offered)
         else:

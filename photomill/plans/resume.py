@@ -56,7 +56,7 @@ class ResumableRun:
         for chunk, n_photos in pending[:max_chunks]:
             photos = spread_counted(staged.where(F.col("chunk") == chunk).drop("chunk"), n_photos)
             rows = featurize_files(photos, network).withColumn("attempt", F.lit(attempt))
-            self.chunks.append(rows, self.chunks.next_batch())
+            self.chunks.append(rows, self.chunks.last_batch() + 1)
             logger.info("Attempt %d stored %d more photos", attempt, n_photos)
         if max_chunks is None or len(pending) <= max_chunks:
             mark_complete(self.spark, self.chunks.uri)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photomill.cluster import scratch_folder, spread
+from photomill.defaults import BATCH_SIZE
 from photomill.operators.inference import featurize, top_classes
 from photomill.plans.featurize import trial_run
 from photomill.plans.resume import ResumableRun
@@ -12,9 +13,12 @@ from photomill.queries.inputs import feature_network, valid_images, whole_networ
 from photomill.sources.tables import read_table
 
 
-def featurize_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+def featurize_decoded(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Transfer-learning features of the decoded images: the network without its classifier."""
-    return featurize(spread(valid_images(spark, data_dir)), feature_network(spark, data_dir))
+    images = spread(valid_images(spark, data_dir))
+    return featurize(images, feature_network(spark, data_dir), batch_size)
 
 
 def flattened_layer_features(spark: SparkSession, data_dir: str, layer: str = "block") -> DataFrame:

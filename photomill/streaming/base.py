@@ -28,9 +28,6 @@ _MOUNTED_PROGRESS = {
     )
 }
 
-# Batches of changes that a keyed table gathers before they are folded into a snapshot.
-_COMPACT_EVERY = 100
-
 
 def read_arrivals(
     spark: SparkSession, inbox_uri: str, schema: str, files_per_batch: int = 1000
@@ -91,6 +88,8 @@ class UpsertJob(StreamJob):
 
     fields: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
+    # Batches of changes that the table gathers before they are folded into a snapshot.
+    compact_every: int = 100
 
     def changed_rows(self, stream: DataFrame) -> DataFrame:
         """The stream of changes, in update mode."""
@@ -110,10 +109,10 @@ class UpsertJob(StreamJob):
         return KeyedTable(self.spark, child(self.uri, "table"), self.fields, self.keys)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        table = self._table()
-        if batch_id in table.changes.batches():
+        table, number = self._table(), batch_id + 1
+        if number <= table.last_batch():
             # Spark's own state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(self.merge(batch, table), batch_id)
-        table.compact(_COMPACT_EVERY)
+            table.upsert(self.merge(batch, table), number)
+        table.compact(self.compact_every)

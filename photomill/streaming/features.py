@@ -72,7 +72,7 @@ class RefreshComponents(StreamJob):
 
     def model(self) -> PcaModel:
         """The current model. Raises `NothingToFit` until two different vectors have arrived."""
-        latest = self.fits.latest()
+        latest = self.fits.finished(self.fits.last_batch())
         if latest is None or not is_complete(self.spark, child(latest, "model")):
             raise NothingToFit("No two different vectors have arrived yet")
         return PcaModel.load(self.spark, child(latest, "model"))
@@ -83,24 +83,25 @@ class RefreshComponents(StreamJob):
         return variance_table(self.spark, model).select("component", "eigenvalue", "ratio", n_rows)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.fits.batches():
+        number = batch_id + 1
+        if self.fits.finished(number):
             return
-        folder = self.fits.new_folder(batch_id)
+        folder = self.fits.new_folder(number)
         try:
-            update_model(batch, folder, self.fits.latest(), self.k)
+            update_model(batch, folder, self.fits.finished(number - 1), self.k)
         except NothingToFit:
-            logger.info("No model yet after batch %d: all vectors so far are equal", batch_id)
+            logger.info("No model yet after batch %d: all vectors so far are equal", number)
         if is_complete(self.spark, child(folder, "state")):
             mark_complete(self.spark, folder)
 
 
 def _save_once(job: StreamJob, save: Callable[[str], object]) -> None:
     models = BatchFolders(job.spark, child(job.uri, "model"))
-    if models.latest() is None:
-        save(models.new_folder(0))
+    if not models.finished(1):
+        save(models.new_folder(1))
 
 
 def _saved_model(job: StreamJob) -> str:
-    if uri := BatchFolders(job.spark, child(job.uri, "model")).latest():
+    if uri := BatchFolders(job.spark, child(job.uri, "model")).finished(1):
         return uri
     raise FileNotFoundError(f"The job at {job.uri} has no model yet; call fit_once first")

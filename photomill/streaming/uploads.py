@@ -63,6 +63,7 @@ class LatestUploads(UpsertJob):
         "content_sha256 string, content binary"
     )
     keys = ("path",)
+    compact_every = 1000
 
     def changed_rows(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.isnotnull("content"))
@@ -70,7 +71,9 @@ class LatestUploads(UpsertJob):
     def merge(self, batch: DataFrame, table: KeyedTable) -> DataFrame:
         upload = F.struct("upload_id", "modification_time", "length", "content")
         newest = batch.groupBy("path").agg(F.max_by(upload, _recency()).alias("upload"))
-        stored = table.read_unmerged().select(
+        # The batch's few paths are picked out first, so that the whole table is not shuffled.
+        touched = table.read_unmerged().join(batch.select("path"), "path", "left_semi")
+        stored = touched.select(
             F.col("path").alias("stored_path"), _recency().alias("stored_recency")
         )
         outdated = (F.col("path") == F.col("stored_path")) & (_recency() <= F.col("stored_recency"))

@@ -13,7 +13,8 @@ from tests.support import handmade
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return (
-        SparkSession.builder.master("local[4]")
+        # Four cores, and two attempts at every task.
+        SparkSession.builder.master("local[4,2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

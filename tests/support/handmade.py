@@ -162,7 +162,7 @@ def image_files() -> list[tuple]:
         file("corpus/Plum/grey.jpg", png(picture(51, 100, 100, 1))),
         file("corpus/Plum/alpha.jpg", png(picture(52, 7, 300, 4))),
         file("corpus/Plum/0 (copy).jpg", png(picture(0))),
-        file("corpus/Plum/[a]{b}*.jpg", png(picture(53))),
+        file("corpus/Plum/[a]{b}*12:30.jpg", png(picture(53))),
         file("corpus/Plum/ripe=yes/deep.jpg", png(picture(54, 1, 1))),
         file("corpus/stray.jpg", png(picture(55))),
         file("outside.jpg", png(picture(56))),

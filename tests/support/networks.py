@@ -1,8 +1,9 @@
 """Networks that let a test see how often they are run, or make a job fail midway."""
 
+import os
 from types import SimpleNamespace
 
-from pyspark import Accumulator
+from pyspark import Accumulator, TaskContext
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +22,14 @@ def failing_network() -> SimpleNamespace:
         raise RuntimeError("The network is out of order")
 
     return SimpleNamespace(input_size=(2, 2), load=lambda: predict)
+
+
+def crashing_network() -> SimpleNamespace:
+    """Takes its whole worker process down in the first attempt at every task."""
+
+    def predict(batch):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return batch
+
+    return SimpleNamespace(input_size=(2, 2), load=lambda: predict)

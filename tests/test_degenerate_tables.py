@@ -1,5 +1,8 @@
-"""Every query keeps its columns on empty tables, and models keep quiet about uniform ones."""
+"""The queries on tables that are empty, hold only equal vectors, or hold very few."""
 
+import inspect
+
+import numpy as np
 import pytest
 
 from photomill.cli import named_queries
@@ -10,6 +13,13 @@ from tests.support.compare import rows_of
 # The queries that have something to say about tables without rows, and how many rows that takes.
 ROWS_WHEN_EMPTY = {"describe_corpus_schema": 5, "validate_feature_table": 1}
 
+FEATURE_QUERIES = {
+    name: query
+    for name, query in named_queries().items()
+    if inspect.getmodule(query) in (classification, feature_space, reduction)
+    and name not in ("classify_uploads_end_to_end", "reduce_embeddings", "wide_layer_pca")
+}
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
@@ -24,6 +34,14 @@ def uniform_dir(tmp_path_factory):
     return handmade.write_tables(tmp_path_factory.mktemp("uniform"), feature_vectors=rows)
 
 
+@pytest.fixture(scope="module")
+def tiny_dir(tmp_path_factory):
+    a, b, c = np.random.default_rng(0).random((3, handmade.WIDTH))
+    rows = [("/train/1", "x", a), ("/train/2", "x", b), ("/train/3", "y", c), ("/test/4", "y", c)]
+    tables = {"feature_vectors": rows, "query_photos": [(1, None, a)]}
+    return handmade.write_tables(tmp_path_factory.mktemp("tiny"), **tables)
+
+
 @pytest.mark.parametrize("name", named_queries())
 def test_empty_tables(spark, empty_dir, name):
     result = named_queries()[name](spark, empty_dir)
@@ -56,3 +74,16 @@ def test_equal_vectors_have_exactly_no_spread(spark, uniform_dir):
 def test_a_head_on_equal_vectors_falls_back_on_the_commonest_label(spark, uniform_dir):
     [row] = rows_of(classification.train_classifier_head(spark, uniform_dir))
     assert (row["predicted"], row["probability"]) == ("x", pytest.approx(2 / 3))
+
+
+@pytest.mark.parametrize("name", sorted(FEATURE_QUERIES))
+def test_a_handful_of_vectors_gives_finite_results(spark, tiny_dir, name):
+    rows = rows_of(FEATURE_QUERIES[name](spark, tiny_dir))
+    numbers = [value for row in rows for value in row.values() if isinstance(value, float | list)]
+    assert rows and all(np.isfinite(value).all() for value in numbers)
+
+
+def test_fewer_vectors_than_clusters_each_get_their_own(spark, tiny_dir):
+    rows = rows_of(feature_space.cluster_reduced_features(spark, tiny_dir))
+    assert len({row["cluster_no"] for row in rows}) == 3
+    assert {row["distance"] for row in rows} == {0}

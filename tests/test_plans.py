@@ -21,7 +21,7 @@ from photomill.sources.tables import read_table, read_tables, table_uri
 from tests.support import brute_force, handmade
 from tests.support.compare import assert_same_rows, by_key, rows_of, stored_rows
 from tests.support.handmade import file, frame, picture, png
-from tests.support.networks import counting_network, failing_network
+from tests.support.networks import counting_network, crashing_network, failing_network
 
 # A network without layers: its features are the photo itself, shrunk to 12 values.
 THUMBNAIL = LayerStack((), (2, 2))
@@ -81,6 +81,24 @@ def test_the_main_job_runs_the_network_once_per_photo(spark, tree, tmp_path, opt
     assert reduced.table.count() == seen.value == N_DECODABLE
 
 
+def test_lost_workers_neither_lose_nor_repeat_photos(spark, tree, tmp_path):
+    usual = featurize_tree(spark, tree, str(tmp_path / "usual"), THUMBNAIL)
+    options = TreeOptions(partitions=3)
+    retried = featurize_tree(spark, tree, str(tmp_path / "retried"), crashing_network(), options)
+    assert by_key(retried.features, "path") == by_key(usual.features, "path")
+    assert retried.n_files == usual.n_files
+
+
+def test_photos_of_one_folder_are_spread_evenly_and_can_keep_their_uri(spark, tmp_path):
+    photos = [file(f"{number}.jpg", png(picture(0))) for number in range(80)]
+    root, options = handmade.write_tree(tmp_path / "_all", photos), TreeOptions(full_paths=True)
+    result = featurize_tree(spark, root, str(tmp_path / "features"), THUMBNAIL, options)
+    parts = (tmp_path / "features").glob("*.parquet")
+    assert [pq.ParquetFile(part).metadata.num_rows for part in parts] == [20] * 4
+    labels = dict(result.features.select("path", "label").collect())
+    assert labels == {f"{root}/{photo[0]}": "_all" for photo in photos}
+
+
 def test_a_job_never_overwrites_its_input(spark, tree, tmp_path):
     with pytest.raises(ValueError, match="overlap"):
         featurize_tree(spark, tree, str(tmp_path), THUMBNAIL)

@@ -1,6 +1,7 @@
 """Trees, sinks and batch tables."""
 
 import re
+from collections import Counter
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -146,7 +147,7 @@ def test_a_batch_counts_once_and_only_when_it_is_finished(spark, tmp_path):
     half_written.mkdir(parents=True)
     # Made up for the test: what a crash in mid-write leaves behind.
     (half_written / "part-0.parquet").write_bytes(b"PAR1")
-    assert (table.next_batch(), table.read().count()) == (1, 0)
+    assert (table.last_batch(), table.read().count()) == (0, 0)
 
     table.append(spark.range(1), 1)
     table.append(spark.range(5, 9), 1)
@@ -157,12 +158,11 @@ def test_a_batch_counts_once_and_only_when_it_is_finished(spark, tmp_path):
 def test_upserts_replace_rows_by_key_before_and_after_compaction(spark, tmp_path):
     schema = "key string, value int"
     table, expected = KeyedTable(spark, str(tmp_path), schema, ["key"]), {}
-    for batch, keys in enumerate([["a", "b", None], ["b", None], [], ["a", "c"], ["c"]]):
+    for batch, keys in enumerate([["a", "b", None], ["b", None], [], ["a", "c"], ["c"]], start=1):
         changes = dict.fromkeys(keys, batch)
         table.upsert(spark.createDataFrame(changes.items(), schema), batch)
         table.compact(min_batches=3)
         expected |= changes
-        assert sorted(table.read().collect(), key=str) == sorted(
-            spark.createDataFrame(expected.items(), schema).collect(), key=str
-        )
-    assert list(table.snapshots.batches()) == [2]
+        table.upsert(spark.createDataFrame([("replayed", 0)], schema), batch)
+        assert Counter(table.read().collect()) == Counter(expected.items())
+    assert (list(table.snapshots.batches()), table.last_batch()) == ([3], 5)
