@@ -45,8 +45,8 @@ class _Profile:
 class QuantileSketch:
     """For each position, a sorted row of real values that stand for equal shares of all rows.
 
-    Thinning moves a rank by at most 1/2048 of the rows, once per level of merging. Even the ten
-    levels that 10^15 rows would take stay within half a percent, for any order of the rows.
+    Thinning moves a rank by at most 1/2048 of the rows, once per level of merging. The levels that
+    10^15 rows would take still add up to less than one percent, for any order of the rows.
     """
 
     count: int

@@ -23,7 +23,7 @@ Summary = TypeVar("Summary")
 Batches = Iterator[pa.RecordBatch]
 
 # Summaries that meet in one merge: of a whole table, where they are large, and of a single label.
-FAN_IN = 16
+FAN_IN = 12
 LABEL_FAN_IN = 1024
 
 PARTIAL_FIELDS = "slot int, summary binary"

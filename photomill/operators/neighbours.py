@@ -6,6 +6,8 @@ the other columns of a probe and of one of its neighbours, then ``space``, ``dis
 ``place``, from 1. Ties go to the smaller target key, in byte order for text.
 """
 
+import itertools
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -110,7 +112,10 @@ def _nearest_pairs(a: np.ndarray, b: np.ndarray, k: int) -> tuple[np.ndarray, ..
     norms = squared_norms(a)[:, None] + squared_norms(b)
     rough, error = norms - 2 * (a @ b.T), _ROUNDING * norms
     reach = np.partition(rough + error, k - 1, axis=1)[:, k - 1, None]
-    in_a, in_b = np.nonzero(rough - error <= reach)
+    close = rough - error <= reach
+    if close.sum() > 2 * k * len(a):
+        close &= _among_first_copies(b, k)
+    in_a, in_b = np.nonzero(close)
     parts = (slice(start, start + _EXACT_PAIRS) for start in range(0, len(in_a), _EXACT_PAIRS))
     distance = np.sqrt(np.concatenate([squared_norms(a[in_a[p]] - b[in_b[p]]) for p in parts]))
     order = np.lexsort((in_b, distance, in_a))
@@ -119,6 +124,12 @@ def _nearest_pairs(a: np.ndarray, b: np.ndarray, k: int) -> tuple[np.ndarray, ..
     return in_a[kept], in_b[kept], distance[kept], place[place <= k]
 
 
+def _among_first_copies(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Whether fewer than `k` equal rows come before each row. Later copies lose every tie."""
+    seen = defaultdict(itertools.count)
+    return np.array([next(seen[vector.tobytes()]) < k for vector in vectors])
+
+
 def _keep_nearest(found: DataFrame, probe_key: str, target_key: str, k: int) -> DataFrame:
     """The best of the blocks' results. Spark applies the limit in every task before it shuffles."""
     ranking = Window.partitionBy(probe_key, "space").orderBy("distance", target_key)
