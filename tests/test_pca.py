@@ -45,6 +45,14 @@ def test_the_first_of_equally_large_loadings_decides_the_sign():
     assert np.array_equal(with_fixed_signs(components), -components)
 
 
+def test_the_iteration_does_not_stop_early_on_almost_equal_eigenvalues(spark):
+    axes = np.diag(np.linspace(1.02, 0.98, 300))
+    rows = vector_frame(spark, np.vstack([axes, -axes]))
+    fit = fit_pca_iteratively(rows, 5)
+    assert fit.converged
+    np.testing.assert_allclose(fit.model.eigenvalues, fit_pca(rows, 5).eigenvalues, rtol=0.005)
+
+
 def test_an_iteration_that_is_cut_short_says_so(spark, caplog):
     fit = fit_pca_iteratively(vector_frame(spark, VECTORS), 5, tolerance=1e-9, max_passes=2)
     assert (fit.n_passes, fit.converged) == (2, False)

@@ -13,6 +13,7 @@ from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.ml.linalg import Vectors
 
+from photomill.cluster import settings
 from photomill.errors import SchemaMismatch
 from photomill.operators.class_balance import entries_per_class
 from photomill.operators.images import with_path_and_label
@@ -68,6 +69,12 @@ def test_listing_reaches_every_folder_of_a_wide_and_deep_tree(spark, tmp_path):
     assert sorted(row.path for row in scan_large_tree(spark, root).collect()) == sorted(paths)
 
 
+def test_a_listing_is_not_mistaken_for_a_table_small_enough_to_broadcast(spark, tree):
+    files = scan_large_tree(spark, tree).select("path")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500"}):
+        assert "Broadcast" not in plan_of(files.join(files.toDF("path"), "path"))
+
+
 def test_object_stores_are_listed_through_arrow(monkeypatch, tmp_path):
     # A made-up bucket, served from a local folder.
     handmade.write_tree(tmp_path, [handmade.file("bucket/100% photos/a/1.jpg", b"123")])
