@@ -178,7 +178,7 @@ def require_component_count(k: int, width: int) -> None:
 
 def _covariance(scatter: Scatter | None) -> np.ndarray:
     if scatter is None or not scatter.varies:
-        raise NothingToFit("No two vectors differ, so there are no principal components")
+        raise NothingToFit("No two usable vectors differ, so there are no principal components")
     covariance = scatter.products()
     covariance /= scatter.count - 1
     return covariance

@@ -5,6 +5,7 @@ the same credentials.
 """
 
 import re
+from collections.abc import Sequence
 from itertools import permutations
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +13,9 @@ from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# What Spark leaves in an output folder: data, markers, checksums and unfinished work.
+_OUTPUT_FILES = "{part-*,_*,.*.crc,.spark-staging-*}"
+
 
 def child(uri: str, *names: str) -> str:
     """A location inside a folder."""
@@ -40,16 +44,20 @@ def qualified(spark: SparkSession, uri: str) -> str:
     return child(file_system.makeQualified(path).toString(), "")
 
 
+def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = resolve(spark, uri)
+    return file_system.exists(path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The URIs below a folder that match a glob pattern, in sorted order."""
-    file_system, path = resolve(spark, child(literal(folder), pattern))
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
 
 
 def is_complete(spark: SparkSession, uri: str) -> bool:
     """Whether a folder carries the marker of a finished write."""
-    file_system, marker = resolve(spark, child(uri, COMPLETE_MARKER))
-    return file_system.exists(marker)
+    return exists(spark, child(uri, COMPLETE_MARKER))
 
 
 def mark_complete(spark: SparkSession, uri: str) -> None:
@@ -63,3 +71,18 @@ def require_apart(spark: SparkSession, *uris: str) -> None:
     for outer, inner in permutations([qualified(spark, uri) for uri in uris], 2):
         if inner.startswith(outer):
             raise ValueError(f"The locations {outer} and {inner} overlap")
+
+
+def require_replaceable(spark: SparkSession, uri: str) -> None:
+    """Refuse a location that holds anything but an earlier output, as a mistyped one might."""
+    if not exists(spark, uri):
+        return
+    file_system, path = resolve(spark, uri)
+    n_others = len(_matches(spark, uri, "*")) - len(_matches(spark, uri, _OUTPUT_FILES))
+    if n_others or not file_system.getFileStatus(path).isDirectory():
+        raise FileExistsError(f"{uri} holds files that no Spark job wrote, so it is not replaced")
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    file_system, path = resolve(spark, child(literal(folder), pattern))
+    return file_system.globStatus(path) or []

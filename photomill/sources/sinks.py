@@ -1,6 +1,7 @@
 """Parquet and CSV outputs.
 
 Every write leaves a completion marker, and refuses a location that exists unless told to overwrite.
+Even then it replaces only an earlier output.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from photomill.cluster import preferred_settings, settings, tuned_scans
 from photomill.functions.vectors import to_doubles, to_text
-from photomill.sources.locations import literal
+from photomill.sources.locations import literal, require_replaceable
 from photomill.sources.tables import read_parquet
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -55,7 +56,7 @@ def write_parquet(
     spark = rows.sparkSession
     layout = settings(spark, _LEGACY_LAYOUT if legacy_layout else {})
     with tuned_scans(spark), preferred_settings(spark, _UNSORTED_FOLDERS), layout:
-        _writer(rows, overwrite).partitionBy(*partition_by).parquet(uri)
+        _writer(rows, uri, overwrite).partitionBy(*partition_by).parquet(uri)
     return spark.read.schema(rows.schema).parquet(literal(uri)).select(rows.columns)
 
 
@@ -63,7 +64,7 @@ def write_csv(rows: DataFrame, uri: str, *, overwrite: bool = False) -> None:
     """Store a folder of CSV files, each with a header. Vectors and arrays become ``[a,b,c]``."""
     text = rows.select([_as_csv_field(*column) for column in rows.dtypes]).toDF(*rows.columns)
     with tuned_scans(rows.sparkSession):
-        _writer(text, overwrite).options(**_CSV_DIALECT).csv(uri)
+        _writer(text, uri, overwrite).options(**_CSV_DIALECT).csv(uri)
 
 
 def read_csv(spark: SparkSession, uri: str, schema: str) -> DataFrame:
@@ -83,7 +84,7 @@ def write_arrays(spark: SparkSession, uri: str, arrays: Mapping[str, np.ndarray
             "values": [np.ravel(a).astype(np.float64) for a in arrays.values()],
         }
     )
-    writer = _writer(spark.createDataFrame(table, _ARRAYS_SCHEMA), overwrite=False)
+    writer = _writer(spark.createDataFrame(table, _ARRAYS_SCHEMA), uri, overwrite=False)
     writer.option("parquet.enable.dictionary", False).parquet(uri)
 
 
@@ -96,7 +97,9 @@ def read_arrays(spark: SparkSession, uri: str) -> dict[str, np.ndarray]:
     }
 
 
-def _writer(rows: DataFrame, overwrite: bool) -> DataFrameWriter:
+def _writer(rows: DataFrame, uri: str, overwrite: bool) -> DataFrameWriter:
+    if overwrite:
+        require_replaceable(rows.sparkSession, uri)
     return rows.write.mode("overwrite" if overwrite else "error").options(**_MARK_SUCCESS)
 
 

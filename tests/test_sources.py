@@ -102,6 +102,15 @@ def test_overwriting_must_be_asked_for_and_leaves_nothing_old(spark, tmp_path):
     assert is_complete(spark, uri)
 
 
+@pytest.mark.parametrize("write", [write_parquet, write_csv])
+def test_only_earlier_outputs_are_overwritten(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep")
+    for mistyped in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(mistyped), overwrite=True)
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_legacy_layout_applies_to_one_write_only(spark, tmp_path):
     rows = spark.createDataFrame([([1.0, None],)], "features array<float>").coalesce(1)
     for legacy, element in ((True, "features.bag.array"), (False, "features.list.element")):
