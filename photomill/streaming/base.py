@@ -1,8 +1,11 @@
 """What all streaming jobs share: a source, one folder for progress and results, and two sinks."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from typing import ClassVar
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -37,6 +40,20 @@ def read_arrivals(
     return reader.parquet(literal(inbox_uri))
 
 
+def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each non-null key that the stream ever brings.
+
+    On a stream, Spark would shuffle all repeats of a key to one task before dropping them. They are
+    thinned where they are read first, so a key that floods the stream burdens no task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 class StreamJob(ABC):
     """A job that keeps all it knows below one URI. Started there again, it goes on where it was."""
 

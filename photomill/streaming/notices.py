@@ -9,7 +9,7 @@ from photomill.defaults import TRAIN_FOLDER
 from photomill.functions.paths import depth, folder_of, parent_label, top_folder
 from photomill.functions.reporting import sum_or_zero, utc_day
 from photomill.operators.class_balance import beside_mean
-from photomill.streaming.base import UpsertJob
+from photomill.streaming.base import UpsertJob, drop_repeats
 
 LATE_AFTER = timedelta(hours=1)
 SESSION_GAP = timedelta(minutes=30)
@@ -29,7 +29,7 @@ class ClassBalance(UpsertJob):
 
     def changed_rows(self, stream: DataFrame) -> DataFrame:
         in_class = (top_folder("object_key") == TRAIN_FOLDER) & (depth("object_key") == 2)
-        objects = stream.where(in_class).select("object_key").dropDuplicates()
+        objects = drop_repeats(stream.where(in_class).select("object_key"), "object_key")
         return objects.groupBy(parent_label("object_key").alias("label")).agg(
             F.count("*").alias("n_objects")
         )
@@ -48,7 +48,7 @@ class DailyVolume(UpsertJob):
         delay = F.unix_micros("received_at") - F.unix_micros("last_modified")
         day, folder = utc_day("last_modified"), top_folder("object_key")
         return (
-            stream.dropDuplicates(["write_id"])
+            drop_repeats(stream, "write_id")
             .groupBy(day.alias("write_day"), folder.alias("top_folder"))
             .agg(
                 F.count("*").alias("n_writes"),
@@ -76,7 +76,7 @@ class SyncSessions(UpsertJob):
         gap, written = F.lit(SESSION_GAP // _MICROSECOND), F.unix_micros("last_modified")
         slot = written - F.pmod(written, gap)
         return (
-            stream.dropDuplicates(["write_id"])
+            drop_repeats(stream, "write_id")
             .groupBy(folder_of("object_key").alias("folder"), slot.alias("slot"))
             .agg(
                 F.min("last_modified").alias("first_write"),

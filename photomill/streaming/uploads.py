@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from photomill.operators.corpus import labelled_photos
 from photomill.operators.inference import featurize_files
 from photomill.operators.networks import Network
-from photomill.operators.versions import compare_with_corpus
+from photomill.operators.versions import VERSION, compare_with_corpus
 from photomill.sources.commits import KeyedTable
-from photomill.streaming.base import AppendJob, UpsertJob
+from photomill.streaming.base import AppendJob, UpsertJob, drop_repeats
 
 
 class FeaturizeUploads(AppendJob):
@@ -26,7 +26,7 @@ class FeaturizeUploads(AppendJob):
     def new_rows(self, stream: DataFrame) -> DataFrame:
         # The shuffle that removes repeats also deals the photos evenly over the workers.
         photos = labelled_photos(stream).select("upload_id", "path", "label", "content")
-        distinct = photos.dropDuplicates(["upload_id"]).withColumn("failed", F.isnull("content"))
+        distinct = drop_repeats(photos, "upload_id").withColumn("failed", F.isnull("content"))
         problem = F.when(F.col("failed"), "failed").when(F.isnull("features"), "undecodable")
         return featurize_files(distinct, self.network).withColumn("problem", problem).drop("failed")
 
@@ -38,18 +38,21 @@ class FeaturizeUploads(AppendJob):
         return super().result().where(F.isnotnull("problem")).select("upload_id", "path", "problem")
 
 
-class CompareUploads(AppendJob):
+class CompareUploads(UpsertJob):
     """Notes for every upload how it stands to the stored file of the same path."""
 
     fields = "upload_id bigint, path string, verdict string"
+    keys = ("upload_id",)
 
     def __init__(self, spark: SparkSession, uri: str, corpus: DataFrame):
         super().__init__(spark, uri)
         self.corpus = corpus
 
-    def new_rows(self, stream: DataFrame) -> DataFrame:
-        uploads = stream.withColumn("failed", F.isnull("content")).drop("content")
-        return compare_with_corpus(uploads.dropDuplicates(["upload_id"]), self.corpus)
+    def changed_rows(self, stream: DataFrame) -> DataFrame:
+        return stream.select("upload_id", *VERSION, F.isnull("content").alias("failed"))
+
+    def merge(self, batch: DataFrame, table: KeyedTable) -> DataFrame:
+        return compare_with_corpus(batch.distinct(), _touched_by(batch, self.corpus))
 
 
 class LatestUploads(UpsertJob):
@@ -71,9 +74,7 @@ class LatestUploads(UpsertJob):
     def merge(self, batch: DataFrame, table: KeyedTable) -> DataFrame:
         upload = F.struct("upload_id", "modification_time", "length", "content")
         newest = batch.groupBy("path").agg(F.max_by(upload, _recency()).alias("upload"))
-        # The batch's few paths are picked out first, so that the whole table is not shuffled.
-        touched = table.read_unmerged().join(batch.select("path"), "path", "left_semi")
-        stored = touched.select(
+        stored = _touched_by(batch, table.read_unmerged()).select(
             F.col("path").alias("stored_path"), _recency().alias("stored_recency")
         )
         outdated = (F.col("path") == F.col("stored_path")) & (_recency() <= F.col("stored_recency"))
@@ -84,5 +85,10 @@ class LatestUploads(UpsertJob):
         )
 
 
+def _touched_by(batch: DataFrame, files: DataFrame) -> DataFrame:
+    """The files at the batch's few paths, so that a join with it need not shuffle all of them."""
+    return files.join(batch.select("path").distinct(), "path", "left_semi")
+
+
 def _recency() -> Column:
     return F.struct("modification_time", "upload_id")
