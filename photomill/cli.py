@@ -14,6 +14,7 @@ from photomill import defaults, queries
 from photomill.cluster import tuned_scans
 from photomill.operators import class_balance, feature_table
 from photomill.operators.networks import Network
+from photomill.operators.pca import PcaModel, project
 from photomill.plans.featurize import TreeOptions, featurize_tree, trial_run
 from photomill.plans.ingest import PhotoStore
 from photomill.plans.reduce import ReduceResult, featurize_and_reduce, reduce_features
@@ -32,6 +33,7 @@ _ARGUMENTS = {
     "images": {"help": "URI of a tree of <label>/<name>.jpg"},
     "features": {"help": "URI of the feature table"},
     "result": {"help": "URI of the reduced table; its CSV copy goes to <result>_csv"},
+    "pca": {"help": "URI of components stored with --save-pca"},
     "store": {"help": "URI of the store, which is created if need be"},
     "data_dir": {"help": "URI of the folder of tables"},
     "--model": {
@@ -46,6 +48,7 @@ _ARGUMENTS = {
     "--batch-size": {"type": int, "default": defaults.BATCH_SIZE, "help": "photos per prediction"},
     "--large-tree": {"action": "store_true", "help": "have the executors list the tree"},
     "--full-paths": {"action": "store_true", "help": "store whole URIs, not relative paths"},
+    "--save-pca": {"help": "URI of a new folder for the fitted components"},
     "--size": {"type": int, "default": defaults.TRIAL_SIZE, "help": "photos to try"},
     "--chunks": {"type": int, "default": defaults.N_CHUNKS, "help": "commits for what is left"},
     "--output": {"help": "URI of a new Parquet table for the result (default: print it)"},
@@ -77,9 +80,10 @@ def build_parser() -> ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
         return subparser
 
-    add("run", _run, f"images features result {_TREE_OPTIONS} --components")
+    add("run", _run, f"images features result {_TREE_OPTIONS} --components --save-pca")
     add("featurize", _featurize, f"images features {_TREE_OPTIONS}")
-    add("reduce", _reduce, "features result --components --width")
+    add("reduce", _reduce, "features result --components --width --save-pca")
+    add("project", _project, "features pca --output")
     add("validate", _validate, "features --width")
     add("class-balance", _class_balance, "images --output")
     add("trial", _trial, "images features --model --layer --size")
@@ -113,7 +117,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         spark, *locations, _network(spark, args), _tree_options(args), k=args.components
     )
     print(f"Photos: {featurized.n_files}, of which undecodable: {featurized.n_undecodable}")
-    _print_reduction(reduced)
+    _conclude(spark, reduced, args)
 
 
 def _featurize(spark: SparkSession, args: Namespace) -> None:
@@ -126,9 +130,15 @@ def _featurize(spark: SparkSession, args: Namespace) -> None:
 
 def _reduce(spark: SparkSession, args: Namespace) -> None:
     """Reduce a stored feature table to principal components, as Parquet and CSV."""
-    _print_reduction(
-        reduce_features(spark, args.features, args.result, k=args.components, width=args.width)
-    )
+    locations = args.features, args.result
+    _conclude(spark, reduce_features(spark, *locations, k=args.components, width=args.width), args)
+
+
+def _project(spark: SparkSession, args: Namespace) -> None:
+    """Give the usable rows of a feature table their scores on saved components."""
+    model = PcaModel.load(spark, args.pca)
+    usable = feature_table.usable_rows(read_features(spark, args.features), len(model.mean))
+    _deliver(project(usable, model).drop("features"), args)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> int:
@@ -182,7 +192,9 @@ def _tree_options(args: Namespace) -> TreeOptions:
     return TreeOptions(**{option.name: vars(args)[option.name] for option in fields(TreeOptions)})
 
 
-def _print_reduction(result: ReduceResult) -> None:
+def _conclude(spark: SparkSession, result: ReduceResult, args: Namespace) -> None:
+    if args.save_pca:
+        result.model.save(spark, args.save_pca)
     print(f"Variance kept: {result.model.kept_variance:.6f}")
     result.table.show(5)
 

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
@@ -26,7 +26,7 @@ SCAN_SETTINGS = {
 _ROWS_WORTH_A_TASK = 32
 _ROWS_TO_FILL_A_CORE = 50_000
 
-_contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_supplied: weakref.WeakSet[SparkContext | SparkSession] = weakref.WeakSet()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -114,27 +114,33 @@ def spread_counted(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.repartition(min(cores, n_rows // _ROWS_WORTH_A_TASK + 1))
 
 
-def build_archive(name: str, members: Mapping[str, bytes]) -> Path:
-    """Write a code archive among the application's own files, which Spark serves to executors."""
+def code_archive(name: str, members: Callable[[], Mapping[str, bytes]]) -> Path:
+    """An archive among the application's files, which Spark serves to executors. Built once."""
     archive = Path(SparkFiles.getRootDirectory(), "photomill-archives", name)
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w") as output:
-        for member, content in members.items():
-            output.writestr(member, content)
+    if not archive.exists():
+        contents = members()
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w") as output:
+            for member, content in contents.items():
+                output.writestr(member, content)
     return archive
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers, once per application."""
-    context = spark.sparkContext
-    if context in _contexts_with_package:
-        return
+    """Make this package importable in the session's Python workers."""
     package = Path(__file__).parent
     # Imported from an archive, the package came through --py-files and the workers have it too.
-    if package.is_dir():
-        sources = {
-            file.relative_to(package.parent).as_posix(): file.read_bytes()
-            for file in package.rglob("*.py")
-        }
-        context.addPyFile(str(build_archive("photomill-sources.zip", sources)))
-    _contexts_with_package.add(context)
+    if spark in _supplied or not package.is_dir():
+        return
+
+    def sources() -> dict[str, bytes]:
+        files = package.rglob("*.py")
+        return {file.relative_to(package.parent).as_posix(): file.read_bytes() for file in files}
+
+    archive = code_archive("photomill-sources.zip", sources)
+    if spark.sparkContext not in _supplied:
+        spark.sparkContext.addPyFile(str(archive))
+    # An isolated session's workers see only the files that were added through that session.
+    if spark.conf.get("spark.sql.artifact.isolation.enabled") == "true":
+        spark.sql(f"ADD FILE '{archive.as_uri()}'")
+    _supplied.update([spark, spark.sparkContext])

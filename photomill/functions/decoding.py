@@ -9,17 +9,14 @@ library and no prebuilt jar.
 import weakref
 from importlib import resources
 
-from py4j.java_gateway import JavaObject
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from photomill.cluster import build_archive
+from photomill.cluster import code_archive
 
 FUNCTION_NAME = "decode_image"
 IMAGE_FIELDS = "height int, width int, n_channels int, mode int, data binary"
 
-_decoders: weakref.WeakKeyDictionary[SparkContext, JavaObject] = weakref.WeakKeyDictionary()
 _sessions_with_decoder: weakref.WeakSet[SparkSession] = weakref.WeakSet()
 
 
@@ -33,20 +30,16 @@ def register_decoder(spark: SparkSession) -> None:
     """Make ``decode_image(content)`` available to the session's SQL."""
     if spark in _sessions_with_decoder:
         return
-    if spark.sparkContext not in _decoders:
-        _decoders[spark.sparkContext] = _compile_and_ship(spark)
-    # registerJavaFunction looks for generic signatures, which Janino does not write.
-    result_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(IMAGE_FIELDS)
-    spark._jsparkSession.udf().register(FUNCTION_NAME, _decoders[spark.sparkContext], result_type)
-    _sessions_with_decoder.add(spark)
-
-
-def _compile_and_ship(spark: SparkSession) -> JavaObject:
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(resources.files(__package__).joinpath("DecodeImage.java").read_text())
-    classes = {
-        f"{name.replace('.', '/')}.class": bytes(code)
-        for name, code in compiler.getBytecodes().items()
-    }
-    spark.sql(f"ADD JAR '{build_archive('photomill-decoder.jar', classes).as_uri()}'")
-    return compiler.getClassLoader().loadClass("photomill.DecodeImage").newInstance()
+
+    def classes() -> dict[str, bytes]:
+        compiled = compiler.getBytecodes().items()
+        return {f"{name.replace('.', '/')}.class": bytes(code) for name, code in compiled}
+
+    spark.sql(f"ADD JAR '{code_archive('photomill-decoder.jar', classes).as_uri()}'")
+    # Registered as an object: registerJavaFunction needs generic signatures, which Janino omits.
+    decoder = compiler.getClassLoader().loadClass("photomill.DecodeImage").newInstance()
+    result_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(IMAGE_FIELDS)
+    spark._jsparkSession.udf().register(FUNCTION_NAME, decoder, result_type)
+    _sessions_with_decoder.add(spark)

@@ -14,7 +14,7 @@ from photomill.operators.versions import (
     with_is_current,
     without_upload,
 )
-from photomill.sources.commits import BatchTable
+from photomill.sources.commits import NO_BATCH, BatchTable
 from photomill.sources.listing import with_bytes
 from photomill.sources.sinks import write_parquet
 
@@ -30,21 +30,24 @@ class PhotoStore:
             spark, uri, f"{VERSION_FIELDS}, content binary, content_sha256 string"
         )
 
-    def ingest(self, offered: DataFrame) -> int:
-        """Append the versions that are not stored yet as the next run, and return their number.
+    def ingest(self, offered: DataFrame, run_no: int | None = None) -> int:
+        """Append the versions not stored yet as a run, by default the next; return how many.
 
         They are chosen from the metadata first. Once stored, their size is known, and a few of
         them can pick their bytes out of a large offer without shuffling it. A run counts whole or
         not at all, so one that stopped midway can be repeated.
         """
-        run_no = self.runs.last_batch() + 1
-        if run_no == 1 and is_snapshot(offered):
+        last_run = self.runs.last_batch()
+        run_no = run_no or last_run + 1
+        if last_run == NO_BATCH and is_snapshot(offered):
             chosen = files = without_upload(offered)
         else:
             unseen = unseen_versions(offered, self.runs.read())
             chosen = write_parquet(unseen, scratch_folder(self.spark, "unseen-versions"))
             files = with_content(chosen, offered)
         if n_new := chosen.count():
+            if run_no <= last_run:
+                raise ValueError(f"Run {run_no} is over and cannot take {n_new} more versions")
             digested = with_bytes(files).withColumn("content_sha256", F.sha2("content", 256))
             self.runs.append(digested, run_no)
         logger.info("Added %d file versions to %s", n_new, self.runs.uri)

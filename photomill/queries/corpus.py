@@ -7,7 +7,7 @@ from photomill.operators import corpus
 from photomill.plans.ingest import PhotoStore
 from photomill.plans.upkeep import write_shards
 from photomill.queries.inputs import PHOTOS_SQL, photos
-from photomill.sources.tables import read_parquet, read_table, table_uri
+from photomill.sources.tables import read_parquet, read_table, read_tables, table_uri
 
 
 def skipped_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,10 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The uploads are offered twice, as after a run whose end nobody saw; that adds nothing.
     """
     store = PhotoStore(spark, scratch_folder(spark, "photo-store"))
-    for table in ("image_files", "image_uploads", "image_uploads"):
-        store.ingest(read_table(spark, data_dir, table))
+    files, uploads = read_tables(spark, data_dir, "image_files", "image_uploads")
+    store.ingest(files, run_no=1)
+    store.ingest(uploads, run_no=2)
+    store.ingest(uploads, run_no=2)
     return store.read().drop("upload_id", "content")
 
 

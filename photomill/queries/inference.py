@@ -44,9 +44,10 @@ def featurize_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featurize the collection, merge its uploads in, and say what that did to each row."""
     network = feature_network(spark, data_dir)
     store = FeatureStore(spark, scratch_folder(spark, "feature-store"))
-    for table in ("image_files", "image_uploads"):
-        store.merge(read_table(spark, data_dir, table), network)
-    return store.read(since_run=1)
+    store.merge(read_table(spark, data_dir, "image_files"), network)
+    before_uploads = store.last_run()
+    store.merge(read_table(spark, data_dir, "image_uploads"), network)
+    return store.read(since_run=before_uploads)
 
 
 def featurize_resume(spark: SparkSession, data_dir: str) -> DataFrame:

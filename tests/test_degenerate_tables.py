@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from photomill.cli import named_queries
-from photomill.queries import classification, feature_space, reduction
+from photomill.queries import classification, corpus, feature_space, inference, reduction
 from tests.support import handmade
 from tests.support.compare import rows_of
 
@@ -87,3 +87,11 @@ def test_fewer_vectors_than_clusters_each_get_their_own(spark, tiny_dir):
     rows = rows_of(feature_space.cluster_reduced_features(spark, tiny_dir))
     assert len({row["cluster_no"] for row in rows}) == 3
     assert {row["distance"] for row in rows} == {0}
+
+
+def test_uploads_to_an_empty_collection_are_still_the_second_run(spark, tmp_path):
+    tables = {"image_uploads": handmade.image_uploads(), "model_layers": handmade.model_layers()}
+    data_dir = handmade.write_tables(tmp_path, image_files=[], **tables)
+    assert {row.run_no for row in corpus.incremental_ingest(spark, data_dir).collect()} == {2}
+    merged = inference.featurize_upsert(spark, data_dir)
+    assert {row.outcome for row in merged.collect()} == {"inserted"}
