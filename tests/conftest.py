@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 from photomill.queries.inputs import feature_network
 from tests.support import handmade
 
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_START = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Comparing tables, whatever the order of their rows."""
 
+import functools
 from pathlib import Path
 
 import duckdb
@@ -25,6 +26,7 @@ def column(frame: DataFrame, name: str, order_by: str = "component") -> np.ndarr
     return np.array(frame.toArrow().sort_by(order_by)[name].to_pylist())
 
 
+@functools.cache
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
@@ -49,14 +51,15 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], atol:
     def exact_part(row: dict) -> list:
         return [(row[k] is not None, row[k]) for k in sorted(row.keys() - inexact)]
 
-    for got, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
+    actual, expected = sorted(actual, key=exact_part), sorted(expected, key=exact_part)
+    for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted)
         assert exact_part(got) == exact_part(wanted)
-        for name in inexact:
-            message = f"{name} of {exact_part(got)}"
-            assert np.array_equal(np.equal(got[name], None), np.equal(wanted[name], None)), message
-            numbers = (np.array(row[name], dtype=float) for row in (got, wanted))
-            np.testing.assert_allclose(*numbers, rtol=1e-9, atol=atol, err_msg=message)
+    for name in inexact:
+        got_layout, got = _flatten(actual, name)
+        wanted_layout, wanted = _flatten(expected, name)
+        assert got_layout == wanted_layout, name
+        np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=atol, err_msg=name)
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str):
@@ -65,3 +68,14 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str):
 
 def _is_inexact(value) -> bool:
     return isinstance(value, float | list | np.ndarray)
+
+
+def _flatten(rows: list[dict], name: str) -> tuple[list, np.ndarray]:
+    """Each value's shape and the places of its nulls, and all the numbers in one array."""
+    layouts, parts = [], []
+    for row in rows:
+        numbers = np.array(row[name], dtype=float)
+        is_null = np.isnan(numbers).any() and np.equal(row[name], None)
+        layouts.append((numbers.shape, np.flatnonzero(is_null).tolist()))
+        parts.append(numbers.ravel())
+    return layouts, np.concatenate(parts)
