@@ -95,3 +95,9 @@ def test_uploads_to_an_empty_collection_are_still_the_second_run(spark, tmp_path
     assert {row.run_no for row in corpus.incremental_ingest(spark, data_dir).collect()} == {2}
     merged = inference.featurize_upsert(spark, data_dir)
     assert {row.outcome for row in merged.collect()} == {"inserted"}
+
+
+def test_copies_of_one_image_have_no_components(spark, tmp_path):
+    copies = [(str(number), *handmade.decoded_images()[0][1:]) for number in range(23)]
+    tables = {"decoded_images": copies, "model_layers": handmade.model_layers()}
+    assert reduction.wide_layer_pca(spark, handmade.write_tables(tmp_path, **tables)).count() == 0
