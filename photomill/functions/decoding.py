@@ -2,8 +2,7 @@
 
 Spark's image source decodes only files that it lists itself. Uploads, stored tables and streams
 hold their photos in a column, so ``DecodeImage.java`` hands that column to the same JVM readers.
-It is compiled on first use by Janino, which is part of Spark: a cluster needs no JDK, no imaging
-library and no prebuilt jar.
+No imaging library has to be installed for it.
 """
 
 import weakref
@@ -12,7 +11,7 @@ from importlib import resources
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from photomill.cluster import code_archive
+from photomill.functions.java import register_java_function
 
 FUNCTION_NAME = "decode_image"
 IMAGE_FIELDS = "height int, width int, n_channels int, mode int, data binary"
@@ -30,16 +29,6 @@ def register_decoder(spark: SparkSession) -> None:
     """Make ``decode_image(content)`` available to the session's SQL."""
     if spark in _sessions_with_decoder:
         return
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath("DecodeImage.java").read_text())
-
-    def classes() -> dict[str, bytes]:
-        compiled = compiler.getBytecodes().items()
-        return {f"{name.replace('.', '/')}.class": bytes(code) for name, code in compiled}
-
-    spark.sql(f"ADD JAR '{code_archive('photomill-decoder.jar', classes).as_uri()}'")
-    # Registered as an object: registerJavaFunction needs generic signatures, which Janino omits.
-    decoder = compiler.getClassLoader().loadClass("photomill.DecodeImage").newInstance()
-    result_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(IMAGE_FIELDS)
-    spark._jsparkSession.udf().register(FUNCTION_NAME, decoder, result_type)
+    source = resources.files(__package__).joinpath("DecodeImage.java").read_text()
+    register_java_function(spark, FUNCTION_NAME, "photomill.DecodeImage", source, IMAGE_FIELDS)
     _sessions_with_decoder.add(spark)
