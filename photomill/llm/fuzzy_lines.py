@@ -74,24 +74,14 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     is spelled as it was. Blank lines always stay, and a null text stays null and has no lines. Of
     repeated rows, one counts as the first; the others lose all but their blank lines.
     """
-    rows = keyed(docs)
-    with preferred_settings(docs.sparkSession, _QUICK_LOWER_CASE):
-        lines = stage(distinct_lines(rows), "lines")
-        survivors = lines.join(_near_repeats(rows, lines, matching), "line_id", "anti")
-    staying = survivors.select("first.*").groupBy(*KEY).agg(F.collect_list("line_no").alias("stay"))
+    row = F.col("row").withField("n_lines", F.col("n_lines"))
+    row = row.withField("n_removed", F.col("n_removed"))
+    return _edited(docs, matching).select(row.alias("row")).select("row.*")
 
-    stay = F.coalesce(F.when(is_first_copy(), F.col("stay")), F.array())
-    edited = rows.join(staying, KEY, "left").select("row", stay.alias("stay"))
-    edited = edited.select("row", "stay", F.split("row.text", "\n").alias("before"))
-    edited = edited.select("row", "before", _picked("before", "stay").alias("after"))
-    n_before, n_after = (F.coalesce(F.array_size(c), F.lit(0)) for c in ("before", "after"))
-    row = (
-        F.col("row")
-        .withField("text", F.array_join("after", "\n"))
-        .withField("n_lines", n_before.cast("long"))
-        .withField("n_removed", (n_before - n_after).cast("long"))
-    )
-    return edited.select(row.alias("row")).select("row.*")
+
+def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+    """The texts of `dedup_lines` in the same columns, without rows that lost all their words."""
+    return _edited(docs, matching).where("size(stay) > 0 OR n_removed = 0").select("row.*")
 
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
@@ -110,6 +100,26 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
     )
 
 
+def _edited(docs: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``row`` with its new text, the lines with words that ``stay``, and the two counts."""
+    rows = keyed(docs)
+    with preferred_settings(docs.sparkSession, _QUICK_LOWER_CASE):
+        lines = stage(distinct_lines(rows), "lines")
+        survivors = lines.join(_near_repeats(rows, lines, matching), "line_id", "anti")
+    staying = survivors.select("first.*").groupBy(*KEY).agg(F.collect_list("line_no").alias("stay"))
+
+    stay = F.coalesce(F.when(is_first_copy(), F.col("stay")), F.array())
+    edited = rows.join(staying, KEY, "left").select("row", stay.alias("stay"))
+    edited = edited.withColumn("before", F.split("row.text", "\n"))
+    n_before, n_after = (F.coalesce(F.array_size(c), F.lit(0)) for c in ("before", "after"))
+    return edited.withColumn("after", _picked("before", "stay")).select(
+        F.col("row").withField("text", F.array_join("after", "\n")).alias("row"),
+        "stay",
+        n_before.cast("long").alias("n_lines"),
+        (n_before - n_after).cast("long").alias("n_removed"),
+    )
+
+
 def _raw_lines(rows: DataFrame) -> DataFrame:
     """The place of each ``line`` that is not blank."""
     lines = rows.select(*KEY, F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))

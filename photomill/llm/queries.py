@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from photomill.llm.bpe import decode_tokens, encode_documents, load_tokenizer
 from photomill.llm.exact_duplicates import exact_duplicate_groups
 from photomill.llm.fuzzy_lines import dedup_lines
+from photomill.llm.html_extraction import extract_main_text, fit_block_labeller
 from photomill.llm.language_model import score_documents
 from photomill.llm.mixing import cycling_weights, document_sizes, plan_mix
 from photomill.llm.near_duplicates import near_duplicate_groups
 from photomill.llm.quality import judge_quality
+from photomill.llm.threads import build_threads
+from photomill.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, looks_like_junk
 from photomill.sources.tables import read_parquet, table_uri
 
 SCHEMAS = {
@@ -25,6 +28,14 @@ SCHEMAS = {
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
+URL_RULES = (
+    UrlRule(ALLOW, "org"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the text tables, with its declared schema."""
@@ -36,6 +47,11 @@ def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_text_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as chat transcripts in reply order, without quoted text."""
+    return build_threads(read_text_table(spark, data_dir, "conversations"))
+
+
 def interpolated_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a trigram model of four fifths of the corpus."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
@@ -43,6 +59,13 @@ def interpolated_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(docs, held_out=fold == 1, deleted=fold == 0).scores
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a block labeller that is trained on a sample of them."""
+    pages = read_text_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_block_labeller(pages))
+    return extracted.selectExpr("page_id", "url", "text", "CAST(length(text) AS long) AS n_chars")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     tokenizer = load_tokenizer(spark)
@@ -79,6 +102,11 @@ TRIE_EXACT_DEDUP_SQL = r"""
 """
 
 
+def url_template_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on every page's URL: by `URL_RULES`, or by how much junk its template serves."""
+    return judge_urls(read_text_table(spark, data_dir, "pages"), looks_like_junk("html"), URL_RULES)
+
+
 def knapsack_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the sources, weighted 5, 2, 1 in turn, takes from each document."""
     sizes = document_sizes(read_text_table(spark, data_dir, "documents"))
