@@ -22,7 +22,7 @@ from photomill.llm.text import or_empty
 
 SAMPLE_PAGES = 200
 SAMPLE_PAGE_BYTES = 128 << 10
-N_LAYOUTS = 600
+N_LAYOUTS = 500
 
 _BYTES_PER_STEP = 1 << 20
 _DRAWS = 1 << 62

@@ -2,7 +2,8 @@
 
 Pages with semantic markup label themselves: main text is what lies in an article and in none of its
 furniture. To teach what other pages look like, the sample's text is also set in varied layouts, and
-every labelled page is seen a second time with its telling tags and names taken away.
+every labelled page is seen a second time with its telling tags and names taken away. Finally,
+jumbled pages teach that markup, where there is some, outweighs what a block looks like.
 """
 
 import random
@@ -36,12 +37,16 @@ def labelled_pages(
     words = [word for html in sample for block in Page(html).blocks for word in block.text.split()]
     layouts = _Layouts(words or " ".join(_STOCK_PHRASES).split(), random.Random(seed))
     for html in [*sample, *(layouts.page() for _ in range(n_layouts))]:
-        page = Page(html)
-        labels = np.array([is_marked_main(path) for path in tag_paths(page)])
-        if labels.any():
+        if (labels := _marked(page := Page(html))).any():
             yield page, labels
             if len((plain := Page(_TELLING_TAG.sub(r"<\1div>", html))).blocks) == len(labels):
                 yield plain, labels
+    for _ in range(n_layouts):
+        yield (page := Page(layouts.jumble())), _marked(page)
+
+
+def _marked(page: Page) -> np.ndarray:
+    return np.array([is_marked_main(path) for path in tag_paths(page)])
 
 
 class _Layouts:
@@ -64,6 +69,23 @@ class _Layouts:
             return f"<article>{self._article()}</article>"
         return self._wrapped("".join([*before, self._wrapped(column), *after]))
 
+    def jumble(self) -> str:
+        """A page in which any kind of block may stand in the article, in its furniture or outside."""
+
+        def anything() -> str:
+            kinds = [self._paragraph, self._inset, self._headline, lambda: self._paragraph("div")]
+            html = self._several(3, self._rng.choices(kinds, [5, 2, 1, 2])[0])
+            furniture = [f"<aside>{html}</aside>", f"<footer>{self._text(1, 30)}</footer>"]
+            return self._rng.choices([html, *furniture], [5, 1, 1])[0]
+
+        before, after = (self._maybe(0.6, anything) for _ in range(2))
+        article = self._several(6, anything) + self._paragraph() + anything()
+        return f"{before}<article>{article}</article>{after}"
+
+    def _headline(self) -> str:
+        tag = self._rng.choice(["h1", "h2"])
+        return f"<{tag}>{self._text(1, 14)}</{tag}>"
+
     def _article(self) -> str:
         headline = self._rng.choices(["<h1>{}</h1>", "<header><h1>{}</h1></header>", ""], [7, 1, 2])
         tag = self._rng.choices(["p", "div"], [9, 1])[0]
