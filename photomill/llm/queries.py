@@ -52,6 +52,15 @@ def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_threads(read_text_table(spark, data_dir, "conversations"))
 
 
+# What `conversation_threads` gives where no message quotes another and turns are distinct.
+TRANSCRIPTS_IN_TURN_ORDER_SQL = """
+    SELECT conv_id,
+           string_agg('<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10), ''
+                      ORDER BY turn) AS transcript
+    FROM conversations GROUP BY conv_id
+"""
+
+
 def interpolated_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a trigram model of four fifths of the corpus."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
@@ -107,6 +116,23 @@ def url_template_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_text_table(spark, data_dir, "pages"), looks_like_junk("html"), URL_RULES)
 
 
+# The part of `url_template_filter` that the rules decide.
+URL_RULE_VERDICTS_SQL = """
+    WITH rules(host, path, verdict) AS (
+        VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
+               ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+    ), urls AS (
+        SELECT page_id, lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host,
+               regexp_extract(url, '://[^/?#]*([^?#]*)', 1) AS path
+        FROM (SELECT page_id, coalesce(url, '') AS url FROM pages)
+    )
+    SELECT page_id, u.host, u.path, r.host || r.path AS rule, verdict
+    FROM urls u
+    LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def knapsack_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the sources, weighted 5, 2, 1 in turn, takes from each document."""
     sizes = document_sizes(read_text_table(spark, data_dir, "documents"))

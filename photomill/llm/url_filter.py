@@ -23,8 +23,11 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
-# Eight or more hexadecimal digits, not all of one kind, and the further groups of a UUID.
-_IDENTIFIER = r"(?i)\b(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{8,}+(?:-[0-9a-f]{4,}+){0,4}\b"
+# A UUID, or eight or more hexadecimal digits among which are both numerals and letters.
+_IDENTIFIER = (
+    r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+    r"|(?=[0-9]*+[a-f])(?=[a-f]*+[0-9])[0-9a-f]{8,}+)\b"
+)
 
 
 @dataclass(frozen=True)
