@@ -6,12 +6,11 @@ No imaging library has to be installed for it.
 """
 
 import weakref
-from importlib import resources
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from photomill.functions.java import register_java_function
+from photomill.functions.java import packaged_source, register_java_function
 
 FUNCTION_NAME = "decode_image"
 IMAGE_FIELDS = "height int, width int, n_channels int, mode int, data binary"
@@ -29,6 +28,5 @@ def register_decoder(spark: SparkSession) -> None:
     """Make ``decode_image(content)`` available to the session's SQL."""
     if spark in _sessions_with_decoder:
         return
-    source = resources.files(__package__).joinpath("DecodeImage.java").read_text()
-    register_java_function(spark, FUNCTION_NAME, "photomill.DecodeImage", source, IMAGE_FIELDS)
+    register_java_function(spark, FUNCTION_NAME, *packaged_source("DecodeImage"), IMAGE_FIELDS)
     _sessions_with_decoder.add(spark)

@@ -1,27 +1,45 @@
-"""SQL functions written in Java, for the little that only the JVM's libraries can do.
+"""Functions written in Java, for the little that only the JVM's libraries can do.
 
 They are compiled on first use by Janino, which is part of Spark, so a cluster needs neither a JDK
 nor a prebuilt jar.
 """
 
+import weakref
+from importlib import resources
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from photomill.cluster import code_archive
 
+_compiled: weakref.WeakKeyDictionary[SparkSession, dict] = weakref.WeakKeyDictionary()
+
+
+def packaged_source(name: str) -> tuple[str, str]:
+    """The class name and source of one of the Java files beside this module."""
+    return f"photomill.{name}", resources.files(__package__).joinpath(f"{name}.java").read_text()
+
+
+def new_java_object(spark: SparkSession, class_name: str, source: str) -> JavaObject:
+    """An instance of a class, which is compiled and shipped to the executors once per session."""
+    known = _compiled.setdefault(spark, {})
+    if class_name not in known:
+        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+        compiler.cook(source)
+
+        def classes() -> dict[str, bytes]:
+            compiled = compiler.getBytecodes().items()
+            return {f"{path.replace('.', '/')}.class": bytes(code) for path, code in compiled}
+
+        spark.sql(f"ADD JAR '{code_archive(f'{class_name}.jar', classes).as_uri()}'")
+        known[class_name] = compiler.getClassLoader().loadClass(class_name)
+    return known[class_name].newInstance()
+
 
 def register_java_function(
     spark: SparkSession, name: str, class_name: str, source: str, result_type: str
 ) -> None:
-    """Compile a class that implements ``UDF1``, ship it to the executors and register it."""
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(source)
-
-    def classes() -> dict[str, bytes]:
-        compiled = compiler.getBytecodes().items()
-        return {f"{path.replace('.', '/')}.class": bytes(code) for path, code in compiled}
-
-    spark.sql(f"ADD JAR '{code_archive(f'{class_name}.jar', classes).as_uri()}'")
+    """Make a class that implements ``UDF1`` available to the session's SQL."""
     # Registered as an object: registerJavaFunction needs generic signatures, which Janino omits.
-    function = compiler.getClassLoader().loadClass(class_name).newInstance()
     data_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(result_type)
-    spark._jsparkSession.udf().register(name, function, data_type)
+    spark._jsparkSession.udf().register(name, new_java_object(spark, class_name, source), data_type)

@@ -107,17 +107,52 @@ def at(**offset: float) -> datetime:
 
 def png(pixels: np.ndarray) -> bytes:
     """Grey, grey with alpha, RGB or RGBA pixels of 8 or 16 bits as a PNG file."""
-
-    def chunk(kind: bytes, body: bytes) -> bytes:
-        checksum = struct.pack(">I", zlib.crc32(kind + body))
-        return struct.pack(">I", len(body)) + kind + body + checksum
-
     height, width, channels = pixels.shape
     colour_type = {1: 0, 2: 4, 3: 2, 4: 6}[channels]
-    header = struct.pack(">IIBBBBB", width, height, 8 * pixels.itemsize, colour_type, 0, 0, 0)
     rows = b"".join(b"\0" + row.tobytes() for row in pixels.astype(pixels.dtype.newbyteorder(">")))
-    chunks = chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(rows)) + chunk(b"IEND", b"")
-    return b"\x89PNG\r\n\x1a\n" + chunks
+    return _png_file(width, height, 8 * pixels.itemsize, colour_type, rows)
+
+
+def flat_png(side: int, rgb: tuple[int, int, int], n_rows: int | None = None) -> bytes:
+    """A square of one colour at one bit per pixel. With `n_rows`, the header claims too many."""
+    rows = bytes((1 + -(-side // 8)) * (n_rows or side))
+    return _png_file(side, side, 1, 3, rows, palette=bytes(rgb) * 2)
+
+
+def _png_file(width: int, height: int, bits: int, kind: int, rows: bytes, palette=b"") -> bytes:
+    def chunk(name: bytes, body: bytes) -> bytes:
+        checksum = struct.pack(">I", zlib.crc32(name + body))
+        return struct.pack(">I", len(body)) + name + body + checksum
+
+    chunks = [
+        chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, bits, kind, 0, 0, 0)),
+        chunk(b"PLTE", palette) if palette else b"",
+        chunk(b"IDAT", zlib.compress(rows)),
+        chunk(b"IEND", b""),
+    ]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(chunks)
+
+
+def jpeg_segment(marker: int, body: bytes) -> bytes:
+    return struct.pack(">BBH", 0xFF, marker, len(body) + 2) + body
+
+
+def flat_jpeg(samples: Sequence[int], *segments: bytes) -> bytes:
+    """An 8x8 baseline JPEG in which every pixel has exactly these stored samples."""
+    n, bits = len(samples), ""
+    for level in (8 * (sample - 128) for sample in samples):
+        # A four-bit code for the size of the block's mean, that many bits, and the end of the block.
+        size = abs(level).bit_length()
+        bits += f"{size:04b}" + f"{(level - (level < 0)) % (1 << size):0{size}b}"[:size] + "0"
+    scan = int(bits + "1" * (-len(bits) % 8), 2).to_bytes(-(-len(bits) // 8))
+    tables = [
+        jpeg_segment(0xDB, bytes([0] + [1] * 64)),
+        jpeg_segment(0xC0, bytes([8, 0, 8, 0, 8, n, *(v for i in range(n) for v in (i + 1, 17, 0))])),
+        jpeg_segment(0xC4, bytes([0x00, 0, 0, 0, 12, *[0] * 12, *range(12)])),
+        jpeg_segment(0xC4, bytes([0x10, 1, *[0] * 15, 0])),
+        jpeg_segment(0xDA, bytes([n, *(v for i in range(n) for v in (i + 1, 0)), 0, 63, 0])),
+    ]
+    return b"".join([b"\xff\xd8", *segments, *tables, scan.replace(b"\xff", b"\xff\0"), b"\xff\xd9"])
 
 
 def picture(seed: int, height: int = 12, width: int = 9, channels: int = 3) -> np.ndarray:

@@ -7,9 +7,11 @@ from hypothesis import strategies as st
 
 from photomill.functions import pixels
 from photomill.operators import images
-from tests.support import brute_force
+from photomill.operators.networks import LayerStack
+from photomill.plans.featurize import featurize_tree
+from tests.support import brute_force, handmade
 from tests.support.compare import by_key, plan_of
-from tests.support.handmade import decoded_images, frame, picture, png
+from tests.support.handmade import decoded_images, flat_jpeg, flat_png, frame, picture, png
 
 SIDES = st.integers(1, 120)
 
@@ -76,6 +78,49 @@ def test_jpeg_keeps_colour_order_and_grey_levels(spark):
     np.testing.assert_allclose(decoded[1], grey, atol=1)
 
 
+def test_stored_jpeg_samples_give_the_colours_worked_out_by_hand(spark):
+    def adobe(transform: int) -> bytes:
+        return handmade.jpeg_segment(0xEE, b"Adobe" + bytes([0, 100, 0, 0, 0, 0, transform]))
+
+    # Y, Cb, Cr of 100, 90, 170 are R = 100 + 1.402 * 42, G = 100 + 0.344 * 38 - 0.714 * 42 and
+    # B = 100 - 1.772 * 38. An ink leaves its stored share of the light, and black its share of that.
+    rgb_of = {
+        flat_jpeg([77]): [77],
+        flat_jpeg([100, 90, 170]): [159, 83, 33],
+        flat_jpeg([128, 128, 128, 128]): [64, 64, 64],
+        flat_jpeg([255, 100, 0, 204], adobe(0)): [204, 80, 0],
+        flat_jpeg([100, 90, 170, 255], adobe(2)): [96, 172, 222],
+        flat_jpeg([100, 90, 170, 51], adobe(2)): [19, 34, 44],
+    }
+    for samples, expected in zip(decode_all(spark, list(rgb_of)), rgb_of.values()):
+        assert samples[:, :, ::-1].tolist() == [[expected] * 8] * 8
+
+
+def test_a_colour_profile_changes_no_pixel(spark):
+    colour, plain = spark._jvm.java.awt.color, jpeg(spark, picture(6, 32, 32))
+    linear = bytes(colour.ICC_Profile.getInstance(colour.ColorSpace.CS_LINEAR_RGB).getData())
+    at = plain.index(b"\xff\xdb")
+    tagged = [
+        plain[:at] + handmade.jpeg_segment(0xE2, b"ICC_PROFILE\0\1\1" + profile) + plain[at:]
+        for profile in (linear, b"damaged")
+    ]
+    first, *others = decode_all(spark, [plain, *tagged])
+    assert all(np.array_equal(samples, first) for samples in others)
+
+
+def test_huge_images_get_features_up_to_the_size_of_a_spark_value(spark, tmp_path):
+    files = [
+        handmade.file("a/huge.jpg", flat_png(11_600, (51, 51, 51))),
+        handmade.file("a/beyond.jpg", flat_png(27_000, (200, 0, 0))),
+        handmade.file("a/lying.jpg", flat_png(20_000, (200, 0, 0), n_rows=100) + bytes(50_000)),
+    ]
+    tree = handmade.write_tree(tmp_path / "photos", files)
+    result = featurize_tree(spark, tree, str(tmp_path / "features"), LayerStack((), (8, 8)))
+    assert result.features.collect() == [("a/huge.jpg", "a", pytest.approx([-0.6] * 192))]
+    problems = dict(result.undecodable.collect())
+    assert problems == {"a/beyond.jpg": "too_large", "a/lying.jpg": "undecodable"}
+
+
 def test_damaged_files_fail_without_harming_the_next(spark):
     whole = jpeg(spark, picture(3, 64, 64))
     size_at = whole.index(b"\xff\xc0") + 5
