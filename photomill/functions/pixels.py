@@ -1,4 +1,4 @@
-"""The three things done to one image's pixels inside a task: reorder, resize and scale."""
+"""Reordering and resizing one image's pixels inside a task."""
 
 import math
 from functools import lru_cache
@@ -25,14 +25,6 @@ def to_rgb(samples: np.ndarray) -> np.ndarray:
     return np.stack([samples[:, :, channel] for channel in _RGB_CHANNELS[samples.shape[2]]], -1)
 
 
-def normalize(pixels: np.ndarray) -> np.ndarray:
-    """Samples from 0 to 255 as 32-bit floats from -1 to 1."""
-    tensor = pixels.astype(np.float32)
-    tensor /= 127.5
-    tensor -= 1
-    return tensor
-
-
 def resize(pixels: np.ndarray, size: tuple[int, int]) -> np.ndarray:
     """Stretch an image to (height, width) bicubically: across, then down, each pass to bytes.
 

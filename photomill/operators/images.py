@@ -16,9 +16,10 @@ from photomill.defaults import BATCH_SIZE, INPUT_SIZE, PHOTO_SIZE
 from photomill.functions import pixels
 from photomill.functions.decoding import IMAGE_FIELDS, decode_image
 from photomill.functions.paths import entry_path, origin_path, parent_label
+from photomill.functions.preprocessing import SYMMETRIC
 from photomill.functions.reporting import sum_or_zero
 from photomill.operators.rowwise import with_computed
-from photomill.sources.listing import with_bytes
+from photomill.sources.tree import with_bytes
 
 IMAGE_COLUMNS = ["height", "width", "n_channels", "mode", "data"]
 COLOURS = ("red", "green", "blue")
@@ -41,6 +42,11 @@ def is_valid_image() -> Column:
     return (height > 0) & (width > 0) & channels.isin(1, 3, 4) & (F.length("data") == n_samples)
 
 
+def decoding_problem() -> Column:
+    """Why a decoded file has no pixels, if so: it is undecodable, or too_large for Spark's 2 GB."""
+    return F.when(F.col("height") < 0, "undecodable").when(~is_valid_image(), "too_large")
+
+
 def valid_image() -> Column:
     """The image as one value for `rgb_arrays`; null unless it is valid."""
     return F.when(is_valid_image(), F.struct("height", "width", "n_channels", "data"))
@@ -75,7 +81,7 @@ def normalize(images: DataFrame) -> DataFrame:
     """
 
     def normalized(rgb: np.ndarray) -> tuple:
-        tensor = pixels.normalize(rgb).ravel()
+        tensor = SYMMETRIC(rgb).ravel()
         means = [tensor[channel::3].mean(dtype=np.float64) for channel in range(3)]
         places = np.arange(1.0, tensor.size + 1)
         weighted_mean = tensor @ places / places.sum()

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from photomill.cluster import scratch_folder, spread
 from photomill.defaults import BATCH_SIZE
-from photomill.operators.inference import featurize, top_classes
+from photomill.functions.preprocessing import PRESETS
+from photomill.operators.inference import featurize, featurize_with_each, top_classes
 from photomill.plans.featurize import trial_run
 from photomill.plans.resume import ResumableRun
 from photomill.plans.upsert import FeatureStore
 from photomill.queries.inputs import feature_network, valid_images, whole_network
+from photomill.sources.models import open_network, save_model
 from photomill.sources.tables import read_table
 
 
@@ -21,6 +23,18 @@ def featurize_decoded(
     return featurize(images, feature_network(spark, data_dir), batch_size)
 
 
+def featurize_with_model_preprocessing(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """The decoded images' features by three saved models that each want their pixels differently."""
+    names = "symmetric", "standardised", "centred_bgr"
+    uris = {name: scratch_folder(spark, f"{name}-model") for name in names}
+    for name, uri in uris.items():
+        save_model(read_table(spark, data_dir, "model_layers"), uri, PRESETS[name])
+    networks = {name: open_network(spark, uri) for name, uri in uris.items()}
+    return featurize_with_each(spread(valid_images(spark, data_dir)), networks, batch_size)
+
+
 def flattened_layer_features(spark: SparkSession, data_dir: str, layer: str = "block") -> DataFrame:
     """The feature maps of an inner layer, flattened to one vector per decoded image."""
     network = whole_network(spark, data_dir).up_to(layer)

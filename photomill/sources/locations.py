@@ -6,6 +6,7 @@ the same credentials.
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 from itertools import permutations
 
 from py4j.java_gateway import JavaObject
@@ -66,6 +67,20 @@ def mark_complete(spark: SparkSession, uri: str) -> None:
     file_system.create(marker).close()
 
 
+def write_text(spark: SparkSession, uri: str, text: str) -> None:
+    """Create a small file. One that exists is not replaced."""
+    file_system, path = resolve(spark, uri)
+    with closing(file_system.create(path, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, uri: str) -> str:
+    """The content of a small file."""
+    file_system, path = resolve(spark, uri)
+    with closing(file_system.open(path)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def require_apart(spark: SparkSession, *uris: str) -> None:
     """Refuse locations that are equal or nested: overwriting one would destroy another."""
     for outer, inner in permutations([qualified(spark, uri) for uri in uris], 2):

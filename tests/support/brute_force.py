@@ -89,9 +89,11 @@ def _layers(data_dir: str) -> list[dict]:
     return [row | {"weights": np.reshape(row["weights"], row["shape"] or 0)} for row in rows]
 
 
-def network_output(data_dir: str, pixels: np.ndarray, last: str = "pool") -> np.ndarray:
+def network_output(
+    data_dir: str, pixels: np.ndarray, last: str = "pool", prepare=lambda v: v / 127.5 - 1
+) -> np.ndarray:
     """The flat output of the named layer for RGB pixels, in 64 bits."""
-    x = resize(pixels) / 127.5 - 1
+    x = prepare(resize(pixels))
     for layer in _layers(data_dir):
         weights, step = layer["weights"], layer["stride"]
         if layer["kind"] == "conv":

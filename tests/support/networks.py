@@ -6,6 +6,8 @@ from types import SimpleNamespace
 from pyspark import Accumulator, TaskContext
 from pyspark.sql import SparkSession
 
+from photomill.functions.preprocessing import SYMMETRIC
+
 
 def counting_network(spark: SparkSession) -> tuple[SimpleNamespace, Accumulator]:
     seen = spark.sparkContext.accumulator(0)
@@ -14,14 +16,14 @@ def counting_network(spark: SparkSession) -> tuple[SimpleNamespace, Accumulator]
         seen.add(len(batch))
         return batch
 
-    return SimpleNamespace(input_size=(2, 2), load=lambda: predict), seen
+    return _tiny_network(predict), seen
 
 
 def failing_network() -> SimpleNamespace:
     def predict(batch):
         raise RuntimeError("The network is out of order")
 
-    return SimpleNamespace(input_size=(2, 2), load=lambda: predict)
+    return _tiny_network(predict)
 
 
 def crashing_network() -> SimpleNamespace:
@@ -32,4 +34,8 @@ def crashing_network() -> SimpleNamespace:
             os._exit(1)
         return batch
 
-    return SimpleNamespace(input_size=(2, 2), load=lambda: predict)
+    return _tiny_network(predict)
+
+
+def _tiny_network(predict) -> SimpleNamespace:
+    return SimpleNamespace(input_size=(2, 2), preprocessing=SYMMETRIC, load=lambda: predict)
