@@ -8,8 +8,9 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
-from pyspark import SparkContext, SparkFiles, StorageLevel
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -54,16 +55,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
-@contextmanager
-def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
-    """Reuse rows within a block. The share of an executor that gets lost is computed again."""
-    with tuned_scans(rows.sparkSession):
-        try:
-            yield rows.persist(StorageLevel.DISK_ONLY)
-        finally:
-            rows.unpersist()
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the actions of a block, then put them back."""
@@ -99,11 +90,16 @@ def partition_count(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal scanned rows evenly over the workers before a step that costs much per row.
 
-    Only a scan that would leave half the cores idle is shuffled. A larger one is already cut into
-    tasks of equal bytes.
+    A scan is shuffled only if it may leave half the cores idle. Its number of splits does not tell:
+    a row group belongs to one split, and the others over its bytes are empty. Many files always
+    fill many splits. A few small ones are shuffled unseen, which costs less than finding out.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if partition_count(rows) * 2 <= cores else rows
+    n_splits, n_files = partition_count(rows), len(rows.inputFiles())
+    n_busy = min(n_splits, n_files or n_splits)
+    if n_busy * 2 <= cores < n_splits:
+        n_busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(max(cores, n_splits)) if n_busy * 2 <= cores else rows
 
 
 def spread_counted(rows: DataFrame, n_rows: int) -> DataFrame:

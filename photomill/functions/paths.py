@@ -1,10 +1,17 @@
 """Expressions on "/"-separated paths. None of them trims, folds case or normalises Unicode."""
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from photomill.defaults import HELD_OUT_MARK, PHOTO_ENDING
 
+# One file ending, or several.
+Endings = str | Sequence[str]
+
 
 def parent_label(path: Column | str = "path") -> Column:
     """The name of the folder that holds the file, which is its class; null without a folder."""
@@ -63,10 +70,12 @@ def is_hidden(path: Column | str) -> Column:
 
 
 def is_photo(
-    path: Column | str = "path", length: str = "length", ending: str = PHOTO_ENDING
+    path: Column | str = "path", length: str = "length", ending: Endings = PHOTO_ENDING
 ) -> Column:
-    """Whether the featurizer takes a file: visible, not empty, and with exactly this ending."""
-    return F.endswith(path, F.lit(ending)) & (F.col(length) > 0) & ~is_hidden(path)
+    """Whether the featurizer takes a file: visible, not empty, and with exactly such an ending."""
+    endings = [ending] if isinstance(ending, str) else ending
+    has_ending = reduce(operator.or_, (F.endswith(path, F.lit(one)) for one in endings))
+    return has_ending & (F.col(length) > 0) & ~is_hidden(path)
 
 
 def is_held_out(path: Column | str = "path", mark: str = HELD_OUT_MARK) -> Column:

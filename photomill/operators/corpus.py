@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from photomill.cluster import checkpoint
 from photomill.defaults import N_SHARDS, PHOTO_ENDING, TRIAL_SIZE
-from photomill.functions.paths import depth, extension, is_hidden, is_photo, parent_label
+from photomill.functions.paths import Endings, depth, extension, is_hidden, is_photo, parent_label
 from photomill.functions.reporting import mean_to_hundredths
 from photomill.sources.tables import small_table
 
@@ -23,7 +23,7 @@ def with_label(files: DataFrame) -> DataFrame:
     return files.withColumn("label", parent_label("path"))
 
 
-def labelled_photos(files: DataFrame, ending: str = PHOTO_ENDING) -> DataFrame:
+def labelled_photos(files: DataFrame, ending: Endings = PHOTO_ENDING) -> DataFrame:
     """The files that the featurizer takes, with their labels."""
     return with_label(files.where(is_photo(ending=ending)))
 
