@@ -5,5 +5,9 @@ class NothingToFit(ValueError):
     """The rows hold too little variety for a model: no two vectors, or no two labels, differ."""
 
 
+class NotConverged(RuntimeError):
+    """An iterative fit reached its safety limit on passes before it met its tolerance."""
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a column that a job needs, or holds it with another type."""

@@ -1,33 +1,62 @@
-"""Grouping vectors without their labels, by Spark's k-means."""
+"""Grouping vectors without their labels, by k-means from a start that avoids poor optima.
 
-from pyspark.ml.clustering import KMeans
+A single k-means start leaves some groups with two centres and others with none. So the start here
+has several times too many centres, which are merged down where that costs least (Ward's criterion).
+Lloyd's passes then run until they converge.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photomill.defaults import N_CLASSES
+from photomill.errors import NotConverged
+from photomill.functions.arrays import matrices, squared_norms
 from photomill.functions.vectors import euclidean_norm, to_vector
+from photomill.operators.folding import Batches, fold
 from photomill.operators.label_moments import label_moments
+from photomill.operators.rowwise import with_vector_results
+
+_START_SURPLUS = 4
+_START_PASSES = 2
 
 
 def with_cluster(
-    rows: DataFrame,
-    n_clusters: int = N_CLASSES,
-    column: str = "pca_features",
-    max_passes: int = 20,
-    seed: int = 0,
+    rows: DataFrame, n_clusters: int = N_CLASSES, column: str = "pca_features", **options
 ) -> DataFrame:
     """Append a ``cluster_no`` below `n_clusters`. Store the rows first; they are read often."""
-    vectors = rows.withColumn("_vector", to_vector(column))
-    k_means = KMeans(
-        featuresCol="_vector",
-        predictionCol="cluster_no",
-        k=n_clusters,
-        maxIter=max_passes,
-        seed=seed,
-        # The block solver fails when there are fewer different vectors than clusters.
-        solver="row",
-    )
-    return k_means.fit(vectors).transform(vectors).drop("_vector")
+    centres = fit_centres(rows, n_clusters, column, **options)
+    return with_vector_results(rows, column, lambda m: [_nearest(m, centres)], "cluster_no int")
+
+
+def fit_centres(
+    rows: DataFrame,
+    n_clusters: int,
+    column: str,
+    *,
+    tolerance: float = 1e-5,
+    max_passes: int = 1000,
+    seed: int = 0,
+) -> np.ndarray:
+    """At most `n_clusters` centres, once a pass lowers the squared distances by under `tolerance`.
+
+    Raises `NotConverged` if that takes more than `max_passes`.
+    """
+    from pyspark.ml.clustering import KMeans
+
+    # The block solver fails when there are fewer different vectors than clusters.
+    k_means = KMeans(k=_START_SURPLUS * n_clusters, maxIter=_START_PASSES, seed=seed, solver="row")
+    surplus = k_means.fit(rows.select(to_vector(column).alias("features"))).clusterCenters()
+    means, counts, _ = _lloyd_pass(rows, column, np.array(surplus))
+    centres, cost_before = _merged_down(means, counts, n_clusters), np.inf
+    for _ in range(max_passes):
+        centres, _, cost = _lloyd_pass(rows, column, centres)
+        if cost_before - cost <= tolerance * cost:
+            return centres
+        cost_before = cost
+    raise NotConverged(f"The clusters did not converge within {max_passes} passes")
 
 
 def cluster_centres(clustered: DataFrame, column: str = "pca_features") -> DataFrame:
@@ -46,3 +75,44 @@ def with_centre_distance(
     gaps = F.zip_with(column, "centre", lambda value, centre: value - centre)
     joined = clustered.join(F.broadcast(centres.select("cluster_no", "centre")), "cluster_no")
     return joined.select(*clustered.columns, euclidean_norm(gaps).alias("distance"))
+
+
+def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Measured from one centre, so that no digits are lost to a distant origin."""
+    offsets = centres - centres[0]
+    return (squared_norms(offsets) - 2 * (matrix - centres[0]) @ offsets.T).argmin(axis=1)
+
+
+def _lloyd_pass(rows: DataFrame, column: str, centres: np.ndarray) -> tuple:
+    """The mean and number of the rows nearest to each centre that has any, and the summed cost."""
+
+    def sums(batches: Batches) -> Iterator[np.ndarray]:
+        for matrix in matrices(batches, column):
+            nearest = _nearest(matrix, centres)
+            gaps = matrix - centres[nearest]
+            totals = np.zeros((len(centres), matrix.shape[1] + 2))
+            np.add.at(totals, nearest, np.c_[np.ones(len(gaps)), squared_norms(gaps), gaps])
+            yield totals
+
+    totals = fold(rows.select(column), sums)
+    used = totals[:, 0] > 0
+    return centres[used] + totals[used, 2:] / totals[used, :1], totals[used, 0], totals[:, 1].sum()
+
+
+def _merged_down(means: np.ndarray, counts: np.ndarray, n_clusters: int) -> np.ndarray:
+    """Keeps joining the two clusters whose union adds least to the squared distances."""
+    alive = np.ones(len(means), bool)
+
+    def costs_of(i: int) -> np.ndarray:
+        costs = squared_norms(means - means[i]) * counts * counts[i] / (counts + counts[i])
+        return np.where(alive & (np.arange(len(means)) != i), costs, np.inf)
+
+    costs = np.array([costs_of(i) for i in range(len(means))])
+    for _ in range(len(means) - n_clusters):
+        kept, gone = np.unravel_index(costs.argmin(), costs.shape)
+        counts[kept] += counts[gone]
+        means[kept] += (means[gone] - means[kept]) * counts[gone] / counts[kept]
+        alive[gone] = False
+        costs[gone] = costs[:, gone] = np.inf
+        costs[kept] = costs[:, kept] = costs_of(kept)
+    return means[alive]

@@ -1,18 +1,21 @@
 """A cheap PCA from a sample of the rows, and how well any PCA does on a whole table."""
 
+from functools import cache
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photomill.cluster import tuned_scans
 from photomill.defaults import N_COMPONENTS
+from photomill.errors import NothingToFit
 from photomill.operators.folding import fold_vectors
 from photomill.operators.moments import Moments, scatter_of
 from photomill.operators.pca import PcaModel, fit_pca
 
 # How far a sample may be from the size asked for, and how often one is drawn for that.
 _SIZE_TOLERANCE = 0.1
-_MAX_DRAWS = 50
+_MAX_DRAWS = 200
 
 
 def fit_pca_on_sample(
@@ -27,7 +30,7 @@ def fit_pca_on_sample(
     """Fit on a uniform sample of about `fraction` of the rows, and of `min_rows` at least.
 
     Rows are drawn by a hash of their unique `key`, so a retried task draws the same ones. The
-    model's ``n_rows`` is the size of the sample. If no two sampled vectors differ, all rows count.
+    model's ``n_rows`` is the size of the sample. One in which no two vectors differ is drawn again.
     """
     with tuned_scans(rows.sparkSession):
         n_rows = rows.count()
@@ -36,11 +39,15 @@ def fit_pca_on_sample(
         return fit_pca(rows, k, column)
     # Hashes are spread evenly over the signed 64-bit numbers.
     threshold = 2**64 * wanted // n_rows - 2**63
+    rows_vary = cache(lambda: fold_vectors(rows, column, Moments.of).squares.any())
     for seed in range(_MAX_DRAWS):
         sample = scatter_of(rows.where(F.xxhash64(key, F.lit(seed)) < threshold), column)
         if sample and abs(sample.count - wanted) < _SIZE_TOLERANCE * wanted:
-            return PcaModel.from_scatter(sample, k) if sample.varies else fit_pca(rows, k, column)
-    raise ValueError(f"No sample of about {wanted} rows could be drawn; is {key} unique?")
+            if sample.varies:
+                return PcaModel.from_scatter(sample, k)
+            if not rows_vary():
+                raise NothingToFit("No two usable vectors differ, so there is nothing to sample")
+    raise ValueError(f"No varied sample of about {wanted} rows could be drawn; is {key} unique?")
 
 
 def measure_kept_variance(

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import PCA
 
-from photomill.errors import NothingToFit
+from photomill.errors import NotConverged, NothingToFit
 from photomill.functions.vectors import to_doubles, to_vector
+from photomill.operators.clustering import with_cluster
 from photomill.operators.iterative_pca import fit_pca_iteratively
 from photomill.operators.pca import fit_pca, project, with_fixed_signs, with_reconstruction_error
+from photomill.operators.sampled_pca import fit_pca_on_sample
 from tests.support.compare import column
 from tests.support.handmade import vector_frame
 
@@ -49,14 +51,34 @@ def test_the_iteration_does_not_stop_early_on_almost_equal_eigenvalues(spark):
     axes = np.diag(np.linspace(1.02, 0.98, 300))
     rows = vector_frame(spark, np.vstack([axes, -axes]))
     fit = fit_pca_iteratively(rows, 5)
-    assert fit.converged
     np.testing.assert_allclose(fit.model.eigenvalues, fit_pca(rows, 5).eigenvalues, rtol=0.005)
 
 
-def test_an_iteration_that_is_cut_short_says_so(spark, caplog):
-    fit = fit_pca_iteratively(vector_frame(spark, VECTORS), 5, tolerance=1e-9, max_passes=2)
-    assert (fit.n_passes, fit.converged) == (2, False)
-    assert "did not converge" in caplog.text
+def test_an_iteration_that_is_cut_short_gives_no_result(spark):
+    rows = vector_frame(spark, VECTORS)
+    with pytest.raises(NotConverged, match="2 passes"):
+        fit_pca_iteratively(rows, 5, tolerance=1e-9, max_passes=2)
+    with pytest.raises(NotConverged, match="1 passes"):
+        with_cluster(rows, 5, "features", max_passes=1)
+
+
+def test_clusters_are_as_tight_as_131_separated_classes(spark):
+    rng, labels = np.random.default_rng(0), np.arange(131).repeat(20)
+    vectors = rng.uniform(1, 4, (131, 42))[labels] + rng.normal(0, 0.5, (len(labels), 42))
+    found = column(with_cluster(vector_frame(spark, vectors), 131, "features"), "cluster_no", "path")
+
+    def cost(groups: np.ndarray) -> float:
+        return sum(vectors[groups == g].var(axis=0).sum() * sum(groups == g) for g in set(groups))
+
+    assert found.max() < 131 and cost(found) <= cost(labels) * (1 + 1e-9)
+
+
+def test_a_sample_of_nearly_constant_rows_is_drawn_again(spark):
+    for odd_row in (0, 1, 2):
+        rows = vector_frame(spark, np.eye(600)[:, odd_row : odd_row + 1])
+        assert fit_pca_on_sample(rows, 1, min_rows=200).n_rows == pytest.approx(200, rel=0.1)
+    with pytest.raises(NothingToFit):
+        fit_pca_on_sample(vector_frame(spark, np.ones((600, 1))), 1, min_rows=200)
 
 
 def test_ragged_vectors_are_refused_rather_than_misread(spark):
