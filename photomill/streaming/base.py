@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from functools import cached_property
 from typing import ClassVar
 
 import pyarrow as pa
@@ -120,13 +121,14 @@ class UpsertJob(StreamJob):
         return self.changed_rows(stream).writeStream.outputMode("update").foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return self._table().read()
+        return self._table.read()
 
+    @cached_property
     def _table(self) -> KeyedTable:
         return KeyedTable(self.spark, child(self.uri, "table"), self.fields, self.keys)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        table, number = self._table(), batch_id + 1
+        table, number = self._table, batch_id + 1
         if number <= table.last_batch():
             # Spark's own state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()

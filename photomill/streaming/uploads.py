@@ -74,7 +74,7 @@ class LatestUploads(UpsertJob):
     def merge(self, batch: DataFrame, table: KeyedTable) -> DataFrame:
         upload = F.struct("upload_id", "modification_time", "length", "content")
         newest = batch.groupBy("path").agg(F.max_by(upload, _recency()).alias("upload"))
-        stored = _touched_by(batch, table.read_unmerged()).select(
+        stored = _touched_by(batch, table.read_unmerged(near=batch)).select(
             F.col("path").alias("stored_path"), _recency().alias("stored_recency")
         )
         outdated = (F.col("path") == F.col("stored_path")) & (_recency() <= F.col("stored_recency"))

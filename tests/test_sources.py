@@ -4,52 +4,62 @@ import re
 from collections import Counter
 from itertools import product
 from pathlib import Path
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
-from photomill.cluster import settings
+from photomill.cluster import settings, spread
 from photomill.errors import SchemaMismatch
 from photomill.operators.class_balance import entries_per_class
 from photomill.operators.images import with_path_and_label
+from photomill.sources import listing
 from photomill.sources.commits import BatchTable, KeyedTable
-from photomill.sources.listing import (
-    class_folders,
-    folder_entries,
-    list_tree,
-    scan_large_tree,
-    with_bytes,
-)
+from photomill.sources.listing import class_folders, list_tree
 from photomill.sources.locations import is_complete, require_apart, sibling
 from photomill.sources.sinks import read_arrays, read_csv, write_arrays, write_csv, write_parquet
 from photomill.sources.tables import read_features
-from photomill.sources.tree import read_images, scan_tree
+from photomill.sources.tree import scan_tree, with_bytes
 from tests.support import handmade
 from tests.support.compare import assert_same_rows, plan_of
 
 
+FILES = handmade.image_files() + [
+    handmade.file("corpus/Plum/slow.jpg._COPYING_", b"half"),
+    handmade.file("corpus/Fig._COPYING_/a.jpg", b"whole"),
+]
+
+
+@pytest.fixture(scope="module", params=["mounted", "store"])
+def uri_of(request, spark, tmp_path_factory):
+    """A local folder's URI, either as it is or in a file system that only Hadoop can open."""
+    base = tmp_path_factory.getbasetemp()
+    prefix = f"file:{base}" if request.param == "mounted" else "viewfs://store/bucket"
+    with settings(spark, {"fs.viewfs.mounttable.store.link./bucket": base.as_uri()}):
+        yield lambda folder: f"{prefix}/{folder.relative_to(base)}"
+
+
 @pytest.fixture(scope="module")
 def tree(tmp_path_factory):
-    root = tmp_path_factory.mktemp("tree") / "_my [100%] photos"
-    return handmade.write_tree(root, handmade.image_files())
+    return handmade.write_tree(tmp_path_factory.mktemp("tree") / "_my [100%] photos", FILES)
 
 
-@pytest.mark.parametrize("scan", [scan_tree, scan_large_tree])
-def test_scans_give_every_visible_file_with_its_plain_relative_path(spark, tree, scan):
-    files = handmade.table("image_files", handmade.image_files()).to_pylist()
+def test_scans_give_every_visible_file_with_its_plain_relative_path(spark, tmp_path, uri_of):
+    root = tmp_path / "_my [100%] photos"
+    # Hadoop's own file systems allow no colon in a name.
+    written = [file for file in FILES if ":" not in file[0] or uri_of(root).startswith("file:")]
+    handmade.write_tree(root, written)
+    files = handmade.table("image_files", written).to_pylist()
     visible = [row for row in files if row["length"] and not re.search("/[._]", row["path"])]
-    assert_same_rows(with_bytes(scan(spark, tree + "/")), visible)
+    assert_same_rows(with_bytes(scan_tree(spark, uri_of(root) + "/")), visible)
 
 
-@pytest.mark.parametrize("scan", [scan_tree, scan_large_tree])
-def test_scans_read_no_bytes_for_metadata_and_accept_an_empty_tree(spark, tree, tmp_path, scan):
-    assert "content" not in plan_of(scan(spark, tree).select("path", "length"))
-    assert scan(spark, str(tmp_path)).count() == 0
+def test_scans_read_no_bytes_for_metadata_and_accept_an_empty_tree(spark, tree, tmp_path, uri_of):
+    assert "content" not in plan_of(scan_tree(spark, tree).select("path", "length"))
+    assert scan_tree(spark, uri_of(tmp_path)).count() == 0
 
 
 def test_listing_sees_hidden_entries_and_empty_folders(spark, tmp_path):
@@ -63,33 +73,42 @@ def test_listing_sees_hidden_entries_and_empty_folders(spark, tmp_path):
     assert ("", "unreadable", False, None, None) in entries.collect()
 
 
-def test_listing_reaches_every_folder_of_a_wide_and_deep_tree(spark, tmp_path):
+@pytest.mark.parametrize("limit", ["_FOLDERS_PER_WALK", "_NAMES_PER_WALK"])
+def test_listing_reaches_every_folder_of_a_wide_and_deep_tree(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(listing, limit, 8)
     paths = ["/".join(parts) for parts in product("abc", repeat=5)] + ["deep/" * 20 + "file"]
     root = handmade.write_tree(tmp_path, [handmade.file(path, b"1") for path in paths])
-    assert sorted(row.path for row in scan_large_tree(spark, root).collect()) == sorted(paths)
+    assert sorted(row.path for row in scan_tree(spark, root).collect()) == sorted(paths)
 
 
 def test_a_listing_is_not_mistaken_for_a_table_small_enough_to_broadcast(spark, tree):
-    files = scan_large_tree(spark, tree).select("path")
+    files = scan_tree(spark, tree).select("path")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500"}):
         assert "Broadcast" not in plan_of(files.join(files.toDF("path"), "path"))
 
 
-def test_object_stores_are_listed_through_arrow(monkeypatch, tmp_path):
-    # A made-up bucket, served from a local folder.
-    handmade.write_tree(tmp_path, [handmade.file("bucket/100% photos/a/1.jpg", b"123")])
-    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    stores = SimpleNamespace(from_uri={"s3://bucket/": (store, "bucket")}.get)
-    monkeypatch.setattr(fs, "FileSystem", stores)
-    root = "s3a://bucket/100% photos/"
-    assert [entry[:3] for entry in folder_entries(root, "")] == [("a", True, None)]
-    assert [entry[:3] for entry in folder_entries(root, "a")] == [("1.jpg", False, 3)]
+def test_the_files_of_a_single_folder_are_examined_by_several_tasks(spark, tmp_path):
+    root = handmade.write_tree(tmp_path, [handmade.file(f"a/{i}", b"1") for i in range(3999)])
+    parts = list_tree(spark, root).groupBy(F.input_file_name()).count().collect()
+    assert [n_entries for _, n_entries in parts] == [800] * 5
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "16k"])
+def test_a_table_of_one_row_group_is_spread_over_all_cores(spark, tmp_path, split_bytes):
+    rows = spark.range(0, 40_000, 1, 1).selectExpr("xxhash64(id) AS noise")
+    small = {"spark.sql.files.openCostInBytes": "1k", "spark.sql.files.maxPartitionBytes": split_bytes}
+    with settings(spark, small):
+        stored = write_parquet(rows, str(tmp_path / "one"))
+        assert spread(stored).select(F.spark_partition_id()).distinct().count() >= 4
+        many_files = write_parquet(rows.repartition(4), str(tmp_path / "many"))
+        assert "Exchange" not in plan_of(spread(many_files))
 
 
 def test_origins_of_the_image_source_lead_back_to_the_files(spark, tmp_path):
     files = handmade.image_files()[:7]
     root = handmade.write_tree(tmp_path, files)
-    located = with_path_and_label(read_images(spark, root)).select("path", "n_channels")
+    decoded = spark.read.format("image").load(root, recursiveFileLookup=True).select("image.*")
+    located = with_path_and_label(decoded).select("path", "nChannels")
     assert dict(located.collect()) == {f"{root}/{file[0]}": 3 for file in files}
 
 
@@ -182,3 +201,22 @@ def test_upserts_replace_rows_by_key_before_and_after_compaction(spark, tmp_path
         table.upsert(spark.createDataFrame([("replayed", 0)], schema), batch)
         assert Counter(table.read().collect()) == Counter(expected.items())
     assert (list(table.snapshots.batches()), table.last_batch()) == ([3], 5)
+
+
+def test_compaction_rewrites_only_changed_buckets_and_retires_only_its_own(spark, tmp_path):
+    def merge(table: KeyedTable, n_keys: int, batch: int) -> None:
+        table.upsert(spark.range(0, n_keys, 1, 1).withColumn("value", F.lit(batch)), batch)
+        table.compact()
+
+    def buckets_by_snapshot() -> Counter:
+        return Counter(path.parts[-3] for path in tmp_path.glob("snapshots/*/*/bucket=*"))
+
+    earlier, table = (KeyedTable(spark, str(tmp_path), "id long, value int", ["id"]) for _ in "ab")
+    merge(earlier, 10, 1)
+    for batch in (2, 3, 4, 5):
+        merge(table, 1, batch)
+    assert sorted(table.read().collect()) == [(0, 5), *((key, 1) for key in range(1, 10))]
+    assert buckets_by_snapshot() == {"batch=1": 10, "batch=4": 1, "batch=5": 1}
+    assert {path.parts[-2] for path in tmp_path.glob("changes*/*/try=*")} == {"batch=1", "batch=5"}
+    assert len(table.superseded()) == 4
+    assert len(table.read_unmerged(near=spark.range(3, 5)).inputFiles()) == 2
