@@ -15,6 +15,7 @@ from photomill.operators.label_moments import summarize_labels
 from photomill.operators.networks import Network
 from photomill.operators.pca import PcaModel, fit_pca, project
 from photomill.operators.softmax_head import HEAD_FIELDS, apply_head, train_head
+from photomill.operators.versions import with_content
 from photomill.sources.locations import child, find, is_complete, mark_complete
 from photomill.sources.sinks import write_parquet
 from photomill.sources.tables import read_parquet
@@ -82,11 +83,12 @@ def recognise_uploads(
     new = (
         labelled_photos(uploads)
         .where(F.isnotnull("content"))
+        .select("upload_id", "path", "label")
+        .distinct()
         .join(files.select("path"), "path", "left_anti")
-        .select("upload_id", "path", "label", "content")
-        .dropDuplicates(["upload_id"])
     )
-    features = _features(spread_counted(new, uploads.count()), network)
+    new = checkpoint(new.select("upload_id", "path", "label"))
+    features = _features(spread_counted(with_content(new, uploads), new.count()), network)
     return write_parquet(classifier.predict(features, key="upload_id"), predictions_uri)
 
 

@@ -5,14 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from photomill.cluster import scratch_folder, spread_counted
 from photomill.defaults import N_CHUNKS
 from photomill.operators.corpus import labelled_photos
-from photomill.operators.inference import featurize_files
 from photomill.operators.networks import Network
+from photomill.plans.featurize import TreeOptions
 from photomill.sources.commits import BatchTable
-from photomill.sources.locations import is_complete, mark_complete
-from photomill.sources.sinks import write_parquet
+from photomill.sources.locations import child, is_complete, mark_complete
 
 logger = logging.getLogger(__name__)
 
@@ -35,27 +33,22 @@ class ResumableRun:
         network: Network,
         n_chunks: int = N_CHUNKS,
         max_chunks: int | None = None,
+        options: TreeOptions = TreeOptions(),
     ) -> bool:
         """Featurize the photos that no finished chunk holds, and say if the table is now complete.
 
-        `max_chunks` ends the attempt early, to fit a time slot. What is left is first sorted into
-        a folder per chunk, since picking each chunk from `files` would read all bytes every time.
+        `max_chunks` ends the attempt early, to fit a time slot.
         """
         if self.is_complete():
             return True
         stored = self.chunks.read()
         attempt = stored.agg(F.zeroifnull(F.max("attempt"))).first()[0] + 1
-        chunk_of = F.pmod(F.xxhash64("path"), F.lit(n_chunks)).alias("chunk")
-        left = labelled_photos(files).join(stored.select("path"), "path", "left_anti")
-        staged = write_parquet(
-            left.select("path", "label", "content", chunk_of),
-            scratch_folder(self.spark, "pending-photos"),
-            partition_by=["chunk"],
-        )
-        pending = sorted(staged.groupBy("chunk").count().collect())
-        for chunk, n_photos in pending[:max_chunks]:
-            photos = spread_counted(staged.where(F.col("chunk") == chunk).drop("chunk"), n_photos)
-            rows = featurize_files(photos, network).withColumn("attempt", F.lit(attempt))
+        staged = self._staged(labelled_photos(files, options.ending), n_chunks)
+        left = staged.join(stored.select("path"), "path", "left_anti")
+        pending = sorted(left.groupBy("batch", "chunk").count().collect())
+        for batch, chunk, n_photos in pending[:max_chunks]:
+            photos = staged.where(f"batch = {batch} AND chunk = {chunk}").drop("batch", "chunk")
+            rows = options.featurize(photos, network, n_photos).withColumn("attempt", F.lit(attempt))
             self.chunks.append(rows, self.chunks.last_batch() + 1)
             logger.info("Attempt %d stored %d more photos", attempt, n_photos)
         if max_chunks is None or len(pending) <= max_chunks:
@@ -73,3 +66,18 @@ class ResumableRun:
     def undecodable(self) -> DataFrame:
         """The paths that did not decode so far."""
         return self.chunks.read().where(F.isnull("feature_norm")).select("path")
+
+    def _staged(self, photos: DataFrame, n_chunks: int) -> DataFrame:
+        """The photos in a folder per ``batch`` and ``chunk``, so that each chunk reads only its own.
+
+        A photo is sorted in once, by the first attempt that sees it. Of a tree's photos only the
+        places are stored.
+        """
+        chunk_of = F.pmod(F.xxhash64("path"), F.lit(n_chunks)).alias("chunk")
+        photos = photos.select("path", "label", "content", chunk_of)
+        schema = ", ".join(map(" ".join, photos.dtypes))
+        table = BatchTable(self.spark, child(self.chunks.uri, "pending"), schema)
+        unseen = photos.join(table.read().select("path"), "path", "left_anti")
+        if not unseen.select("path").isEmpty():
+            table.append(unseen, table.last_batch() + 1, partition_by=["chunk"])
+        return table.read()
