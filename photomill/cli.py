@@ -12,25 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from photomill import defaults, queries
 from photomill.cluster import tuned_scans
+from photomill.functions.preprocessing import PRESETS
 from photomill.operators import class_balance, feature_table
 from photomill.operators.networks import Network
 from photomill.operators.pca import PcaModel, project
 from photomill.plans.featurize import TreeOptions, featurize_tree, trial_run
 from photomill.plans.ingest import PhotoStore
 from photomill.plans.reduce import ReduceResult, featurize_and_reduce, reduce_features
+from photomill.plans.refresh import refresh_outputs
 from photomill.plans.resume import ResumableRun
 from photomill.plans.upsert import FeatureStore
 from photomill.queries.inputs import Query
-from photomill.sources.listing import class_folders, list_tree, scan_large_tree
+from photomill.sources.listing import class_folders, list_tree
 from photomill.sources.models import open_network
 from photomill.sources.sinks import write_parquet
 from photomill.sources.tables import read_features
+from photomill.sources.tree import scan_tree
 
 # A command's exit status; None means success.
 Command = Callable[[SparkSession, Namespace], int | None]
 
 _ARGUMENTS = {
     "images": {"help": "URI of a tree of <label>/<name>.jpg"},
+    "uploads": {"help": "URI of a synced tree, or of a .parquet table of uploads"},
     "features": {"help": "URI of the feature table"},
     "result": {"help": "URI of the reduced table; its CSV copy goes to <result>_csv"},
     "pca": {"help": "URI of components stored with --save-pca"},
@@ -41,12 +45,17 @@ _ARGUMENTS = {
         "help": "URI of an .onnx file or of a table of layers, or keras:<application>",
     },
     "--layer": {"help": "the layer that gives the features (default: the one before the last)"},
+    "--preprocessing": {
+        "choices": PRESETS,
+        "help": "how the model wants its pixels (default: as saved with the model)",
+    },
     "--components": {"type": int, "default": defaults.N_COMPONENTS, "help": "components to keep"},
     "--width": {"type": int, "default": defaults.FEATURE_WIDTH, "help": "values per vector"},
-    "--ending": {"default": defaults.PHOTO_ENDING, "help": "ending of the files to take"},
+    "--ending": {"nargs": "+", "default": defaults.PHOTO_ENDING, "help": "endings of the photos"},
     "--partitions": {"type": int, "help": "shuffle the photos into this many tasks"},
     "--batch-size": {"type": int, "default": defaults.BATCH_SIZE, "help": "photos per prediction"},
-    "--large-tree": {"action": "store_true", "help": "have the executors list the tree"},
+    "--inventory": {"help": "URI of a stored listing of the tree (default: list it now)"},
+    "--compact": {"action": "store_true", "help": "store features only once, as for a wide layer"},
     "--full-paths": {"action": "store_true", "help": "store whole URIs, not relative paths"},
     "--save-pca": {"help": "URI of a new folder for the fitted components"},
     "--size": {"type": int, "default": defaults.TRIAL_SIZE, "help": "photos to try"},
@@ -54,7 +63,8 @@ _ARGUMENTS = {
     "--output": {"help": "URI of a new Parquet table for the result (default: print it)"},
 }
 
-_TREE_OPTIONS = "--model --layer --ending --partitions --batch-size --large-tree --full-paths"
+_PHOTO_OPTIONS = "--model --layer --preprocessing --ending --partitions --batch-size"
+_TREE_OPTIONS = f"{_PHOTO_OPTIONS} --inventory --full-paths"
 _PRINTED_ROWS = 200
 
 
@@ -80,16 +90,17 @@ def build_parser() -> ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
         return subparser
 
-    add("run", _run, f"images features result {_TREE_OPTIONS} --components --save-pca")
+    add("run", _run, f"images features result {_TREE_OPTIONS} --components --compact --save-pca")
     add("featurize", _featurize, f"images features {_TREE_OPTIONS}")
     add("reduce", _reduce, "features result --components --width --save-pca")
     add("project", _project, "features pca --output")
     add("validate", _validate, "features --width")
     add("class-balance", _class_balance, "images --output")
-    add("trial", _trial, "images features --model --layer --size")
-    add("resume", _resume, "images store --model --layer --chunks")
+    add("trial", _trial, f"images features {_PHOTO_OPTIONS} --size")
+    add("resume", _resume, f"images store {_PHOTO_OPTIONS} --chunks")
     add("ingest", _ingest, "images store")
-    add("upsert", _upsert, "images store --model --layer")
+    add("upsert", _upsert, f"images store {_PHOTO_OPTIONS}")
+    add("refresh", _refresh, f"images uploads store {_PHOTO_OPTIONS} --components --chunks")
     query = add("query", _query, "data_dir --output")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see below")
     query.formatter_class = RawDescriptionHelpFormatter
@@ -112,10 +123,8 @@ def named_queries() -> dict[str, Query]:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Featurize a tree of photos and reduce the features to principal components."""
-    locations = args.images, args.features, args.result
-    featurized, reduced = featurize_and_reduce(
-        spark, *locations, _network(spark, args), _tree_options(args), k=args.components
-    )
+    job = args.images, args.features, args.result, _network(spark, args), _tree_options(args)
+    featurized, reduced = featurize_and_reduce(spark, *job, k=args.components, compact=args.compact)
     print(f"Photos: {featurized.n_files}, of which undecodable: {featurized.n_undecodable}")
     _conclude(spark, reduced, args)
 
@@ -157,26 +166,34 @@ def _class_balance(spark: SparkSession, args: Namespace) -> None:
 
 def _trial(spark: SparkSession, args: Namespace) -> None:
     """Featurize a repeatable sample of a tree."""
-    files = scan_large_tree(spark, args.images)
-    trial = trial_run(files, args.features, _network(spark, args), args.size)
+    files = scan_tree(spark, args.images)
+    trial = trial_run(files, args.features, _network(spark, args), args.size, _tree_options(args))
     trial.groupBy("decoded").count().show()
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Featurize a tree chunk by chunk, going on from where an earlier start stopped."""
-    files = scan_large_tree(spark, args.images)
-    ResumableRun(spark, args.store).attempt(files, _network(spark, args), args.chunks)
+    network, files = _network(spark, args), scan_tree(spark, args.images)
+    run = ResumableRun(spark, args.store)
+    run.attempt(files, network, args.chunks, options=_tree_options(args))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the new and changed files of a tree to a store."""
-    PhotoStore(spark, args.store).ingest(scan_large_tree(spark, args.images))
+    PhotoStore(spark, args.store).ingest(scan_tree(spark, args.images))
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Featurize the new and changed photos of a tree and merge them into a store."""
-    files = scan_large_tree(spark, args.images)
-    FeatureStore(spark, args.store).merge(files, _network(spark, args))
+    files = scan_tree(spark, args.images)
+    FeatureStore(spark, args.store).merge(files, _network(spark, args), _tree_options(args))
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Keep features, components, Parquet and CSV current, featurizing only what has changed."""
+    job = args.images, args.uploads, args.store, _network(spark, args), _tree_options(args)
+    corpus = refresh_outputs(spark, *job, k=args.components, n_chunks=args.chunks)
+    print(f"Current outputs: {corpus.current_edition()}")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -185,11 +202,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _network(spark: SparkSession, args: Namespace) -> Network:
-    return open_network(spark, args.model, args.layer)
+    return open_network(spark, args.model, args.layer, PRESETS.get(args.preprocessing))
 
 
 def _tree_options(args: Namespace) -> TreeOptions:
-    return TreeOptions(**{option.name: vars(args)[option.name] for option in fields(TreeOptions)})
+    names = {option.name for option in fields(TreeOptions)}
+    return TreeOptions(**{name: value for name, value in vars(args).items() if name in names})
 
 
 def _conclude(spark: SparkSession, result: ReduceResult, args: Namespace) -> None:

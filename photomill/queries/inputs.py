@@ -62,9 +62,9 @@ def empty_if_nothing_to_fit(fields: str) -> Callable[[Query], Query]:
 
     def decorate(query: Query) -> Query:
         @functools.wraps(query)
-        def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
             try:
-                return query(spark, data_dir)
+                return query(spark, data_dir, *args, **kwargs)
             except NothingToFit:
                 return empty_table(spark, fields)
 

@@ -44,6 +44,8 @@ def handmade_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A collection of several hundred realistic photos."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -18,6 +18,7 @@ FEATURE_QUERIES = {
     for name, query in named_queries().items()
     if inspect.getmodule(query) in (classification, feature_space, reduction)
     and name not in ("classify_uploads_end_to_end", "reduce_embeddings", "wide_layer_pca")
+    and query is not reduction.refresh_reduced_corpus
 }
 
 

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 import numpy as np
 import pytest
 
-from photomill.queries import images, inference
+from photomill.queries import images, inference, reduction
 from photomill.queries.corpus import INCREMENTAL_INGEST_SQL
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, by_key, rows_of, run_sql, stored_rows
@@ -129,7 +129,7 @@ def test_trial_takes_the_300_smallest_path_digests(spark, data_dir):
     assert_same_rows(inference.trial_run_sample(spark, data_dir), expected, atol=1e-4)
 
 
-def test_upsert_holds_the_features_of_each_current_version(spark, data_dir):
+def current_files(data_dir):
     files = stored_rows(data_dir, "image_files")
     contents = [row["content"] or b"" for row in files + stored_rows(data_dir, "image_uploads")]
     by_digest = {hashlib.sha256(content).hexdigest(): content for content in contents}
@@ -139,7 +139,45 @@ def test_upsert_holds_the_features_of_each_current_version(spark, data_dir):
             changed = "updated" if row["path"] in first_paths else "inserted"
             outcome = "kept" if row["run_no"] == 1 else changed
             current.append(row | {"content": by_digest[row["content_sha256"]], "outcome": outcome})
-    kept = "path", "label", "modification_time", "outcome"
+    return current
+
+
+def test_refreshed_outputs_equal_a_fresh_fit_on_the_current_photos(spark, data_dir):
+    expected = [
+        {"path": row["path"], "label": brute_force.label_of(row["path"])}
+        | {name: row[name] for name in ("modification_time", "outcome")}
+        | features
+        for row in current_files(data_dir)
+        if brute_force.is_photo(row | {"path": re.sub(r"\.(JPG|jpeg|png)$", ".jpg", row["path"])})
+        and (features := brute_force.features_of(spark, data_dir, row["content"]))["feature_norm"]
+    ]
+    result = reduction.refresh_reduced_corpus(spark, data_dir)
+    rows = rows_of(result.drop("pca_features", "total_variance"))
+    assert_same_rows(rows, expected, atol=1e-4)
+    eigenvalues, components = brute_force.pca(brute_force.matrix(rows))
+    kept = {"total_variance": eigenvalues[:42].sum() / eigenvalues.sum()}
+    reduced = [row | {"pca_features": components @ row["features"]} | kept for row in rows]
+    assert_same_rows(result, reduced, atol=1e-7)
+
+
+def test_each_saved_model_brings_its_own_preprocessing(spark, handmade_dir):
+    kinds = {
+        "symmetric": lambda v: v / 127.5 - 1,
+        "standardised": lambda v: (v / 255 - [0.485, 0.456, 0.406]) / [0.229, 0.224, 0.225],
+        "centred_bgr": lambda v: v[:, :, ::-1] - [103.939, 116.779, 123.68],
+    }
+    result = inference.featurize_with_model_preprocessing(spark, handmade_dir)
+    expected = [
+        {"origin": origin, "model_name": name}
+        | {"features": brute_force.network_output(handmade_dir, pixels, prepare=prepare)}
+        for origin, pixels in brute_force.valid_images(handmade_dir).items()
+        for name, prepare in kinds.items()
+    ]
+    assert_same_rows(result.drop("feature_norm", "weighted_sum"), expected, atol=1e-4)
+
+
+def test_upsert_holds_the_features_of_each_current_version(spark, data_dir):
+    current, kept = current_files(data_dir), ("path", "label", "modification_time", "outcome")
     result = inference.featurize_upsert(spark, data_dir).select(*kept, "features", "feature_norm")
     assert_same_rows(result, brute_force.featurized(spark, data_dir, current, *kept), atol=1e-4)
 

@@ -7,19 +7,23 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from photomill.cluster import settings
+from photomill.operators import versions
 from photomill.operators.networks import LayerStack
 from photomill.plans import upkeep
 from photomill.plans.featurize import TreeOptions, featurize_tree, trial_run
 from photomill.plans.ingest import PhotoStore
 from photomill.plans.learn import Classifier
 from photomill.plans.reduce import featurize_and_reduce, reduce_features
+from photomill.plans.refresh import ReducedCorpus, refresh_outputs
 from photomill.plans.resume import ResumableRun
 from photomill.plans.upsert import FeatureStore
-from photomill.sources.listing import scan_large_tree
-from photomill.sources.sinks import read_csv
+from photomill.sources.listing import list_tree
+from photomill.sources.sinks import read_csv, write_parquet
 from photomill.sources.tables import read_table, read_tables, table_uri
+from photomill.sources.tree import scan_tree
 from tests.support import brute_force, handmade
-from tests.support.compare import assert_same_rows, by_key, rows_of, stored_rows
+from tests.support.compare import assert_same_rows, by_key, plan_of, rows_of, stored_rows
 from tests.support.handmade import file, frame, picture, png
 from tests.support.networks import counting_network, crashing_network, failing_network
 
@@ -73,7 +77,7 @@ def test_the_main_job_stores_three_outputs_that_agree(spark, tree, tmp_path, han
         assert "features.values.array" in [column.path for column in layout]
 
 
-@pytest.mark.parametrize("options", [TreeOptions(partitions=3), TreeOptions(large_tree=True)])
+@pytest.mark.parametrize("options", [TreeOptions(partitions=3), TreeOptions()])
 def test_the_main_job_runs_the_network_once_per_photo(spark, tree, tmp_path, options):
     network, seen = counting_network(spark)
     outputs = str(tmp_path / "features"), str(tmp_path / "reduced")
@@ -99,6 +103,68 @@ def test_photos_of_one_folder_are_spread_evenly_and_can_keep_their_uri(spark, tm
     assert labels == {f"{root}/{photo[0]}": "_all" for photo in photos}
 
 
+def test_an_inventory_takes_the_place_of_listing(spark, tree, tmp_path):
+    write_parquet(list_tree(spark, tree).where("folder = 'corpus'"), str(tmp_path / "inventory"))
+    options = TreeOptions(inventory=str(tmp_path / "inventory"))
+    result = featurize_tree(spark, tree, str(tmp_path / "features"), THUMBNAIL, options)
+    assert list(by_key(result.features, "path")) == ["corpus/stray.jpg"]
+
+
+def test_the_main_job_reduces_a_layer_too_wide_for_a_covariance(spark, tree, tmp_path):
+    outputs, wide = (str(tmp_path / "features"), str(tmp_path / "reduced")), LayerStack((), (40, 40))
+    featurized, reduced = featurize_and_reduce(spark, tree, *outputs, wide, k=5, compact=True)
+    features, rows = rows_of(featurized.features), by_key(reduced.report(), "path")
+    vectors = brute_force.matrix(features)
+    scores = np.array([rows[row["path"]]["pca_features"] for row in features])
+    eigenvalues = np.linalg.svdvals(vectors - vectors.mean(axis=0)) ** 2 / (len(vectors) - 1)
+    np.testing.assert_allclose(np.cov(scores.T), np.diag(eigenvalues[:5]), atol=1e-3)
+    first = rows[features[0]["path"]]
+    assert "features" not in first and first["n_features"] == 4800
+    assert first["feature_norm"] == pytest.approx(np.linalg.norm(vectors[0]))
+    assert first["total_variance"] == pytest.approx(eigenvalues[:5].sum() / eigenvalues.sum())
+    assert spark.read.csv(outputs[1] + "_csv", header=True).count() == N_DECODABLE
+
+
+def test_a_refresh_survives_stops_and_never_shows_a_half_written_edition(
+    spark, handmade_dir, tmp_path
+):
+    network, seen = counting_network(spark)
+    sources = (table_uri(handmade_dir, name) for name in ("image_files", "image_uploads"))
+    job = spark, *sources, str(tmp_path), network, TreeOptions((".jpg", ".JPG"), 2, 5)
+    stopped = refresh_outputs(*job, k=2, n_chunks=2, max_steps=1)
+    Path(stopped.editions.new_folder(99), "reduced").mkdir(parents=True)
+    assert [row["outcome"] for row in rows_of(stopped.read())] == ["kept"] * (N_DECODABLE + 1)
+
+    corpus = refresh_outputs(*job, k=2)
+    rows, edition = rows_of(corpus.read()), corpus.current_edition()
+    assert seen.value == N_DECODABLE + 1 + sum(row["outcome"] != "kept" for row in rows)
+    _, components = brute_force.pca(brute_force.matrix(rows))
+    scores = brute_force.matrix(rows) @ components[:2].T
+    np.testing.assert_allclose(brute_force.matrix(rows, "pca_features"), scores, atol=1e-7)
+    failures = {row.path for row in spark.read.parquet(f"{edition}/undecodable").collect()}
+    assert failures == {"corpus/Plum/cut.jpg", "corpus/Plum /2.jpg"}
+    assert spark.read.csv(f"{edition}/reduced_csv", header=True).count() == len(rows)
+    refresh_outputs(*job, k=2)
+    assert ReducedCorpus(spark, str(tmp_path)).current_edition() == edition
+
+
+@pytest.mark.parametrize("filter_bits", [20, 1])
+def test_unwanted_and_repeated_uploads_are_dropped_before_any_shuffle(
+    spark, tmp_path, monkeypatch, filter_bits
+):
+    monkeypatch.setattr(versions, "_FILTER_BITS", filter_bits)
+    deliveries = [handmade.upload(i, f"a/{i}.jpg", bytes([i])) for i in [*range(60), *[50] * 500]]
+    offered = write_parquet(frame(spark, "image_uploads", deliveries), str(tmp_path / "uploads"))
+    chosen = spark.range(44, 60, 3).toDF("upload_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        files = versions.with_content(chosen, offered)
+        below_shuffle = plan_of(files).partition("Exchange hashpartitioning(upload_id")[2]
+        assert sorted(files.collect()) == [(i, bytes([i])) for i in range(44, 60, 3)]
+    first_stage = below_shuffle.partition("FileScan")[0]
+    assert "partial_first(content" in first_stage and "LeftSemi" in first_stage
+    assert "Exchange" not in first_stage
+
+
 def test_a_job_never_overwrites_its_input(spark, tree, tmp_path):
     with pytest.raises(ValueError, match="overlap"):
         featurize_tree(spark, tree, str(tmp_path), THUMBNAIL)
@@ -119,9 +185,9 @@ def test_a_trial_featurizes_only_its_sample(spark, files, tmp_path):
 def test_ingest_opens_only_new_and_changed_files(spark, tmp_path):
     root = handmade.write_tree(tmp_path / "photos", [file("a/old", b"1"), file("a/edited", b"2")])
     store = PhotoStore(spark, str(tmp_path / "store"))
-    assert store.ingest(scan_large_tree(spark, root)) == 2
+    assert store.ingest(scan_tree(spark, root)) == 2
     handmade.write_tree(tmp_path / "photos", [file("a/edited", b"3", seconds=9), file("new", b"4")])
-    listed = scan_large_tree(spark, root)
+    listed = scan_tree(spark, root)
     # Gone after it was listed, so the run fails if it tries to open the unchanged file.
     (tmp_path / "photos/a/old").unlink()
     assert (store.ingest(listed), store.ingest(listed)) == (2, 0)
@@ -160,6 +226,7 @@ def test_a_merge_that_breaks_off_leaves_no_trace(spark, tmp_path):
 def test_a_resumed_run_repeats_nothing_and_skips_half_written_chunks(spark, files, tmp_path):
     uri, (network, seen) = str(tmp_path / "run"), counting_network(spark)
     assert not ResumableRun(spark, uri).attempt(files, network, n_chunks=3, max_chunks=1)
+    staged = set((tmp_path / "run/pending").rglob("*"))
     with pytest.raises(Exception, match="out of order"):
         ResumableRun(spark, uri).attempt(files, failing_network())
     run = ResumableRun(spark, uri)
@@ -174,6 +241,7 @@ def test_a_resumed_run_repeats_nothing_and_skips_half_written_chunks(spark, file
     assert len(rows) == seen.value == N_DECODABLE
     assert {row["attempt"] for row in rows.values()} == {1, 2}
     assert sorted(by_key(run.undecodable(), "path")) == UNDECODABLE
+    assert set((tmp_path / "run/pending").rglob("*")) == staged
 
 
 def test_screening_puts_every_row_into_one_table(spark, handmade_dir, tmp_path):
