@@ -105,7 +105,7 @@ def train_bilstm(
     labels: Sequence[np.ndarray],
     *,
     n_hidden: int = 24,
-    n_updates: int = 300,
+    n_updates: int = 400,
     batch_size: int = 24,
     seed: int = 0,
 ) -> BiLstm:

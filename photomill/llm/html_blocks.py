@@ -16,8 +16,8 @@ _UNSHOWN = "script|style|title|noscript|template|textarea|iframe|svg"
 
 _BLOCK_LEVEL = frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre "
-    "section select summary table tbody td tfoot th thead tr ul".split()
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
+    "pre section select summary table tbody td tfoot th thead tr ul".split()
 )
 
 # The open elements that a start tag ends without an end tag.
@@ -38,8 +38,9 @@ _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
     "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
     "cookies copyright dialog discussion disqus foot footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply respond search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "navigation newsletter notice pager pagination popup promo related replies reply respond "
+    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 _MAIN_WORDS = frozenset("article content entry main post story".split())
 
@@ -67,7 +68,7 @@ class Role(Enum):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. Text is counted in characters outside links."""
+    """A block-level element, its characters outside links, and whether it holds an h1 or main."""
 
     tag: str
     role: Role
@@ -135,7 +136,7 @@ class Page:
         while self._current.tag in _ENDS.get(tag, {"p"}):
             self._close(self._current.tag)
         self._current = Element(tag, _role(tag, attributes), self._current, self._current.depth + 1)
-        self._current.has_headline = tag == "h1"
+        self._current.has_headline = tag in ("h1", "main")
         self._open[tag] += 1
         self.elements.append(self._current)
 

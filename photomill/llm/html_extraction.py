@@ -63,8 +63,9 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
             for rows in slices_by_size(batch, _BYTES_PER_STEP):
                 yield pa.array(main_texts(batch[rows].to_pylist(), labeller), pa.string())
 
+    html = F.make_valid_utf8(or_empty("html"))
     # Without this mark, a filter on the text would have the optimizer extract it a second time.
-    return pages.withColumn("text", extract.asNondeterministic()(F.make_valid_utf8(or_empty("html"))))
+    return pages.withColumn("text", extract.asNondeterministic()(html))
 
 
 def main_texts(htmls: Sequence[str], labeller: BiLstm) -> list[str]:

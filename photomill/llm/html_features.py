@@ -36,7 +36,7 @@ _N_MEASURES = 8
 N_FEATURES = _PATH_BITS + _N_MEASURES + _WORD_BUCKETS
 
 # Elements that group paragraphs, as opposed to those that format them.
-_CONTAINERS = frozenset("article aside body div footer form header main nav section".split())
+_CONTAINERS = frozenset("article aside body div footer form header main nav section td".split())
 
 
 def block_features(pages: Sequence[Page]) -> np.ndarray:

@@ -9,6 +9,7 @@ jumbled pages teach that markup, where there is some, outweighs what a block loo
 import random
 import re
 from collections.abc import Iterator, Sequence
+from functools import partial
 from html import escape
 
 import numpy as np
@@ -16,7 +17,16 @@ import numpy as np
 from photomill.llm.html_blocks import Page
 from photomill.llm.html_features import is_marked_main, tag_paths
 
+# Ways to take hints from a page: its telling tags become plain ones or layout tables, only those
+# around its article do, or the article loses its container altogether.
 _TELLING_TAG = re.compile(r"(?i)<(/?)(?:article|aside|div|footer|header|main|nav|section)\b[^<>]*>")
+_ARTICLE_TAG = re.compile(r"(?i)<(/?)(?:article|main)\b[^<>]*>")
+_DISGUISES = (
+    partial(_TELLING_TAG.sub, r"<\1div>"),
+    partial(_TELLING_TAG.sub, lambda tag: "</table>" if tag[1] else "<table><tr><td>"),
+    partial(_ARTICLE_TAG.sub, r"<\1div>"),
+    partial(_ARTICLE_TAG.sub, "<hr>"),
+)
 
 # Wording that is typical of notices and adverts.
 _STOCK_PHRASES = (
@@ -35,11 +45,13 @@ def labelled_pages(
 ) -> Iterator[tuple[Page, np.ndarray]]:
     """Pages, each with whether its blocks are main text."""
     words = [word for html in sample for block in Page(html).blocks for word in block.text.split()]
-    layouts = _Layouts(words or " ".join(_STOCK_PHRASES).split(), random.Random(seed))
+    rng = random.Random(seed)
+    layouts = _Layouts(words or " ".join(_STOCK_PHRASES).split(), rng)
     for html in [*sample, *(layouts.page() for _ in range(n_layouts))]:
         if (labels := _marked(page := Page(html))).any():
             yield page, labels
-            if len((plain := Page(_TELLING_TAG.sub(r"<\1div>", html))).blocks) == len(labels):
+            plain = Page(rng.choices(_DISGUISES, [4, 1, 1, 1])[0](html))
+            if len(plain.blocks) == len(labels):
                 yield plain, labels
     for _ in range(n_layouts):
         yield (page := Page(layouts.jumble())), _marked(page)
@@ -65,18 +77,20 @@ class _Layouts:
         column += self._maybe(0.5, self._sidebar) + self._maybe(0.2, self._advert)
         after = [self._maybe(0.3, self._form), self._maybe(0.8, self._footer)]
         after += [self._maybe(0.2, self._notice)]
-        if self._rng.random() < 0.08:
-            return f"<article>{self._article()}</article>"
+        if self._rng.random() < 0.2:
+            alone = self._rng.choice([self._article(), self._paragraph(), self._text(1, 99)])
+            return f"<article>{alone}</article>"
         return self._wrapped("".join([*before, self._wrapped(column), *after]))
 
     def jumble(self) -> str:
-        """A page in which any kind of block may stand in the article, in its furniture or outside."""
+        """A page where any kind of block may stand in the article, in its furniture or outside."""
 
         def anything() -> str:
             kinds = [self._paragraph, self._inset, self._headline, lambda: self._paragraph("div")]
             html = self._several(3, self._rng.choices(kinds, [5, 2, 1, 2])[0])
             furniture = [f"<aside>{html}</aside>", f"<footer>{self._text(1, 30)}</footer>"]
-            return self._rng.choices([html, *furniture], [5, 1, 1])[0]
+            bare = self._rng.choice([self._text(1, 60), self._link(8)]) + "<hr>"
+            return self._rng.choices([html, bare, *furniture], [5, 1, 1, 1])[0]
 
         before, after = (self._maybe(0.6, anything) for _ in range(2))
         article = self._several(6, anything) + self._paragraph() + anything()
@@ -99,11 +113,11 @@ class _Layouts:
         return self._rng.choice(
             [
                 f"<h2>{self._text(1, 8)}</h2>{self._paragraph()}",
-                f"<section><h2>{self._text(1, 8)}</h2>{self._several(3, self._paragraph)}</section>",
+                f"<section>{self._headline()}{self._several(3, self._paragraph)}</section>",
                 f"<ul>{self._several(4, lambda: f'<li>{self._text(1, 25)}</li>')}</ul>",
                 f"<blockquote>{self._paragraph()}</blockquote>",
                 f"<pre>{self._text(3, 40)}</pre>",
-                f"<table><tr>{self._several(4, lambda: f'<td>{self._text(1, 8)}</td>')}</tr></table>",
+                f"<table><tr>{self._several(4, lambda: f'<td>{self._text(1, 8)}')}</table>",
             ]
         )
 
@@ -139,7 +153,8 @@ class _Layouts:
         return f'<div class="notice"><p>{self._rng.choice(_STOCK_PHRASES)} {more}</p></div>'
 
     def _advert(self) -> str:
-        text = self._rng.choice([self._text(2, 20), self._link(10), self._rng.choice(_STOCK_PHRASES)])
+        phrase = self._rng.choice(_STOCK_PHRASES)
+        text = self._rng.choice([self._text(2, 20), self._link(10), phrase])
         return f'<div class="ad">{text}</div>'
 
     def _links(self, max_words: int) -> str:

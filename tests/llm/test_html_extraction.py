@@ -31,9 +31,13 @@ LAYOUTS = {
         <aside><p>{prose(8, 50)}.</p></aside><form><label>Mail</label><button>Go</button></form>""",
     "named": f"""<form><div class="page with-sidebar"><div id="menu"><ul>{LINKS}</ul></div>
         <div class="post-content"><h1>A headline</h1>{BODY}</div>
-        <div class="sidebar">{prose(9, 30)}.</div></div></form><div id="footer">© The Daily</div>""",
-    "nameless": f"""<div class=x1><ul>{LINKS}</ul></div><div class=x2><h1>A headline</h1>{BODY}</div>
+        <div class="sidebar">{prose(9, 30)}.</div></div></form><div id=footer>© The Daily</div>""",
+    "nameless": f"""<div class=x1><ul>{LINKS}</ul></div>
+        <div class=x2><h1>A headline</h1>{BODY}</div>
         <div class=x3><h3>More</h3><ul>{LINKS}</ul></div><div class=x4>© The Daily</div>""",
+    "table": f"""<table><tr><td><ul>{LINKS}</ul><td><h1>A headline</h1>{BODY}</table>
+        <p>© The Daily</p>""",
+    "bare": f"<h1>A headline</h1>{BODY}",
 }
 
 
@@ -128,6 +132,7 @@ def test_an_empty_table_still_trains_a_labeller(spark):
 
 
 def test_the_sample_pages(spark, sample_dir):
-    texts = {(r["page_id"], r["url"]): article_of(r["html"]) for r in stored_rows(sample_dir, "pages")}
+    pages = stored_rows(sample_dir, "pages")
+    texts = {(page["page_id"], page["url"]): article_of(page["html"]) for page in pages}
     expected = sorted((*page, text, len(text)) for page, text in texts.items())
     assert sorted(queries.page_main_text(spark, sample_dir).collect()) == expected
