@@ -105,7 +105,7 @@ class ByteBpe:
         return at
 
     def _shared_token(self, side: np.ndarray, window: np.ndarray) -> tuple[int, int] | None:
-        """Where both have the same token over the same bytes, well away from both ends of `side`."""
+        """Where both have the same token over the same bytes, far from both ends of `side`."""
         side_ends, window_ends = self._lengths[side].cumsum(), self._lengths[window].cumsum()
         ends, i, j = np.intersect1d(side_ends, window_ends, assume_unique=True, return_indices=True)
         margin = np.minimum(ends - self._lengths[side[i]], side_ends[-1] - ends)

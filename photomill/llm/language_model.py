@@ -1,4 +1,4 @@
-"""Score documents with an n-gram model smoothed by deleted interpolation (Jelinek and Mercer, 1980).
+"""Score documents with n-grams smoothed by deleted interpolation (Jelinek and Mercer, 1980).
 
     P_n(w | h) = weight_n[bucket] * count(h w) / count(h) + (1 - weight_n[bucket]) * P_(n-1)(w | h')
 
@@ -147,7 +147,8 @@ def _next_weights(
     def tally(row: pa.Table, own_answers: pa.Table) -> pa.Table:
         return _ratio_histogram(Chunk.read(row), own_answers, kept, lower)
 
-    cells = _per_chunk(chunks.where(is_deleted), needed, kept, tally, "cell long, n long, sum double")
+    fields = "cell long, n long, sum double"
+    cells = _per_chunk(chunks.where(is_deleted), needed, kept, tally, fields)
     merged = cells.groupBy("cell").agg(F.sum("n"), F.sum("sum")).toArrow().sort_by("cell")
     cell, n, total = (column.to_numpy() for column in merged.columns)
     return fit_weights(cell // _N_BINS, total / n, n)

@@ -89,7 +89,7 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of the documents as often as the plan takes it, unchanged."""
     wanted = stage(plan.where("copies > 0").groupBy(*KEY).agg(F.sum("copies").alias("n")), "mix")
-    rows = keyed(docs, "source").join(wanted, KEY).select("row", "n", is_first_copy().alias("first"))
+    rows = keyed(docs, "source").join(wanted, KEY).withColumn("first", is_first_copy())
     repeated = rows.where("first").select("row", F.explode(F.sequence(F.lit(1), "n")))
     return repeated.select("row.*")
 
@@ -112,7 +112,7 @@ def fit_budget(
 
 
 def bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
-    """Numbers up to `counts` whose sum of lengths is nearest to `budget`; the lower one in a tie."""
+    """Numbers up to `counts` whose sum of lengths is nearest to `budget`; in a tie, the lower."""
     # Lots of 1, 2, 4, ... documents and a remainder add up to every number that a length offers.
     lots = []
     for i in np.flatnonzero((lengths > 0) & (lengths < 2 * budget)):

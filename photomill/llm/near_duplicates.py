@@ -112,7 +112,7 @@ def fingerprint_links(prints: DataFrame, radius: int, crowded: int = CROWDED_BUC
 
     entries = prints.select(fingerprint).distinct()
     entries = entries.select(fingerprint, F.posexplode(_literal(masks, 1)).alias("table", "mask"))
-    entries = entries.selectExpr("fingerprint", "table", "xxhash64(table, fingerprint & mask) bucket")
+    entries = entries.withColumn("bucket", F.expr("xxhash64(table, fingerprint & mask)"))
     size = F.count("*").alias("size")
     shared = with_group_values(
         entries, ["bucket"], size, spread_by=fingerprint, having=F.col("size") > 1
@@ -133,7 +133,7 @@ def fingerprint_links(prints: DataFrame, radius: int, crowded: int = CROWDED_BUC
 
 
 def _spanning_links(cells: pa.ListArray, radius: int) -> list[np.ndarray]:
-    """Each fingerprint with the first one that it reaches within its cell, for all cells at once."""
+    """Each fingerprint with the first that it reaches within its cell, for all cells at once."""
     prints, sizes = cells.flatten().to_numpy(), cells.value_lengths().to_numpy()
     bits, cell_end = prints.view(np.uint64), np.repeat(sizes.cumsum(), sizes)
     places = np.arange(len(prints))

@@ -2,9 +2,9 @@
 
 Each rule has a ladder of cutoffs from lax to strict. Within a stratum, an exact binomial test on
 the labelled good documents asks whether all rules together, at one level of their ladders, reject
-at most the accepted share (Angelopoulos et al., 2021, "Learn then Test"). Levels are tested in fixed
-sequence and strata share the error by Bonferroni, so all bounds hold at once. Laxer cutoffs reject
-no more, so each rule is then free to take its most useful cutoff up to the certified level.
+at most the accepted share (Angelopoulos et al., 2021, "Learn then Test"). Levels are tested in a
+fixed sequence and strata share the error by Bonferroni, so all bounds hold at once. Laxer cutoffs
+reject no more, so each rule is then free to take its most useful cutoff up to the certified level.
 
 The bound is for documents that pass the base rules, and assumes that the labelled ones are a random
 sample of their stratum. No Python runs on the executors.
@@ -69,7 +69,7 @@ class RiskLimit:
 
     def __post_init__(self):
         if not (0 < self.false_rejection < 1 and 0.5 <= self.confidence < 1):
-            raise ValueError(f"Both must be proper shares, and the confidence at least half: {self}")
+            raise ValueError(f"Both must be shares, and the confidence at least half: {self}")
 
     def labels_needed(self, n_tests: int) -> int:
         """The fewest good documents that can certify anything, among so many tests."""
@@ -93,7 +93,9 @@ def judge_quality(
     return apply_cutoffs(signals, calibrate(signals, labels, limit, rules), rules)
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, *, stratum="lang", **options) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, *, stratum: str = "lang", **options
+) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged. Repeated rows share their verdict."""
     kept = judge_quality(docs, labels, stratum=stratum, **options).where("kept")
     return keyed(docs, stratum).join(kept, KEY, "semi").select("row.*")
@@ -223,7 +225,8 @@ def _pool_small_strata(cells: DataFrame, limit: RiskLimit) -> tuple[DataFrame, i
     strata = cells.dropna(subset="stratum").groupBy("stratum").agg(F.sum("n_good").alias("n"))
     large = strata.where(F.col("n") >= limit.labels_needed(strata.count() + 1))
     own_stratum = F.when(F.col("n").isNotNull(), F.col("stratum"))
-    return cells.join(large, "stratum", "left").withColumn("stratum", own_stratum), large.count() + 1
+    pooled = cells.join(large, "stratum", "left").withColumn("stratum", own_stratum)
+    return pooled, large.count() + 1
 
 
 def _sum_where(condition: Column, value: Column) -> Column:

@@ -57,7 +57,7 @@ class Branch:
             a, b = pending.pop()
             if _g_statistic(a, b) > _SIGNIFICANT:
                 return False
-            pending += [(a.children[n], child) for n, child in b.children.items() if n in a.children]
+            pending += [(a.children[n], c) for n, c in b.children.items() if n in a.children]
         return True
 
     def _absorb(self, other: "Branch") -> None:

@@ -5,7 +5,7 @@ gives each message a parent, and the replies form a tree. The tree is cut into t
 first reply continues its thread, and each further reply starts a new one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -21,8 +21,9 @@ from photomill.llm.text import LAST, or_empty
 MESSAGES_PER_ROW = 256
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
-# Turns are put in order in blocks of 2^12, so that no task holds a whole long conversation.
-_TURN_BLOCK_BITS = 12
+# Turns are put in order within blocks of 2^12, and those within blocks of 2^20. So no task holds a
+# whole long conversation, whether its turns are counted or are times.
+_BLOCK_BITS = (12, 20)
 
 _PASSAGE = pa.struct({"level": pa.int32(), "hash": pa.int64(), "length": pa.int32()})
 _PARSED = pa.struct({"text": pa.string(), "passages": pa.list_(_PASSAGE)})
@@ -63,13 +64,14 @@ def build_threads(
         raise ValueError(f"A row needs at least one message, got {messages_per_row}")
     replies = stage(link_replies(messages), "replies")
     placed = replies.join(_thread_positions(replies), "message_id")
-    entry = F.struct("position", "parent_turn", F.struct("turn", "role", "text", "by_quote").alias("m"))
+    message = F.struct("turn", "role", "text", "by_quote").alias("m")
+    entry = F.struct("position", "parent_turn", message)
     part = F.expr(f"position div {messages_per_row} AS part")
     parts = placed.groupBy("conv_id", "head", "first_turn", part).agg(
         F.sort_array(F.collect_list(entry)).alias("entries")
     )
     spoken = F.transform(
-        "entries.m", lambda m: F.format_string(template, F.coalesce(m.role, F.lit("unknown")), m.text)
+        "entries.m", lambda m: F.format_string(template, F.nvl(m.role, F.lit("unknown")), m.text)
     )
     return parts.select(
         "conv_id",
@@ -116,19 +118,26 @@ def _most_quoted(parsed: DataFrame) -> DataFrame:
 
 def _turn_before(parsed: DataFrame) -> DataFrame:
     """For each ``turn_key``, the place of the last message of the turn ``before`` it."""
-    turns = parsed.dropna(subset="turn").groupBy("conv_id", "turn").agg(F.max("place").alias("last"))
-    block = F.struct("conv_id", F.shiftright("turn", _TURN_BLOCK_BITS).alias("no"))
-    turns = turns.withColumn("block", block)
-    carried = F.lag(F.max("last")).over(Window.partitionBy("block.conv_id").orderBy("block.no"))
-    blocks = turns.groupBy("block").agg(carried.alias("carried"))
-    within = F.lag("last").over(Window.partitionBy("block").orderBy("turn"))
-    return turns.join(blocks, "block").select(
-        F.struct("conv_id", "turn").alias("turn_key"), F.coalesce(within, "carried").alias("before")
-    )
+    turns = _with_previous(parsed.dropna(subset="turn"), _BLOCK_BITS)
+    return turns.select(F.struct("conv_id", "turn").alias("turn_key"), "before")
+
+
+def _with_previous(rows: DataFrame, block_bits: Sequence[int]) -> DataFrame:
+    """Each distinct ``conv_id, turn`` with the greatest ``place`` of the turn ``before`` it."""
+    turns = rows.groupBy("conv_id", "turn").agg(F.max("place").alias("place"))
+    if not block_bits:
+        in_order = Window.partitionBy("conv_id").orderBy("turn")
+        return turns.withColumn("before", F.lag("place").over(in_order))
+    block_no = F.shiftright("turn", block_bits[0]).alias("turn")
+    blocks = _with_previous(turns.select("conv_id", block_no, "place"), block_bits[1:])
+    blocks = blocks.selectExpr("struct(conv_id, turn) AS block", "before AS carried")
+    turns = turns.withColumn("block", F.struct("conv_id", block_no)).join(blocks, "block")
+    within = F.lag("place").over(Window.partitionBy("block").orderBy("turn"))
+    return turns.withColumn("before", F.coalesce(within, "carried"))
 
 
 def _thread_positions(replies: DataFrame) -> DataFrame:
-    """``message_id``, its ``position`` in its thread, and that thread's ``head`` and ``first_turn``.
+    """``message_id``, its ``position`` in its thread, and the thread's ``head, first_turn``.
 
     Each message looks twice as far back in every pass, so a thread of n takes log2(n) passes.
     """

@@ -73,9 +73,10 @@ def test_a_seam_in_prose_needs_only_a_small_window(definition, monkeypatch):
 
 
 def test_every_character_is_split_as_the_library_splits_it(definition, library):
-    # The planes between these hold no characters. A contraction shows the class of what precedes it.
+    # The planes between these are empty. A contraction shows the class of what precedes it.
     points = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), sys.maxunicode]
-    texts = ["".join(f"{chr(c)}'s" for c in points[i : i + 999]) for i in range(0, len(points), 999)]
+    runs = (points[i : i + 999] for i in range(0, len(points), 999))
+    texts = ["".join(f"{chr(c)}'s" for c in run) for run in runs]
     texts += [f"\n\n{chr(c)}\n\n{chr(c)}a" for c in points if chr(c).isspace()]
     expected = library.encode_batch(texts, add_special_tokens=False)
     for text, encoding in zip(texts, expected):
@@ -95,7 +96,7 @@ def test_odd_rows_in_small_pieces(spark, library):
 def test_broken_and_unknown_ids_decode_as_in_the_library(spark, library):
     lists = [ids_of(library, "a🙂")[:-1], ids_of(library, "漢")[1:], [50256, 99_999, 11], []]
     rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1]]], "ids array<int>")
-    decoded = [text for (text,) in rows.select(decode_tokens("ids", load_tokenizer(spark))).collect()]
+    decoded = [row[0] for row in rows.select(decode_tokens("ids", load_tokenizer(spark))).collect()]
     assert decoded == [library.decode(ids, skip_special_tokens=False) for ids in lists] + ["", ""]
 
 
@@ -105,7 +106,7 @@ def test_the_sample_corpus(spark, sample_dir, library):
         decoded = library.decode(ids, skip_special_tokens=False).encode()
         return len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(decoded).hexdigest()
 
-    expected = [(row["doc_id"], *digests(row["text"])) for row in stored_rows(sample_dir, "documents")]
+    expected = [(r["doc_id"], *digests(r["text"])) for r in stored_rows(sample_dir, "documents")]
     assert sorted(queries.bpe_round_trip(spark, sample_dir).collect()) == sorted(expected)
 
 

@@ -23,7 +23,8 @@ def test_chains_stars_cycles_and_loops_get_their_smallest_node(spark):
 
 def test_a_hot_group_is_spread_over_all_tasks(spark):
     rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, id, -1) AS key")
-    unadapted = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    unadapted = {"spark.sql.adaptive.enabled": "false"}
+    unadapted["spark.sql.autoBroadcastJoinThreshold"] = "-1"
     with settings(spark, unadapted):
         sized = with_group_values(rows, ["key"], F.count("*").alias("n"), spread_by="id")
         hot = sized.where("n = 4000").groupBy(F.spark_partition_id()).count().collect()

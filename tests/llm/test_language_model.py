@@ -58,7 +58,8 @@ def chain_text(seed: int) -> str:
     rng, states = random.Random(seed), [seed % 12, 0]
     for _ in range(rng.randint(5, 120)):
         follows = rng.random() < 0.7
-        states.append((3 * states[-1] + states[-2]) % 12 if follows else int(rng.paretovariate(0.5)))
+        chance = int(rng.paretovariate(0.5))
+        states.append((3 * states[-1] + states[-2]) % 12 if follows else chance)
     return " ".join(f"{rng.choice('Ww')}{state}" for state in states)
 
 

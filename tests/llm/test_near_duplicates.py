@@ -74,7 +74,8 @@ def test_some_mask_avoids_any_four_bits():
 @pytest.mark.parametrize("crowded", [2, 10_000])
 def test_a_cloud_loses_no_link_whether_or_not_buckets_are_split(spark, crowded):
     rng = random.Random(0)
-    prints = {-77 ^ sum(1 << i for i in rng.sample(range(40), rng.randint(0, 7))) for _ in range(500)}
+    flips = (rng.sample(range(40), rng.randint(0, 7)) for _ in range(500))
+    prints = {-77 ^ sum(1 << i for i in bits) for bits in flips}
     values = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long")
     links = fingerprint_links(values, 4, crowded).distinct().collect()
     assert components(prints, links) == groups_within(prints, 4)

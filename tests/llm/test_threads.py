@@ -22,10 +22,12 @@ def quoted(text: str) -> str:
 
 
 def test_quotes_and_their_introductions_are_removed():
-    text = "On Monday, Ann wrote:\n> Bo wrote:\n> > Is it ripe?\n>It is.\n\nGood.\n> Buy it!\nI will."
+    text = "On Monday Ann wrote:\n> Bo wrote:\n> > Is it ripe?\n>It is.\n\n"
+    text += "Good.\n> Buy it!\nI will."
     own, passages = parse_message(text)
     assert own == "Good.\n\nI will."
-    assert sorted((level, n) for level, _, n in passages) == [(0, 4), (0, 6), (1, 5), (1, 6), (2, 10)]
+    lengths = sorted((level, n) for level, _, n in passages)
+    assert lengths == [(0, 4), (0, 6), (1, 5), (1, 6), (2, 10)]
     assert parse_message("  She wrote:\n\na > b\n")[0] == "  She wrote:\n\na > b\n"
 
 
@@ -38,7 +40,8 @@ def test_a_random_tree_is_recovered_from_nested_shortened_and_rewrapped_quotes(s
             parent = parents[turn] = rng.randrange(turn)
             if parents[parent] is not None:
                 lines.append(quoted(quoted(" ".join(own[parents[parent]]))))
-            lines.append(quoted(textwrap.fill(" ".join(own[parent][rng.randrange(3) :]).upper(), 30)))
+            excerpt = " ".join(own[parent][rng.randrange(3) :])
+            lines.append(quoted(textwrap.fill(excerpt.upper(), 30)))
         rows.append((7, turn, "user", "\n".join([*lines, " ".join(own[turn])])))
     linked = link_replies(messages(spark, rows)).select("turn", "parent_turn", "text").collect()
     assert sorted(linked) == [(turn, parents[turn], " ".join(own[turn])) for turn in range(120)]

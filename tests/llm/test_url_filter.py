@@ -90,7 +90,8 @@ def test_weak_labels(spark):
 
 def test_the_sample_pages_follow_the_rules(spark, sample_dir):
     ruled = F.when(F.isnotnull("rule"), F.col("verdict")).alias("verdict")
-    found = queries.url_template_filter(spark, sample_dir).select("page_id", "host", "path", "rule", ruled)
+    found = queries.url_template_filter(spark, sample_dir)
+    found = found.select("page_id", "host", "path", "rule", ruled)
     assert_matches_sql(found, sample_dir, queries.URL_RULE_VERDICTS_SQL)
 
 
