@@ -3,18 +3,22 @@
 The layer is that of linear discriminant analysis, with the covariance within labels shrunk as in
 Chen, Wiesel, Eldar and Hero (2010). It follows from the label means and the overall scatter, so
 training reads the rows once, where gradient descent reads them dozens of times, and there is
-nothing to tune. Its probabilities rank well but tend to be overconfident.
+nothing to tune. Its probabilities are overconfident until `fit_temperature` has softened them.
 
 A head is a table of ``label, bias, weights``, and stays distributed however many labels it has.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from photomill.errors import NothingToFit
-from photomill.functions.arrays import chunks, to_matrix
+from photomill.functions.arrays import chunks, squared_norms, to_matrix
 from photomill.operators.blocks import BLOCK_ROWS, apply_against, field_list
 from photomill.operators.folding import Batches, fold
 from photomill.operators.label_moments import LabelSummary, weighted_gaps
@@ -25,6 +29,8 @@ HEAD_FIELDS = "label string, bias double, weights array<double>"
 # The least shrinkage, which keeps the covariance invertible when some positions never vary.
 _MIN_SHRINKAGE = 1e-4
 
+_TEMPERATURES = 2.0 ** np.arange(0, 16, 0.25)
+
 
 def train_head(summary: LabelSummary) -> DataFrame:
     """Learn a head for the summed-up rows. Raises `NothingToFit` with fewer than two labels."""
@@ -46,6 +52,35 @@ def train_head(summary: LabelSummary) -> DataFrame:
     return layer.select("label", bias.alias("bias"), "weights")
 
 
+def fit_temperature(head: DataFrame, labels: pa.ChunkedArray, vectors: np.ndarray) -> float:
+    """The divisor of the scores at which probabilities best tell whether a prediction is right.
+
+    That is measured as the Brier score on a few rows, which the head must not have seen.
+    """
+
+    def summarize(batches: Batches) -> Iterator[np.ndarray]:
+        """For each row: its best score, its own label's, and the log mass at each temperature."""
+        for layer in chunks(batches):
+            scores = vectors @ to_matrix(layer["weights"]).T + layer["bias"].to_numpy()
+            own = pc.index_in(labels, layer["label"]).fill_null(-1).to_numpy()
+            true = np.where(own >= 0, scores[np.arange(len(own)), own], -np.inf)
+            masses = (np.logaddexp.reduce(scores / t, axis=1) for t in _TEMPERATURES)
+            yield np.array([scores.max(axis=1), true, *masses])
+
+    def combine(a: np.ndarray | None, b: np.ndarray) -> np.ndarray:
+        return b if a is None else np.r_[np.maximum(a[:2], b[:2]), np.logaddexp(a[2:], b[2:])]
+
+    best, true, *masses = fold(head, summarize, lambda parts: reduce(combine, parts, None))
+    probabilities = np.exp(best / _TEMPERATURES[:, None] - masses)
+    return float(_TEMPERATURES[squared_norms(probabilities - (true == best)).argmin()])
+
+
+def with_temperature(head: DataFrame, temperature: float) -> DataFrame:
+    """The head with all scores divided alike, which changes probabilities but no prediction."""
+    weights = F.transform("weights", lambda weight: weight / temperature)
+    return head.withColumns({"bias": F.col("bias") / temperature, "weights": weights})
+
+
 def apply_head(
     rows: DataFrame,
     head: DataFrame,

@@ -1,6 +1,6 @@
 """Jobs that learn from features: a classifier that can be stored, and a clustering."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,18 +8,28 @@ from pyspark.sql import functions as F
 
 from photomill.cluster import checkpoint, spread, spread_counted
 from photomill.defaults import N_CLASSES, N_COMPONENTS
+from photomill.errors import NothingToFit
+from photomill.functions.arrays import to_matrix
 from photomill.operators.clustering import cluster_centres, with_centre_distance, with_cluster
 from photomill.operators.corpus import labelled_photos
 from photomill.operators.inference import featurize_files
 from photomill.operators.label_moments import summarize_labels
 from photomill.operators.networks import Network
 from photomill.operators.pca import PcaModel, fit_pca, project
-from photomill.operators.softmax_head import HEAD_FIELDS, apply_head, train_head
+from photomill.operators.softmax_head import (
+    HEAD_FIELDS,
+    apply_head,
+    fit_temperature,
+    train_head,
+    with_temperature,
+)
 from photomill.operators.versions import with_content
 from photomill.sources.locations import child, find, is_complete, mark_complete
 from photomill.sources.sinks import write_parquet
 from photomill.sources.tables import read_parquet
 
+CALIBRATION_ROWS = 1000
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -37,6 +47,28 @@ class Classifier:
         reduction = summary.fit_pca(k)
         return cls(train_head(summary.projected(reduction)), reduction)
 
+    def calibrated(self, rows: DataFrame, max_rows: int = CALIBRATION_ROWS) -> Self:
+        """The classifier with probabilities that match its accuracy, given its training rows.
+
+        A second one is trained without a fifth of them, or about `max_rows`, and those set the
+        temperature. They are drawn by their features, so that copies stay on one side.
+        """
+        share = min(0.2, max_rows / rows.count())
+        is_aside = F.xxhash64("features") < int(2**64 * share) - 2**63
+        k = None if self.reduction is None else len(self.reduction.components)
+        try:
+            trial = self.train(rows.where(~is_aside), k)
+        except NothingToFit:
+            return self
+        aside = rows.where(is_aside).select("label", "features").dropna().distinct()
+        aside = aside.orderBy(F.xxhash64("features"), "label").limit(max_rows).toArrow()
+        if not len(aside):
+            return self
+        vectors = to_matrix(aside["features"])
+        scores = vectors if k is None else vectors @ trial.reduction.components.T
+        temperature = fit_temperature(trial.head, aside["label"], scores)
+        return replace(self, head=with_temperature(self.head, temperature))
+
     def predict(self, rows: DataFrame, key: str = "path") -> DataFrame:
         """Replace the ``features`` of usable rows by ``predicted`` and its ``probability``."""
         if self.reduction is not None:
@@ -87,7 +119,7 @@ def recognise_uploads(
         .distinct()
         .join(files.select("path"), "path", "left_anti")
     )
-    new = checkpoint(new.select("upload_id", "path", "label"))
+    new = checkpoint(new)
     features = _features(spread_counted(with_content(new, uploads), new.count()), network)
     return write_parquet(classifier.predict(features, key="upload_id"), predictions_uri)
 

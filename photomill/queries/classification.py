@@ -144,5 +144,5 @@ def classify_uploads_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
 def _classify_held_out(spark: SparkSession, data_dir: str, k: int | None) -> DataFrame:
     training, held_out = training_and_held_out(spark, data_dir)
     uri = scratch_folder(spark, "classifier")
-    Classifier.train(training, k).save(uri)
+    Classifier.train(training, k).calibrated(training).save(uri)
     return Classifier.load(spark, uri).predict(held_out)

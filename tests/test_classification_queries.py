@@ -53,6 +53,8 @@ def test_trained_heads_label_every_held_out_row(spark, data_dir, sample_dir, que
     if data_dir == sample_dir:
         components = np.eye(1280) if k is None else pca(matrix(training))[1]
         assert accuracy(result) >= reduced_accuracy(training, held_out, components)
+        confidence = np.mean([row["probability"] for row in result.values()])
+        assert confidence == pytest.approx(accuracy(result), abs=0.15)
 
 
 def test_new_uploads_are_recognised_from_their_bytes(spark, data_dir, sample_dir):
