@@ -36,6 +36,7 @@ def _apply(rows: DataFrame, method: str, name: str, schema: StructType) -> DataF
     spark = rows.sparkSession
     classes, session = spark._jvm.org.apache.spark, spark._jsparkSession
     function = new_java_object(spark, *packaged_source(name))
-    function.configure(classes.util.SerializableConfiguration(session.sessionState().newHadoopConf()))
+    configuration = session.sessionState().newHadoopConf()
+    function.configure(classes.util.SerializableConfiguration(configuration))
     encoder = classes.sql.Encoders.row(session.parseDataType(schema.json()))
     return DataFrame(getattr(rows._jdf, method)(function, encoder), spark)

@@ -17,6 +17,9 @@ from photomill.sources.tables import small_table
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
 _PLACE_IN_TASK = (1 << 33) - 1
 
+# Up to this many paths are handed to the scan, which can then skip row groups that hold none.
+_MAX_PUSHED_PATHS = 500
+
 
 def with_label(files: DataFrame) -> DataFrame:
     """Append each file's parent folder as its ``label``."""
@@ -63,7 +66,9 @@ def count_skipped(files: DataFrame, ending: str = PHOTO_ENDING) -> DataFrame:
 def repeatable_sample(photos: DataFrame, size: int = TRIAL_SIZE) -> DataFrame:
     """The `size` photos whose paths have the smallest SHA-256, whatever the order of the rows."""
     chosen = photos.select("path").orderBy(F.sha2("path", 256)).limit(size)
-    return photos.join(chosen, "path", "left_semi")
+    if size > _MAX_PUSHED_PATHS:
+        return photos.join(chosen, "path", "left_semi")
+    return photos.where(F.col("path").isin([row.path for row in chosen.collect()]))
 
 
 def deal_into_shards(photos: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:

@@ -48,7 +48,8 @@ class ResumableRun:
         pending = sorted(left.groupBy("batch", "chunk").count().collect())
         for batch, chunk, n_photos in pending[:max_chunks]:
             photos = staged.where(f"batch = {batch} AND chunk = {chunk}").drop("batch", "chunk")
-            rows = options.featurize(photos, network, n_photos).withColumn("attempt", F.lit(attempt))
+            photos = photos.withColumn("attempt", F.lit(attempt))
+            rows = options.featurize(photos, network, n_photos)
             self.chunks.append(rows, self.chunks.last_batch() + 1)
             logger.info("Attempt %d stored %d more photos", attempt, n_photos)
         if max_chunks is None or len(pending) <= max_chunks:
@@ -68,7 +69,7 @@ class ResumableRun:
         return self.chunks.read().where(F.isnull("feature_norm")).select("path")
 
     def _staged(self, photos: DataFrame, n_chunks: int) -> DataFrame:
-        """The photos in a folder per ``batch`` and ``chunk``, so that each chunk reads only its own.
+        """The photos in a folder per ``batch`` and ``chunk``, so that a chunk reads only its own.
 
         A photo is sorted in once, by the first attempt that sees it. Of a tree's photos only the
         places are stored.

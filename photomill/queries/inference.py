@@ -26,7 +26,7 @@ def featurize_decoded(
 def featurize_with_model_preprocessing(
     spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """The decoded images' features by three saved models that each want their pixels differently."""
+    """The decoded images' features by three saved models that want their pixels differently."""
     names = "symmetric", "standardised", "centred_bgr"
     uris = {name: scratch_folder(spark, f"{name}-model") for name in names}
     for name, uri in uris.items():

@@ -141,18 +141,19 @@ def flat_jpeg(samples: Sequence[int], *segments: bytes) -> bytes:
     """An 8x8 baseline JPEG in which every pixel has exactly these stored samples."""
     n, bits = len(samples), ""
     for level in (8 * (sample - 128) for sample in samples):
-        # A four-bit code for the size of the block's mean, that many bits, and the end of the block.
+        # A four-bit code for the size of the block's mean, that many bits, and the block's end.
         size = abs(level).bit_length()
         bits += f"{size:04b}" + f"{(level - (level < 0)) % (1 << size):0{size}b}"[:size] + "0"
     scan = int(bits + "1" * (-len(bits) % 8), 2).to_bytes(-(-len(bits) // 8))
     tables = [
         jpeg_segment(0xDB, bytes([0] + [1] * 64)),
-        jpeg_segment(0xC0, bytes([8, 0, 8, 0, 8, n, *(v for i in range(n) for v in (i + 1, 17, 0))])),
+        jpeg_segment(0xC0, bytes([8, 0, 8, 0, 8, n]) + b"\1\21\0\2\21\0\3\21\0\4\21\0"[: 3 * n]),
         jpeg_segment(0xC4, bytes([0x00, 0, 0, 0, 12, *[0] * 12, *range(12)])),
         jpeg_segment(0xC4, bytes([0x10, 1, *[0] * 15, 0])),
         jpeg_segment(0xDA, bytes([n, *(v for i in range(n) for v in (i + 1, 0)), 0, 63, 0])),
     ]
-    return b"".join([b"\xff\xd8", *segments, *tables, scan.replace(b"\xff", b"\xff\0"), b"\xff\xd9"])
+    stuffed = scan.replace(b"\xff", b"\xff\0")
+    return b"".join([b"\xff\xd8", *segments, *tables, stuffed, b"\xff\xd9"])
 
 
 def picture(seed: int, height: int = 12, width: int = 9, channels: int = 3) -> np.ndarray:

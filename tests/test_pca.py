@@ -65,7 +65,8 @@ def test_an_iteration_that_is_cut_short_gives_no_result(spark):
 def test_clusters_are_as_tight_as_131_separated_classes(spark):
     rng, labels = np.random.default_rng(0), np.arange(131).repeat(20)
     vectors = rng.uniform(1, 4, (131, 42))[labels] + rng.normal(0, 0.5, (len(labels), 42))
-    found = column(with_cluster(vector_frame(spark, vectors), 131, "features"), "cluster_no", "path")
+    clustered = with_cluster(vector_frame(spark, vectors), 131, "features")
+    found = column(clustered, "cluster_no", "path")
 
     def cost(groups: np.ndarray) -> float:
         return sum(vectors[groups == g].var(axis=0).sum() * sum(groups == g) for g in set(groups))

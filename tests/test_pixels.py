@@ -83,7 +83,7 @@ def test_stored_jpeg_samples_give_the_colours_worked_out_by_hand(spark):
         return handmade.jpeg_segment(0xEE, b"Adobe" + bytes([0, 100, 0, 0, 0, 0, transform]))
 
     # Y, Cb, Cr of 100, 90, 170 are R = 100 + 1.402 * 42, G = 100 + 0.344 * 38 - 0.714 * 42 and
-    # B = 100 - 1.772 * 38. An ink leaves its stored share of the light, and black its share of that.
+    # B = 100 - 1.772 * 38. An ink leaves its stored share of the light, and black a share of that.
     rgb_of = {
         flat_jpeg([77]): [77],
         flat_jpeg([100, 90, 170]): [159, 83, 33],

@@ -111,7 +111,8 @@ def test_an_inventory_takes_the_place_of_listing(spark, tree, tmp_path):
 
 
 def test_the_main_job_reduces_a_layer_too_wide_for_a_covariance(spark, tree, tmp_path):
-    outputs, wide = (str(tmp_path / "features"), str(tmp_path / "reduced")), LayerStack((), (40, 40))
+    outputs = str(tmp_path / "features"), str(tmp_path / "reduced")
+    wide = LayerStack((), (40, 40))
     featurized, reduced = featurize_and_reduce(spark, tree, *outputs, wide, k=5, compact=True)
     features, rows = rows_of(featurized.features), by_key(reduced.report(), "path")
     vectors = brute_force.matrix(features)

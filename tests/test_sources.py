@@ -96,7 +96,8 @@ def test_the_files_of_a_single_folder_are_examined_by_several_tasks(spark, tmp_p
 @pytest.mark.parametrize("split_bytes", ["128m", "16k"])
 def test_a_table_of_one_row_group_is_spread_over_all_cores(spark, tmp_path, split_bytes):
     rows = spark.range(0, 40_000, 1, 1).selectExpr("xxhash64(id) AS noise")
-    small = {"spark.sql.files.openCostInBytes": "1k", "spark.sql.files.maxPartitionBytes": split_bytes}
+    small = {"spark.sql.files.openCostInBytes": "1k"}
+    small["spark.sql.files.maxPartitionBytes"] = split_bytes
     with settings(spark, small):
         stored = write_parquet(rows, str(tmp_path / "one"))
         assert spread(stored).select(F.spark_partition_id()).distinct().count() >= 4
