@@ -6,14 +6,17 @@ which needs only a small window around each seam to be encoded again.
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from pathlib import Path
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from photomill.cluster import ship_package
 from photomill.llm.batches import slices_by_size
@@ -28,6 +31,18 @@ _BYTES_PER_TASK = 8 << 20
 _SIZE_PER_STEP = 1 << 20
 
 
+class Output(NamedTuple):
+    """A column that is made from a text's ids in the task that encoded it."""
+
+    type: pa.DataType
+    make: Callable[[ByteBpe, np.ndarray], Any]
+
+
+TOKEN_IDS = Output(pa.list_(pa.int32()), lambda codec, ids: ids)
+N_TOKENS = Output(pa.int64(), lambda codec, ids: len(ids))
+DECODED = Output(pa.string(), ByteBpe.decode)
+
+
 def load_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """A checked `tokenizers` JSON file, sent to the executors.
 
@@ -43,44 +58,39 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer: Broadcast, *, piece_bytes: int = PIECE_BYTES
+    docs: DataFrame,
+    tokenizer: Broadcast,
+    outputs: Mapping[str, Output] | None = None,
+    *,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
-    """Every row with the ``token_ids`` of its whole text, which `piece_bytes` never changes.
+    """Every row with the ``token_ids`` of its whole text, or with other `outputs` made from them.
 
-    A null or empty text has no tokens. Ids play no part, so they may be null or repeated.
+    `piece_bytes` never changes a result. A null or empty text has no tokens. Document ids play no
+    part, so they may be null or repeated.
     """
     if piece_bytes < 4:
         raise ValueError(f"A piece must have room for any character, got {piece_bytes} bytes")
-    encode = _udf(tokenizer, "array<int>", _encode)
+    outputs = outputs or {"token_ids": TOKEN_IDS}
+    encode, concatenate = (_ids_udf(tokenizer, ids, outputs) for ids in (_encode, _concatenate))
     rows = docs.select(F.struct("*").alias("row"), F.octet_length(or_empty("text")).alias("size"))
     short = rows.where(F.col("size") <= piece_bytes)
-    short = short.select("row", encode(_valid("row.text")).alias("ids"))
-
-    long = rows.where(F.col("size") > piece_bytes)
-    long = stage(long.withColumn("row_id", F.monotonically_increasing_id()), "long-texts")
-    n_bytes = long.agg(F.sum("size")).first()[0] or 0
-
-    @F.arrow_udf("array<string>")
-    def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([halves(text.as_py(), piece_bytes) for text in texts], pa.list_(pa.string()))
-
-    pieces = long.select("row_id", F.posexplode_outer(cut(_valid("row.text"))).alias("no", "text"))
-    pieces = pieces.repartition(task_count(docs.sparkSession, n_bytes, _BYTES_PER_TASK))
-    parts = pieces.select("row_id", F.struct("no", encode("text").alias("ids")).alias("part"))
-    parts = parts.groupBy("row_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
-    concatenate = _udf(tokenizer, "array<int>", _concatenate)
-    joined = long.join(parts, "row_id").select("row", concatenate("parts.ids").alias("ids"))
-
-    encoded = F.col("row").withField("token_ids", F.col("ids"))
-    return short.union(joined).select(encoded.alias("row")).select("row.*")
+    long = _with_encoded_parts(rows.where(F.col("size") > piece_bytes), tokenizer, piece_bytes)
+    encoded = short.select("row", encode(_valid("row.text")).alias("made")).union(
+        long.select("row", concatenate("parts"))
+    )
+    row = F.col("row")
+    for name in outputs:
+        row = row.withField(name, F.col("made")[name])
+    return encoded.select(row.alias("row")).select("row.*")
 
 
 def decode_tokens(token_ids: Column | str, tokenizer: Broadcast) -> Column:
-    """The text of each array of ids, special tokens included.
+    """The text of each stored array of ids, special tokens included.
 
-    Null gives the empty text. Null and unknown ids are skipped, and broken characters become U+FFFD.
+    Null gives the empty text. Null and unknown ids are skipped; broken characters become U+FFFD.
     """
-    return _udf(tokenizer, "string", _decode)(token_ids)
+    return _udf(tokenizer, pa.string(), _decode)(token_ids)
 
 
 def halves(text: str, piece_bytes: int) -> list[str]:
@@ -91,14 +101,35 @@ def halves(text: str, piece_bytes: int) -> list[str]:
     return halves(text[:middle], piece_bytes) + halves(text[middle:], piece_bytes)
 
 
+def _with_encoded_parts(rows: DataFrame, tokenizer: Broadcast, piece_bytes: int) -> DataFrame:
+    """Each ``row`` with its ``parts``: the ids of its text's pieces, from whichever tasks."""
+    rows = stage(rows.withColumn("row_id", F.monotonically_increasing_id()), "long-texts")
+    n_bytes = rows.agg(F.sum("size")).first()[0] or 0
+
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        leaves = [halves(text.as_py(), piece_bytes) for text in texts]
+        return pa.array(leaves, pa.list_(pa.string()))
+
+    pieces = rows.select("row_id", F.posexplode_outer(cut(_valid("row.text"))).alias("no", "text"))
+    pieces = pieces.repartition(task_count(rows.sparkSession, n_bytes, _BYTES_PER_TASK))
+    ids = _ids_udf(tokenizer, _encode, {"ids": TOKEN_IDS})("text")["ids"].alias("ids")
+    parts = pieces.select("row_id", F.struct("no", ids).alias("part"))
+    parts = parts.groupBy("row_id").agg(F.sort_array(F.collect_list("part"))["ids"].alias("parts"))
+    return rows.join(parts, "row_id")
+
+
 def _valid(text: str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
-def _udf(
-    tokenizer: Broadcast, result_type: str, step: Callable[[ByteBpe, pa.Array], pa.Array]
-) -> Callable[[Column | str], Column]:
-    @F.arrow_udf(result_type)
+def _ids_udf(tokenizer: Broadcast, ids_of: Callable, outputs: Mapping[str, Output]) -> Callable:
+    fields = pa.struct({name: output.type for name, output in outputs.items()})
+    return _udf(tokenizer, fields, partial(_make_outputs, ids_of, outputs))
+
+
+def _udf(tokenizer: Broadcast, result_type: pa.DataType, step: Callable) -> Callable:
+    @F.arrow_udf(from_arrow_type(result_type))
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(tokenizer.value)
         for batch in batches:
@@ -109,19 +140,22 @@ def _udf(
     return apply.asNondeterministic()
 
 
-def _encode(codec: ByteBpe, texts: pa.Array) -> pa.Array:
-    return _to_lists([codec.encode(text) for text in texts.to_pylist()])
+def _make_outputs(
+    ids_of: Callable, outputs: Mapping[str, Output], codec: ByteBpe, values: pa.Array
+) -> pa.Array:
+    rows = [ids_of(codec, value) for value in values]
+    columns = [pa.array([o.make(codec, ids) for ids in rows], o.type) for o in outputs.values()]
+    return pa.StructArray.from_arrays(columns, list(outputs))
 
 
-def _concatenate(codec: ByteBpe, rows: pa.Array) -> pa.Array:
-    return _to_lists([codec.concatenate([part.values.to_numpy() for part in row]) for row in rows])
+def _encode(codec: ByteBpe, text: pa.Scalar) -> np.ndarray:
+    return codec.encode(text.as_py())
 
 
-def _decode(codec: ByteBpe, rows: pa.Array) -> pa.Array:
-    texts = [codec.decode(row.values.drop_null().to_numpy()) if row.is_valid else "" for row in rows]
-    return pa.array(texts, pa.string())
+def _concatenate(codec: ByteBpe, parts: pa.Scalar) -> np.ndarray:
+    return codec.concatenate([part.values.to_numpy() for part in parts])
 
 
-def _to_lists(rows: list[np.ndarray]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(rows))
+def _decode(codec: ByteBpe, rows: pa.Array) -> pa.Array:
+    texts = [codec.decode(r.values.drop_null().to_numpy()) if r.is_valid else "" for r in rows]
+    return pa.array(texts, pa.string())

@@ -1,13 +1,14 @@
 """Each text operator applied to its whole table, as a function of ``(spark, data_dir)``."""
 
-from collections.abc import Iterator
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from photomill.llm.bpe import decode_tokens, encode_documents, load_tokenizer
+from photomill.llm.bpe import N_TOKENS, Output, encode_documents, load_tokenizer
+from photomill.llm.bpe_codec import ByteBpe
 from photomill.llm.exact_duplicates import exact_duplicate_groups
 from photomill.llm.fuzzy_lines import dedup_lines
 from photomill.llm.html_extraction import extract_main_text, fit_block_labeller
@@ -77,14 +78,13 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    tokenizer = load_tokenizer(spark)
     docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encode_documents(docs, tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(decode_tokens("token_ids", tokenizer), 256).alias("decoded_sha256"),
-    )
+    outputs = {
+        "n_tokens": N_TOKENS,
+        "ids_sha256": Output(pa.string(), _ids_sha256),
+        "decoded_sha256": Output(pa.string(), _decoded_sha256),
+    }
+    return encode_documents(docs, load_tokenizer(spark), outputs).drop("text")
 
 
 def risk_controlled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,13 +147,9 @@ def covering_simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", fingerprint, "component_id")
 
 
-def _ids_sha256(token_ids: str) -> Column:
-    """The digest of ids as little-endian unsigned 32-bit integers."""
+def _ids_sha256(codec: ByteBpe, ids: np.ndarray) -> str:
+    return sha256(ids.astype("<u4")).hexdigest()
 
-    @F.arrow_udf("string")
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
-            packed = (row.values.to_numpy().astype("<u4") for row in rows)
-            yield pa.array([sha256(ids).hexdigest() for ids in packed], pa.string())
 
-    return digests(token_ids)
+def _decoded_sha256(codec: ByteBpe, ids: np.ndarray) -> str:
+    return sha256(codec.decode(ids).encode()).hexdigest()
