@@ -19,7 +19,7 @@ def parse_message(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     sentences, cut both with and without regard to line ends, and reduced to their lower-cased
     words. So a quote is recognised even if it is shortened, wrapped anew or spaced differently.
     """
-    lines = _without_attributions([_split_level(line) for line in text.split("\n")])
+    lines = _without_attributions(_with_levels(text))
     passages, own_parts = set(), []
     for level, run in groupby(lines, key=lambda line: line[0]):
         bodies = [body for _, body in run]
@@ -31,9 +31,14 @@ def parse_message(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     return text, [(level, xxh3_64_intdigest(p.encode()) >> 1, len(p)) for level, p in passages if p]
 
 
-def _split_level(line: str) -> tuple[int, str]:
-    marks = _QUOTE_MARKS.match(line)[0]
-    return marks.count(">"), line[len(marks) :]
+def _with_levels(text: str) -> list[tuple[int, str]]:
+    """The level and body of each line. In the message's own fenced code, ``>`` is only a sign."""
+    lines, in_code = [], False
+    for line in text.split("\n"):
+        marks = "" if in_code else _QUOTE_MARKS.match(line)[0]
+        lines.append((marks.count(">"), line[len(marks) :]))
+        in_code ^= line.startswith("```") and line.count("```") == 1
+    return lines
 
 
 def _without_attributions(lines: list[tuple[int, str]]) -> list[tuple[int, str]]:

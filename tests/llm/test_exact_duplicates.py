@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from photomill.llm import queries
+from photomill.llm.__main__ import main
 from photomill.llm.exact_duplicates import exact_duplicate_groups
 from photomill.llm.patricia import PatriciaTrie, Terminal
 from tests.llm.support import documents, odd_rows, prose
@@ -36,8 +37,9 @@ def test_a_trie_keeps_to_its_budget_even_below_one_long_prefix():
     assert 0 < len(list(trie.entries())) < 100
 
 
-def test_the_sample_corpus(spark, sample_dir):
-    result = queries.trie_exact_dedup(spark, sample_dir)
+def test_the_sample_corpus_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["trie_exact_dedup", sample_dir, str(tmp_path / "groups")])
+    result = spark.read.parquet(str(tmp_path / "groups"))
     assert_matches_sql(result, sample_dir, queries.TRIE_EXACT_DEDUP_SQL)
 
 

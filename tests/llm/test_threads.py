@@ -28,7 +28,8 @@ def test_quotes_and_their_introductions_are_removed():
     assert own == "Good.\n\nI will."
     lengths = sorted((level, n) for level, _, n in passages)
     assert lengths == [(0, 4), (0, 6), (1, 5), (1, 6), (2, 10)]
-    assert parse_message("  She wrote:\n\na > b\n")[0] == "  She wrote:\n\na > b\n"
+    for unquoted in ("  She wrote:\n\na > b\n", "```\n>>> 1 + 1\n```"):
+        assert parse_message(unquoted)[0] == unquoted
 
 
 def test_a_random_tree_is_recovered_from_nested_shortened_and_rewrapped_quotes(spark):
