@@ -23,7 +23,7 @@ from photomill.llm.edit_distance import allowed_edits, within_edits
 from photomill.llm.simhash import simhash
 from photomill.llm.skew import with_group_values, with_lookup
 from photomill.llm.staging import broadcast_if_small, stage
-from photomill.llm.text import KEY, is_first_copy, keyed
+from photomill.llm.text import KEY, is_first_copy, keyed, select_once
 
 _IGNORED_MARKS = ".,;:!?\r"
 _VISIBLE = r"\S"
@@ -44,13 +44,13 @@ class LineMatching:
     principle, that is certain up to `radius` differing bits, and it often holds beyond. Pairs that
     differ in over `max_distance` bits have met by chance. The others need an edit `similarity`.
 
-    More blocks give longer bucket keys and more buckets per line: 5 suit up to about 10^9 distinct
-    lines, 6 up to 10^11, and 8 up to 10^13.
+    More blocks give longer bucket keys, and more buckets per line. Unrelated lines seldom meet with
+    6 blocks up to about 10^9 distinct lines, with 8 up to 10^11, and with 10 up to 10^13.
     """
 
     similarity: float = 0.8
     radius: int = 3
-    blocks: int = 5
+    blocks: int = 6
     max_distance: int = 12
 
     def __post_init__(self):
@@ -86,10 +86,9 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
     """``line_id, length, fingerprint`` and the ``first`` place of each normalised line."""
-    features = _normalised(_raw_lines(rows)).select(
-        *_PLACE, "line", F.xxhash64("line").alias("digest"), F.length("line").alias("length")
-    )
-    features = features.withColumn("word", F.explode(F.array_distinct(F.split("line", " "))))
+    digest, length = F.xxhash64("line").alias("digest"), F.length("line").alias("length")
+    lines = select_once(_normalised(_raw_lines(rows)), *_PLACE, "line", digest, length)
+    features = lines.withColumn("word", F.explode(F.array_distinct(F.split("line", " "))))
     weight = F.least(F.octet_length("word"), F.lit(_MAX_WORD_WEIGHT)).cast("long")
     features = features.withColumns({"hash": F.xxhash64("word"), "weight": weight})
     return (
@@ -122,12 +121,13 @@ def _edited(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _raw_lines(rows: DataFrame) -> DataFrame:
     """The place of each ``line`` that is not blank."""
-    lines = rows.select(*KEY, F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
+    texts = select_once(rows, *KEY, "row.text")
+    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.where(F.col("line").rlike(_VISIBLE))
 
 
 def _normalised(lines: DataFrame) -> DataFrame:
-    """``line`` in lower case, without sentence punctuation, and with single spaces between words."""
+    """``line`` in lower case, without sentence punctuation, with single spaces between words."""
     line = F.col("line")
     plain = F.replace(F.lower(line), F.lit("\t"), F.lit(" "))
     for mark in _IGNORED_MARKS:
@@ -146,7 +146,7 @@ def _near_repeats(rows: DataFrame, lines: DataFrame, matching: LineMatching) ->
     grouped = grouped.withColumn("group", F.coalesce("root", "line_id")).drop("root")
     merged = connected_components(_verified(_open_pairs(grouped, matching), texts, matching))
 
-    linked = texts.select("line_id", "first").join(by_hub.toDF("line_id", "root"), "line_id", "left")
+    linked = texts.drop("line").join(by_hub.toDF("line_id", "root"), "line_id", "left")
     linked = linked.select("line_id", "first", F.coalesce("root", "line_id").alias("node"))
     linked = with_lookup(linked, merged, ["node"], spread_by="line_id")
     linked = linked.withColumn("group", F.coalesce("root", "node"))

@@ -40,10 +40,13 @@ def _salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
 
 
 def _salts_in_use() -> Column:
-    return F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts")
+    """The distinct salts. As a set of bits they keep the aggregate small and free of sorting."""
+    used = F.expr("bit_or(shiftleft(1L, _salt))").alias("used")
+    return F.struct(used, F.min("_salt").alias("low"), F.max("_salt").alias("high")).alias("_salts")
 
 
 def _join_groups(salted: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    used = copies.where(F.getbit("_salts", "_salt") == 1).drop("_salts")
-    return salted.join(used, [*keys, "_salt"], how).drop("_salt")
+    span = F.sequence("_salts.low", "_salts.high")
+    salts = F.filter(span, lambda salt: F.getbit("_salts.used", salt) == 1)
+    copies = groups.withColumn("_salt", F.explode(salts)).drop("_salts")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -34,6 +34,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """A `select` to put before an explode.
+
+    Spark's generated code computes a column where it is first used, which would be once for each
+    exploded row. As the output of a generator, it is computed once for each of these rows.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))
+
+
 def one_to(last: Column) -> Column:
     """The array 1, 2, ..., `last`, which is empty if `last` is below 1."""
     return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array())
