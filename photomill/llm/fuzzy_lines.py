@@ -22,7 +22,7 @@ from photomill.llm.components import connected_components
 from photomill.llm.edit_distance import allowed_edits, within_edits
 from photomill.llm.simhash import simhash
 from photomill.llm.skew import with_group_values, with_lookup
-from photomill.llm.staging import broadcast_if_small, stage
+from photomill.llm.staging import broadcast_if_small, stage, task_count
 from photomill.llm.text import KEY, is_first_copy, keyed, select_once
 
 _IGNORED_MARKS = ".,;:!?\r"
@@ -32,6 +32,9 @@ _PLACE = [*KEY, "line_no"]
 # Long words are rare and cost many edits, so they weigh more, but none may outvote a whole line.
 _MAX_WORD_WEIGHT = 8
 
+# Nearly all buckets differ, so a task that counts many more than this has to spill them.
+_BUCKETS_PER_TASK = 1 << 20
+
 # The JVM lower-cases text several times faster than ICU does.
 _QUICK_LOWER_CASE = {"spark.sql.icu.caseMappings.enabled": "false"}
 
@@ -160,13 +163,16 @@ def _shared_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
         F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(mask))
         for table, mask in enumerate(matching.masks())
     ]
-    entries = lines.withColumn("bucket", F.explode(F.array(*buckets)))
-    sizes = entries.groupBy("bucket").agg(
+    bucket = F.explode(F.array(*buckets))
+    n_tasks = task_count(lines.sparkSession, lines.count() * len(buckets), _BUCKETS_PER_TASK)
+    prints = lines.select("fingerprint").repartition(n_tasks).withColumn("bucket", bucket)
+    sizes = prints.groupBy("bucket").agg(
         F.count("*").alias("size"), F.bit_count(F.bit_xor("fingerprint")).alias("distance")
     )
     is_shared = F.expr(f"size > 2 OR (size = 2 AND distance <= {matching.max_distance})")
     shared = stage(sizes.where(is_shared).select("bucket"), "shared-buckets")
-    return entries.join(broadcast_if_small(shared, n_bytes=8 * shared.count()), "bucket", "semi")
+    shared = broadcast_if_small(shared, n_bytes=8 * shared.count())
+    return lines.withColumn("bucket", bucket).join(shared, "bucket", "semi")
 
 
 def _texts_of(members: DataFrame, rows: DataFrame) -> DataFrame:
