@@ -7,7 +7,7 @@
 
 A bucket's lines are first compared with one of them, its hub. That joins any number of near copies
 in linear work. Only lines that are then still outside the hub's group meet the rest of the bucket,
-so the groups are those that comparing every pair would give.
+slice by slice in separate tasks, so the groups are those that comparing every pair would give.
 """
 
 from dataclasses import dataclass
@@ -35,6 +35,9 @@ _MAX_WORD_WEIGHT = 8
 # Nearly all buckets differ, so a task that counts many more than this has to spill them.
 _BUCKETS_PER_TASK = 1 << 20
 
+# A crowded bucket is cut into slices of about this many lines.
+_LINES_PER_SLICE = 1024
+
 # The JVM lower-cases text several times faster than ICU does.
 _QUICK_LOWER_CASE = {"spark.sql.icu.caseMappings.enabled": "false"}
 
@@ -200,6 +203,7 @@ def _open_pairs(grouped: DataFrame, matching: LineMatching) -> DataFrame:
         grouped.drop("first"),
         ["bucket"],
         F.min("line_id").alias("hub"),
+        F.ceil(F.count("*") / _LINES_PER_SLICE).alias("n_slices"),
         F.min_by("group", "line_id").alias("hub_group"),
         F.expr("min(group) < max(group) AND count(*) > 2 AS unsettled"),
         spread_by="line_id",
@@ -208,10 +212,12 @@ def _open_pairs(grouped: DataFrame, matching: LineMatching) -> DataFrame:
     spokes = stage(unsettled.where("line_id != hub"), "unsettled-lines")
     outsiders = spokes.where("group != hub_group").select(
         "bucket",
+        F.expr("explode(sequence(0L, n_slices - 1)) AS slice"),
         *(F.col(c).alias(f"other_{c}") for c in ("line_id", "group", "length", "fingerprint")),
     )
+    sliced = spokes.withColumn("slice", F.pmod(F.xxhash64("line_id"), "n_slices"))
     is_open = F.expr("group = hub_group OR group < other_group")
-    return spokes.join(outsiders, "bucket").where(is_open & _may_match(matching))
+    return sliced.join(outsiders, ["bucket", "slice"]).where(is_open & _may_match(matching))
 
 
 def _may_match(matching: LineMatching) -> Column:
