@@ -31,10 +31,18 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def cycling_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """``source, weight``, with the pattern repeated over the sources by name, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    """``source, weight``, with the pattern repeated over the sources by name, null last.
+
+    Sources are numbered within ranges of names, so only a count for each range meets in one task.
+    """
+    by_name = F.asc_nulls_last("source")
+    ranges = sizes.select("source").distinct().repartitionByRange(by_name)
+    sources = stage(ranges.withColumn("range", F.spark_partition_id()), "source-names")
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    starts = sources.groupBy("range").count().withColumn("start", before)
+    place = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(by_name)) - 1
     weight = F.lit([float(value) for value in pattern])[place % len(pattern)]
-    return sizes.select("source").distinct().withColumn("weight", weight)
+    return sources.join(starts, "range").select("source", weight.alias("weight"))
 
 
 def plan_mix(

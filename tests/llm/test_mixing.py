@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from photomill import cluster
 from photomill.llm import queries
 from photomill.llm.mixing import (
     apply_mix,
@@ -50,6 +51,14 @@ def test_a_budget_of_trillions_is_met_exactly_and_in_proportion():
     np.testing.assert_allclose(taken[1:] / counts[1:], 0.3, atol=1e-4)
 
 
+def test_weights_cycle_on_from_one_range_of_names_to_the_next(spark):
+    names = [*sorted(f"{letter}{i}" for letter in "aZé🙂" for i in range(250)), None]
+    sizes = documents(spark, [(0, "", None, name) for name in names * 2])
+    with cluster.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weights = cycling_weights(sizes, (5, 2, 1)).collect()
+    assert Counter(weights) == Counter((name, (5, 2, 1)[i % 3]) for i, name in enumerate(names))
+
+
 def test_excess_is_shared_again_until_no_target_is_too_high(spark):
     rng = random.Random(0)
     sizes = {"B": [10], "a": [30, 20, 20], "b": [rng.randint(1, 9) for _ in range(100)]}
