@@ -12,6 +12,7 @@ from photomill.cluster import checkpoint
 from photomill.defaults import N_SHARDS, PHOTO_ENDING, TRIAL_SIZE
 from photomill.functions.paths import Endings, depth, extension, is_hidden, is_photo, parent_label
 from photomill.functions.reporting import mean_to_hundredths
+from photomill.operators.label_join import join_by_label
 from photomill.sources.tables import small_table
 
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
@@ -34,7 +35,7 @@ def labelled_photos(files: DataFrame, ending: Endings = PHOTO_ENDING) -> DataFra
 def check_labels(photos: DataFrame, classes: DataFrame) -> DataFrame:
     """Each photo's label and depth, and whether the label is one of the known classes."""
     known = classes.select("label", F.lit(True).alias("known"))
-    return photos.join(known, "label", "left").select(
+    return join_by_label(photos, known, "left").select(
         "path", "label", depth("path").alias("depth"), F.isnotnull("known").alias("known_class")
     )
 

@@ -20,15 +20,13 @@ from photomill.operators.folding import (
     merge_by_label,
     total,
 )
+from photomill.operators.label_join import join_by_label
 from photomill.operators.moments import Scatter, centre
 
 # A task sums up at most this many rows of a label, and fewer if cores would otherwise idle.
 MAX_SHARD_ROWS = 50_000
 _SHARDS_PER_CORE = 3
 
-# Label sizes up to this many bytes are broadcast. Beyond it Spark plans the join as it sees fit.
-_BROADCAST_BYTES = 16 * 2**20
-
 
 class _Spectrum(NamedTuple):
     """The number of a label's vectors and the eigenvalues of their scatter, in rising order."""
@@ -70,17 +68,13 @@ def variance_per_label(
     ship_package(spark)
     labelled = labelled_rows(table)
     sizes = checkpoint(labelled.groupBy("label").agg(F.count("*").alias("size")))
-    totals = sizes.agg(F.max("size"), F.sum("size"), F.sum(F.octet_length("label") + 8))
-    largest, n_rows, n_bytes = (value or 0 for value in totals.first())
-    if n_bytes <= _BROADCAST_BYTES:
-        sizes = F.broadcast(sizes)
+    largest, n_rows = (value or 0 for value in sizes.agg(F.max("size"), F.sum("size")).first())
     cores = spark.sparkContext.defaultParallelism
     shard_rows = min(max(n_rows // (_SHARDS_PER_CORE * cores), CHUNK_ROWS), max_shard_rows)
     n_tasks = max(cores, n_rows // shard_rows)
     slot = F.pmod(F.xxhash64("path"), F.ceil(F.col("size") / shard_rows)).cast("int")
     partials = (
-        usable_rows(labelled, width)
-        .join(sizes, "label")
+        join_by_label(usable_rows(labelled, width), sizes)
         .select("label", slot.alias("slot"), "size", "features")
         .repartition(n_tasks, "label", "slot")
         .groupBy("label", "slot", "size")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from photomill.operators import neighbours
+from photomill.operators import label_join, neighbours
 from photomill.operators.feature_stats import QuantileSketch
 from photomill.operators.folding import fold
 from photomill.operators.iterative_pca import fit_pca_iteratively
@@ -65,6 +65,16 @@ def test_a_hot_label_is_salted_without_changing_its_result(spark):
     assert_same_rows(result, brute_force.variance_per_label(named, 3))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_label_facts_too_large_to_broadcast_are_joined_by_salt(spark, monkeypatch, how):
+    monkeypatch.setattr(label_join, "MAX_BROADCAST_BYTES", 0)
+    rows = vector_frame(spark, random_vectors(200), LABELS).select("path", "label")
+    facts = spark.createDataFrame([("hot", 1), ("a", 2), (None, 3), ("unused", 4)], ["label", "n"])
+    joined = label_join.join_by_label(rows, facts, how)
+    assert "SortMergeJoin" in plan_of(joined) and "_salt" in plan_of(joined)
+    assert_same_rows(joined, rows_of(rows.join(facts, "label", how)))
+
+
 @pytest.mark.parametrize("search", [neighbours.nearest_of_few, neighbours.nearest_to_few])
 @pytest.mark.parametrize("block_rows", [1000, 16])
 def test_neighbours_are_exact_whether_broadcast_or_tiled(spark, search, block_rows):
