@@ -32,6 +32,12 @@ _PLACE = [*KEY, "line_no"]
 # Long words are rare and cost many edits, so they weigh more, but none may outvote a whole line.
 _MAX_WORD_WEIGHT = 8
 
+# A line weighs at most its bytes, to which lower case adds up to half. Up to here, 16 bits do.
+_SHORT_LINE_BYTES = 40_000
+
+# Splitting a text replaces each byte that is not UTF-8 with a character of three.
+_MAX_REPAIR_GROWTH = 3
+
 # Nearly all buckets differ, so a task that counts many more than this has to spill them.
 _BUCKETS_PER_TASK = 1 << 20
 
@@ -92,13 +98,11 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
     """``line_id, length, fingerprint`` and the ``first`` place of each normalised line."""
-    digest, length = F.xxhash64("line").alias("digest"), F.length("line").alias("length")
-    lines = select_once(_normalised(_raw_lines(rows)), *_PLACE, "line", digest, length)
-    features = lines.withColumn("word", F.explode(F.array_distinct(F.split("line", " "))))
-    weight = F.least(F.octet_length("word"), F.lit(_MAX_WORD_WEIGHT)).cast("long")
-    features = features.withColumns({"hash": F.xxhash64("word"), "weight": weight})
+    is_short = F.octet_length("line") <= _SHORT_LINE_BYTES
+    long_texts = rows.where(F.octet_length("row.text") > _SHORT_LINE_BYTES // _MAX_REPAIR_GROWTH)
     return (
-        simhash(features, [*_PLACE, "digest", "length"])
+        _fingerprinted(_raw_lines(rows).where(is_short), counter_bits=16)
+        .union(_fingerprinted(_raw_lines(long_texts).where(~is_short), counter_bits=32))
         .groupBy("digest", "length", "fingerprint")
         .agg(F.min(F.struct(*_PLACE)).alias("first"))
         .select(F.monotonically_increasing_id().alias("line_id"), "length", "fingerprint", "first")
@@ -142,6 +146,16 @@ def _normalised(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", plain).withColumn("line", F.trim(tidy))
 
 
+def _fingerprinted(lines: DataFrame, counter_bits: int) -> DataFrame:
+    """The place of each line, and the ``digest, length, fingerprint`` of its normalised form."""
+    digest, length = F.xxhash64("line").alias("digest"), F.length("line").alias("length")
+    lines = select_once(_normalised(lines), *_PLACE, "line", digest, length)
+    features = lines.withColumn("word", F.explode(F.array_distinct(F.split("line", " "))))
+    weight = F.least(F.octet_length("word"), F.lit(_MAX_WORD_WEIGHT)).cast("long")
+    features = features.withColumns({"hash": F.xxhash64("word"), "weight": weight})
+    return simhash(features, [*_PLACE, "digest", "length"], counter_bits)
+
+
 def _near_repeats(rows: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``line_id`` of each distinct line whose group has an earlier line."""
     members = stage(_shared_buckets(lines, matching), "line-buckets")
