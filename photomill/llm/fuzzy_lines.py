@@ -1,7 +1,8 @@
 """Remove lines that repeat across a corpus, exactly or nearly. No Python runs on the executors.
 
 1. Each normalised line gets a SimHash, and equal lines collapse to their first occurrence.
-2. A distinct line goes into one bucket for each combination of its fingerprint's blocks.
+2. A distinct line goes into one bucket for each combination of its fingerprint's blocks. One
+   changed word can flip many bits, so it also goes into buckets by its characters (`line_keys`).
 3. Lines that share a bucket are linked if their edit similarity is high enough.
 4. Of each connected group, only the first occurrence stays.
 
@@ -11,6 +12,7 @@ slice by slice in separate tasks, so the groups are those that comparing every p
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,7 @@ from photomill.cluster import preferred_settings
 from photomill.llm.bits import BITS, mask_of
 from photomill.llm.components import connected_components
 from photomill.llm.edit_distance import allowed_edits, within_edits
+from photomill.llm.line_keys import SKETCH_SIZE, deletion_keys, gram_keys
 from photomill.llm.simhash import simhash
 from photomill.llm.skew import with_group_values, with_lookup
 from photomill.llm.staging import broadcast_if_small, stage, task_count
@@ -29,6 +32,16 @@ _IGNORED_MARKS = ".,;:!?\r"
 _VISIBLE = r"\S"
 _PLACE = [*KEY, "line_no"]
 
+# What a bucket knows of a line besides its length. Those that play no part in its key are 0.
+_CLUES = ["fingerprint", "at", "next_at"]
+_MEMBER = ["line_id", "length", *_CLUES]
+
+# Up to this length, a line has few enough ways to lose characters to list them all.
+_TINY_LINE_CHARS = 14
+
+# The size of the n-grams for lines up to each length. Longer lines share more of them by chance.
+_GRAM_CHARS = {31: 5, 79: 7, 199: 9, 499: 10, 2**31 - 1: 10}
+
 # Long words are rare and cost many edits, so they weigh more, but none may outvote a whole line.
 _MAX_WORD_WEIGHT = 8
 
@@ -52,12 +65,14 @@ _QUICK_LOWER_CASE = {"spark.sql.icu.caseMappings.enabled": "false"}
 class LineMatching:
     """When two normalised lines are linked.
 
-    Their fingerprints must agree in all but `radius` of `blocks` blocks. By the pigeonhole
-    principle, that is certain up to `radius` differing bits, and it often holds beyond. Pairs that
-    differ in over `max_distance` bits have met by chance. The others need an edit `similarity`.
+    They need an edit `similarity`, and a bucket in common, which any one of these gives them:
 
-    More blocks give longer bucket keys, and more buckets per line. Unrelated lines seldom meet with
-    6 blocks up to about 10^9 distinct lines, with 8 up to 10^11, and with 10 up to 10^13.
+    - Their fingerprints agree in all but `radius` of `blocks` blocks, and differ in `max_distance`
+      bits at most. By the pigeonhole principle, that is certain up to `radius` differing bits.
+    - Neither has over 14 characters. Then it is certain.
+    - Their MinHashes of character n-grams have two neighbours in common. That is nearly certain if
+      whole words differ, or up to a tenth of the characters. If single edits are strewn over a
+      fifth of a long line, few n-grams survive, and about half of such pairs are missed.
     """
 
     similarity: float = 0.8
@@ -158,8 +173,8 @@ def _fingerprinted(lines: DataFrame, counter_bits: int) -> DataFrame:
 
 def _near_repeats(rows: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``line_id`` of each distinct line whose group has an earlier line."""
-    members = stage(_shared_buckets(lines, matching), "line-buckets")
-    texts = stage(_texts_of(members, rows), "bucketed-lines")
+    texts = stage(_with_texts(lines, rows), "line-texts", codec="zstd")
+    members = _members(texts, matching)
 
     by_hub = connected_components(_verified(_hub_pairs(members, matching), texts, matching))
     grouped = members.join(by_hub.toDF("line_id", "root"), "line_id", "left")
@@ -174,37 +189,59 @@ def _near_repeats(rows: DataFrame, lines: DataFrame, matching: LineMatching) ->
     return stage(dated.where("first > start").select("line_id"), "near-repeats")
 
 
-def _shared_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
+def _with_texts(lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """The distinct lines, each with its normalised ``line``."""
+    wanted = broadcast_if_small(lines.select("*", "first.*"), 64 * lines.count())
+    return _normalised(_raw_lines(rows).join(wanted, _PLACE)).select(*lines.columns, "line")
+
+
+def _members(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The lines, once for each ``bucket`` of theirs in which they may find a match."""
-    buckets = [
+
+    def spread(lines: DataFrame, keys_per_line: int = SKETCH_SIZE) -> DataFrame:
+        n_keys = lines.count() * keys_per_line
+        n_tasks = task_count(lines.sparkSession, n_keys, _BUCKETS_PER_TASK)
+        # Repeated rows each bring the text of their lines.
+        return lines.repartition(n_tasks, "line_id").distinct()
+
+    length, masks = F.col("length"), matching.masks()
+    blocks = [
         F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(mask))
-        for table, mask in enumerate(matching.masks())
+        for table, mask in enumerate(masks)
+    ]
+    prints = spread(texts.select("line_id", "length", "fingerprint"), len(masks))
+    texts = texts.select("line_id", "length", "line")
+    tables = [
+        prints.withColumn("bucket", F.explode(F.array(*blocks))),
+        deletion_keys(spread(texts.where(length <= _TINY_LINE_CHARS)), matching.similarity),
     ]
-    bucket = F.explode(F.array(*buckets))
-    n_tasks = task_count(lines.sparkSession, lines.count() * len(buckets), _BUCKETS_PER_TASK)
-    prints = lines.select("fingerprint").repartition(n_tasks).withColumn("bucket", bucket)
-    sizes = prints.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.bit_count(F.bit_xor("fingerprint")).alias("distance")
+    for above, (up_to, n_chars) in zip([_TINY_LINE_CHARS, *_GRAM_CHARS], _GRAM_CHARS.items()):
+        # A pair meets in the range of its longer line, so shorter lines that could match join in.
+        in_reach = (length > above * matching.similarity) & (length <= up_to)
+        tables.append(gram_keys(spread(texts.where(in_reach)), n_chars, seed=up_to))
+    return reduce(lambda a, b: a.union(b), (_in_shared_buckets(keys, matching) for keys in tables))
+
+
+def _in_shared_buckets(keys: DataFrame, matching: LineMatching) -> DataFrame:
+    """The keys without those of lines that are alone in a bucket, or with one that cannot match."""
+    keys = keys.withColumns({c: F.lit(0) for c in _CLUES if c not in keys.columns})
+    sizes = keys.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("length").alias("low"), F.max("length").alias("high")
     )
-    is_shared = F.expr(f"size > 2 OR (size = 2 AND distance <= {matching.max_distance})")
+    size, low, high = F.col("size"), F.col("low"), F.col("high")
+    is_near = high - low <= allowed_edits(low, high, matching.similarity)
+    is_shared = (size > 2) | ((size == 2) & is_near)
     shared = stage(sizes.where(is_shared).select("bucket"), "shared-buckets")
     shared = broadcast_if_small(shared, n_bytes=8 * shared.count())
-    return lines.withColumn("bucket", bucket).join(shared, "bucket", "semi")
-
-
-def _texts_of(members: DataFrame, rows: DataFrame) -> DataFrame:
-    """``line_id, first`` and the normalised ``line``, for the lines in shared buckets only."""
-    wanted = members.select("line_id", "first.*").distinct()
-    found = _raw_lines(rows).join(broadcast_if_small(wanted, 32 * members.count()), _PLACE)
-    return _normalised(found).select("line_id", F.struct(*_PLACE).alias("first"), "line")
+    return stage(keys.join(shared, "bucket").select("bucket", *_MEMBER), "line-buckets")
 
 
 def _hub_pairs(members: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line with the hubs of its buckets."""
     pairs = with_group_values(
-        members.drop("first"),
+        members,
         ["bucket"],
-        *(F.min_by(c, "line_id").alias(f"other_{c}") for c in ("line_id", "length", "fingerprint")),
+        *(F.min_by(c, "line_id").alias(f"other_{c}") for c in _MEMBER),
         spread_by="line_id",
     )
     pairs = pairs.where(F.expr("line_id != other_line_id") & _may_match(matching))
@@ -214,7 +251,7 @@ def _hub_pairs(members: DataFrame, matching: LineMatching) -> DataFrame:
 def _open_pairs(grouped: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line outside its hub's group with the lines of other groups in that bucket."""
     unsettled = with_group_values(
-        grouped.drop("first"),
+        grouped,
         ["bucket"],
         F.min("line_id").alias("hub"),
         F.ceil(F.count("*") / _LINES_PER_SLICE).alias("n_slices"),
@@ -227,7 +264,7 @@ def _open_pairs(grouped: DataFrame, matching: LineMatching) -> DataFrame:
     outsiders = spokes.where("group != hub_group").select(
         "bucket",
         F.expr("explode(sequence(0L, n_slices - 1)) AS slice"),
-        *(F.col(c).alias(f"other_{c}") for c in ("line_id", "group", "length", "fingerprint")),
+        *(F.col(c).alias(f"other_{c}") for c in ("group", *_MEMBER)),
     )
     sliced = spokes.withColumn("slice", F.pmod(F.xxhash64("line_id"), "n_slices"))
     is_open = F.expr("group = hub_group OR group < other_group")
@@ -239,7 +276,10 @@ def _may_match(matching: LineMatching) -> Column:
     length, other_length = F.col("length"), F.col("other_length")
     is_close = F.expr("bit_count(fingerprint ^ other_fingerprint)") <= matching.max_distance
     allowed = allowed_edits(length, other_length, matching.similarity)
-    return is_close & (F.abs(length - other_length) <= allowed)
+    # Keeping an n-gram costs the difference in length of what precedes it, and of what follows it.
+    shifts = [F.col(at) - F.col(f"other_{at}") for at in ("at", "next_at")]
+    edits = [F.abs(shift) + F.abs(length - other_length - shift) for shift in shifts]
+    return is_close & (F.greatest(*edits) <= allowed)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
