@@ -1,7 +1,7 @@
 """One host's tree of path templates, in which sibling branches merge if their labels agree."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 ANY_SEGMENT = "*"
@@ -10,6 +10,8 @@ ANY_REST = "**"
 # The value of the G statistic that chance exceeds once in twenty, at one degree of freedom.
 _SIGNIFICANT = 3.841
 
+_MAX_NAMES_SHOWN = 8
+
 
 @dataclass(eq=False)
 class Branch:
@@ -30,25 +32,17 @@ class Branch:
             branch.n_bad += n_bad
         path[-1].patterns.append(pattern)
 
-    def templates(self) -> Iterator[tuple[str, str]]:
-        """Merge similar siblings from the root down, and give each pattern with its template."""
-        pending = [("", self)]
+    def templates(self, stem: str = "") -> Iterator[tuple[str, str]]:
+        """Merge similar siblings from the top down, and give each pattern with its template."""
+        pending = [(stem, self)]
         while pending:
             template, branch = pending.pop()
             yield from ((pattern, template or "/") for pattern in branch.patterns)
             pending += [(f"{template}/{name}", child) for name, child in branch._merged_children()]
 
     def _merged_children(self) -> list[tuple[str, "Branch"]]:
-        """Largest first, each child joins the first group that it resembles."""
-        groups: list[tuple[list[str], Branch]] = []
-        for name, child in sorted(self.children.items(), key=lambda c: (-c[1].n_labelled, c[0])):
-            candidates = groups if child.n_labelled else []
-            if similar := next((group for group in candidates if group[1]._resembles(child)), None):
-                similar[0].append(name)
-                similar[1]._absorb(child)
-            else:
-                groups.append(([name], child))
-        return [(_spelled(names), branch) for names, branch in groups]
+        children = sorted(self.children.items(), key=lambda c: (-c[1].n_labelled, c[0]))
+        return [(g.spelled, g.branch) for name, g in merge_siblings(children) if name == g.leader]
 
     def _resembles(self, other: "Branch") -> bool:
         """Whether no path that both have tells them apart."""
@@ -70,12 +64,47 @@ class Branch:
             pending += [(a.children.setdefault(n, Branch()), c) for n, c in b.children.items()]
 
 
-def _spelled(names: list[str]) -> str:
-    """A group of segments as ``{a|b}``, or by its largest if there are many."""
-    if len(names) == 1:
-        return names[0]
-    shown = sorted(names) if len(names) <= 8 else [names[0], f"{len(names) - 1} more"]
-    return "{" + "|".join(shown) + "}"
+@dataclass(eq=False)
+class SiblingGroup:
+    """Merged siblings: their joint branch, their number, and the names of the largest."""
+
+    branch: Branch
+    names: list[str]
+    size: int = 1
+
+    @property
+    def leader(self) -> str:
+        return self.names[0]
+
+    @property
+    def spelled(self) -> str:
+        """The segments as ``{a|b}``, or by the largest if there are many."""
+        if self.size == 1:
+            return self.leader
+        is_few = self.size <= _MAX_NAMES_SHOWN
+        shown = sorted(self.names) if is_few else [self.leader, f"{self.size - 1} more"]
+        return "{" + "|".join(shown) + "}"
+
+    def add(self, name: str, branch: Branch) -> None:
+        self.branch._absorb(branch)
+        self.names = [*self.names, name][:_MAX_NAMES_SHOWN]
+        self.size += 1
+
+
+def merge_siblings(siblings: Iterable[tuple[str, Branch]]) -> Iterator[tuple[str, SiblingGroup]]:
+    """Each name with its group. Given largest first, a sibling joins the first that it resembles.
+
+    Only the groups are held in memory. Their leaders come last, when the groups are complete.
+    """
+    groups: list[SiblingGroup] = []
+    for name, branch in siblings:
+        candidates = groups if branch.n_labelled else []
+        if similar := next((g for g in candidates if g.branch._resembles(branch)), None):
+            similar.add(name, branch)
+            yield name, similar
+        else:
+            groups.append(SiblingGroup(branch, [name]))
+    yield from ((group.leader, group) for group in groups)
 
 
 def _g_statistic(a: Branch, b: Branch) -> float:

@@ -2,22 +2,22 @@
 
 Spark generalises every path to a pattern: numbers and ids become ``{n}`` and ``{id}``, a segment
 that is rare at its depth becomes ``*``, and all from a rare prefix on becomes ``**``. Each host's
-counted patterns then form a tree whose similar branches merge into templates. However many URLs a
-host has, its tree has at most ``2 / min_share`` branches at each depth.
+counted patterns then form a tree whose similar branches merge into templates. What is rare does not
+depend on the size of the host, so a small branch keeps its own verdict on a large one.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from photomill.cluster import ship_package
 from photomill.llm.skew import with_group_values, with_lookup
 from photomill.llm.staging import stage
-from photomill.llm.template_tree import ANY_REST, ANY_SEGMENT, Branch
+from photomill.llm.template_tree import ANY_REST, ANY_SEGMENT
 from photomill.llm.text import ascii_lower, or_empty
+from photomill.llm.url_templates import with_templates
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -55,17 +55,16 @@ class TemplatePolicy:
     """A template is blocked if its smoothed share of bad URLs reaches `purity`.
 
     Smoothing adds `prior_weight` URLs that behave like the rest of the host. A segment or prefix is
-    rare unless `min_urls` URLs have it, and `min_share` of its host's.
+    rare unless `min_urls` URLs have it.
     """
 
     purity: float = 0.8
     prior_weight: float = 2.0
     min_urls: int = 3
-    min_share: float = 1e-4
 
     def __post_init__(self):
-        if not (0.5 < self.purity <= 1 and self.prior_weight > 0 and self.min_share > 0):
-            raise ValueError(f"The purity must be over half, and the others positive: {self}")
+        if not (0.5 < self.purity <= 1 and self.prior_weight > 0):
+            raise ValueError(f"The purity must be over half, and the weight positive: {self}")
 
 
 def judge_urls(
@@ -139,16 +138,14 @@ def _with_patterns(shapes: DataFrame, policy: TemplatePolicy) -> DataFrame:
         support = F.sum("n_urls").alias("support")
         return with_group_values(rows.drop("support"), ["host", *keys], support, spread_by="id")
 
-    needed = F.greatest(F.col("support") * policy.min_share, F.lit(float(policy.min_urls)))
     shapes = stage(shapes.withColumn("id", F.monotonically_increasing_id()), "url-shapes")
-    steps = with_support(shapes).select(
+    steps = shapes.select(
         "id",
         "host",
         "n_urls",
-        needed.alias("needed"),
         F.posexplode(F.array_remove(F.split("shape", "/"), "")).alias("depth", "segment"),
     )
-    is_common, segment = F.col("support") >= F.col("needed"), F.col("segment")
+    is_common, segment = F.col("support") >= policy.min_urls, F.col("segment")
     steps = with_support(steps, "depth", "segment")
     steps = steps.withColumn("segment", F.when(is_common, segment).otherwise(ANY_SEGMENT))
     prefix = F.bit_xor(F.xxhash64("depth", segment)).over(Window.partitionBy("id").orderBy("depth"))
@@ -167,21 +164,17 @@ def _templates(patterns: DataFrame, policy: TemplatePolicy) -> DataFrame:
     # Even if most labels are bad ones, a host is not blocked before it has any of its own.
     overall = min(n_bad / n_labelled, 0.5) if n_labelled else 0.0
 
-    def smoothed(counts: pd.DataFrame, prior) -> pd.Series:
+    def smoothed(n_bad: Column, n_labelled: Column, prior: Column | float) -> Column:
         weight = policy.prior_weight
-        return (counts["n_bad"] + weight * prior) / (counts["n_labelled"] + weight)
-
-    def judge_host(rows: pd.DataFrame) -> pd.DataFrame:
-        tree, counts = Branch(), rows[["n_labelled", "n_bad"]]
-        for row in rows.itertuples():
-            tree.add(row.pattern, row.n_labelled, row.n_bad)
-        template = rows["pattern"].map(dict(tree.templates()))
-        own = counts.groupby(template).transform("sum")
-        purity = smoothed(own, prior=smoothed(counts.sum() - own, overall))
-        return rows[["host", "pattern"]].assign(template=template, purity=purity)
-
-    counted = patterns.groupBy("host", "pattern").agg(
-        F.sum("n_labelled").alias("n_labelled"), F.sum("n_bad").alias("n_bad")
-    )
-    fields = "host string, pattern string, template string, purity double"
-    return counted.groupBy("host").applyInPandas(judge_host, fields)
+        return (n_bad + weight * prior) / (n_labelled + weight)
+
+    def sums(prefix: str) -> list[Column]:
+        return [F.sum(f"n_{kind}").alias(f"{prefix}_{kind}") for kind in ("labelled", "bad")]
+
+    counted = patterns.groupBy("host", "pattern").agg(*sums("n"))
+    rows = stage(with_templates(counted), "url-templates")
+    rows = with_group_values(rows, ["host", "template"], *sums("own"), spread_by="pattern")
+    rows = with_group_values(rows, ["host"], *sums("host"), spread_by="pattern")
+    rest = smoothed(F.expr("host_bad - own_bad"), F.expr("host_labelled - own_labelled"), overall)
+    purity = smoothed(F.col("own_bad"), F.col("own_labelled"), prior=rest)
+    return stage(rows.select("host", "pattern", "template", purity.alias("purity")), "url-purities")

@@ -3,13 +3,15 @@
 The URLs here are made up for the tests.
 """
 
+import random
 import uuid
 from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from photomill.llm import queries
+from photomill.cluster import ship_package
+from photomill.llm import queries, url_templates
 from photomill.llm.template_tree import Branch
 from photomill.llm.url_filter import judge_urls, looks_like_junk
 from tests.llm.support import prose, table
@@ -67,6 +69,34 @@ def test_unlabelled_urls_are_judged_by_their_template(spark):
     assert {"/{blog|news}/{n}/*", "/user/*/likes", "/{cart|search|tag}/{*|{id}}"} <= templates
 
 
+def test_a_small_bad_branch_of_a_large_host_is_blocked(spark):
+    # 25,000 users with 12 pages each, of whom the first is bad.
+    user = F.translate(F.expr("CAST(id div 12 AS string)"), "0123456789", "ghijklmnop")
+    url = F.format_string("http://a.test/user/%s/%d", user, F.col("id") % 12)
+    pages = spark.range(300_000).select(F.col("id").alias("page_id"), url.alias("url"))
+    blocked = judge_urls(pages, F.col("page_id") < 12).where("verdict = 'block'")
+    found = sorted(blocked.select("page_id", "template").collect())
+    assert found == [(i, "/user/g/{n}") for i in range(12)]
+
+
+def test_splitting_a_tree_over_tasks_changes_no_template(spark, monkeypatch):
+    monkeypatch.setattr(url_templates, "_PATTERNS_PER_TASK", 10)
+    ship_package(spark)
+    rng, rows, expected = random.Random(0), [], []
+    for host, n in {"a.test": 400, "b.test": 60, "c.test": 5}.items():
+        tree = Branch()
+        drawn = {"/".join(rng.choices("abcdefghijklmé*", k=rng.randint(0, 3))) for _ in range(n)}
+        for pattern in sorted(drawn):
+            n_labelled = 0 if "a" in pattern else rng.choice([0, 2, 9])
+            n_bad = rng.choice([0] * 8 + [n_labelled // 2, n_labelled])
+            tree.add(pattern, n_labelled, n_bad)
+            rows.append((host, pattern, n_labelled, n_bad))
+        expected += [(host, *pair) for pair in tree.templates()]
+    fields = "host string, pattern string, n_labelled long, n_bad long"
+    found = url_templates.with_templates(spark.createDataFrame(rows, fields))
+    assert sorted(found.select("host", "pattern", "template").collect()) == sorted(expected)
+
+
 def test_branches_that_differ_only_further_down_stay_apart():
     tree = Branch()
     for pattern, n_bad in {"a/x": 20, "a/y": 0, "b/x": 0, "b/y": 20, "c/x": 19, "c/y": 1}.items():
