@@ -15,8 +15,9 @@ from photomill.llm.near_duplicates import (
     fingerprint_links,
     near_duplicate_groups,
 )
+from photomill.llm.staging import stage
 from tests.llm.support import ascii_lower, components, documents, odd_rows, prose, words_of
-from tests.support.compare import stored_rows
+from tests.support.compare import plan_of, stored_rows
 
 
 def fingerprint(text: str | None) -> int:
@@ -80,3 +81,10 @@ def test_a_cloud_loses_no_link_whether_or_not_buckets_are_split(spark, crowded):
     links = fingerprint_links(values, 4, crowded).distinct().collect()
     assert components(prints, links) == groups_within(prints, 4)
     assert len(links) < 31 * len(prints)
+
+
+def test_the_buckets_of_a_small_stored_table_are_not_broadcast(spark):
+    prints = stage(spark.createDataFrame([(0,), (1,), (-1,)], "fingerprint long"), "prints")
+    links = fingerprint_links(prints, 4)
+    assert set(links.collect()) == {(1, 0)}
+    assert "Broadcast" not in plan_of(links)
