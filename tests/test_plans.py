@@ -273,3 +273,18 @@ def test_a_classifier_is_saved_whole_and_only_once(spark, tmp_path):
     predictions = rows_of(Classifier.load(spark, uri).predict(rows))
     assert_same_rows(classifier.predict(rows), predictions)
     assert all(row["predicted"] == row["label"] for row in predictions)
+
+
+def codecs_below(folder: Path) -> set[str]:
+    tables = (pq.read_metadata(part) for part in folder.rglob("*.parquet"))
+    return {table.row_group(0).column(0).compression for table in tables if table.num_row_groups}
+
+
+def test_an_edition_is_stored_compressed(spark, files, tmp_path):
+    corpus = ReducedCorpus(spark, str(tmp_path), k=2)
+    assert corpus.refresh(files, THUMBNAIL)
+    assert codecs_below(tmp_path) == {"ZSTD"}
+    assert any(tmp_path.rglob("*.csv.gz")) and not any(tmp_path.rglob("*.csv"))
+    text = spark.read.csv(f"{corpus.current_edition()}/reduced_csv", header=True)
+    written = sorted(json.loads(row["features"]) for row in rows_of(text))
+    assert written == sorted(list(row["features"]) for row in rows_of(corpus.read()))
