@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from photomill.cluster import settings
-from photomill.operators import versions
+from photomill.operators import iterative_pca, versions
 from photomill.operators.networks import LayerStack
 from photomill.plans import upkeep
 from photomill.plans.featurize import TreeOptions, featurize_tree, trial_run
@@ -288,3 +288,12 @@ def test_an_edition_is_stored_compressed(spark, files, tmp_path):
     text = spark.read.csv(f"{corpus.current_edition()}/reduced_csv", header=True)
     written = sorted(json.loads(row["features"]) for row in rows_of(text))
     assert written == sorted(list(row["features"]) for row in rows_of(corpus.read()))
+
+
+def test_wide_features_are_reduced_without_a_second_copy(spark, tmp_path, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(9, 4100)).astype(np.float32)
+    stored = write_parquet(handmade.vector_frame(spark, vectors), str(tmp_path / "features"))
+    expected = iterative_pca.fit_pca_iteratively(stored, 3).model
+    monkeypatch.setattr(iterative_pca, "checkpoint", lambda rows: pytest.fail("Copied the vectors"))
+    result = reduce_features(spark, f"{tmp_path}/features", f"{tmp_path}/reduced", k=3, width=4100)
+    np.testing.assert_allclose(result.model.components, expected.components, atol=1e-9)
