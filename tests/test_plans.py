@@ -297,3 +297,10 @@ def test_wide_features_are_reduced_without_a_second_copy(spark, tmp_path, monkey
     monkeypatch.setattr(iterative_pca, "checkpoint", lambda rows: pytest.fail("Copied the vectors"))
     result = reduce_features(spark, f"{tmp_path}/features", f"{tmp_path}/reduced", k=3, width=4100)
     np.testing.assert_allclose(result.model.components, expected.components, atol=1e-9)
+
+
+def test_the_main_job_stores_its_outputs_compressed(spark, tree, tmp_path):
+    out = tmp_path / "out"
+    featurize_and_reduce(spark, tree, f"{out}/features", f"{out}/reduced", THUMBNAIL, k=2)
+    assert codecs_below(out) == {"ZSTD"}
+    assert {part.suffix for part in (out / "reduced_csv").glob("part-*")} == {".gz"}
