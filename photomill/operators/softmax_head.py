@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from photomill.cluster import checkpoint
 from photomill.errors import NothingToFit
 from photomill.functions.arrays import chunks, squared_norms, to_matrix
 from photomill.operators.blocks import BLOCK_ROWS, apply_against, field_list
@@ -88,7 +89,11 @@ def apply_head(
     key: str = "path",
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Replace `column` by the likeliest label, ``predicted``, and its ``probability``."""
+    """Replace `column` by the likeliest label, ``predicted``, and its ``probability``.
+
+    A head of one block is applied at once. Left to a later action, every worker would get the
+    vectors in Spark's large default batches, and keep that memory.
+    """
     kept = [name for name in rows.columns if name != column]
 
     def kernel(batches: Batches, block: pa.Table) -> Batches:
@@ -104,8 +109,7 @@ def apply_head(
 
     fields = ", ".join([*field_list(rows, kept), "predicted string, _best double, _mass double"])
     scored, saw_all = apply_against(rows, key, head, "label", kernel, fields, block_rows)
-    if not saw_all:
-        scored = _best_of_blocks(scored, key)
+    scored = checkpoint(scored) if saw_all else _best_of_blocks(scored, key)
     return scored.select(*kept, "predicted", (1 / F.col("_mass")).alias("probability"))
 
 

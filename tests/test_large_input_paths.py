@@ -140,3 +140,21 @@ def test_shards_stay_even_over_many_small_tasks(spark, tmp_path):
     shards = write_shards(spark.range(0, 143, 1, 30), str(tmp_path / "shards"))
     assert sorted(row.id for row in shards.collect()) == list(range(143))
     assert {size for _, size in shards.groupBy("shard").count().collect()} == {7, 8}
+
+
+def in_small_batches_only(spark, n_rows):
+    """Vectors in one partition, which fail the job if Python gets over 1024 of them at once."""
+
+    def check(batches):
+        for batch in batches:
+            if len(batch) > 1024:
+                raise ValueError(f"A batch of {len(batch)} vectors")
+            yield batch
+
+    rows = vector_frame(spark, random_vectors(n_rows)).repartition(1)
+    return rows.mapInArrow(check, rows.schema)
+
+
+def test_a_head_gets_its_vectors_in_small_batches(spark):
+    head = train_head(summarize_labels(vector_frame(spark, random_vectors(60), LABELS)))
+    assert len(apply_head(in_small_batches_only(spark, 3000), head).collect()) == 3000
