@@ -221,3 +221,12 @@ def test_compaction_rewrites_only_changed_buckets_and_retires_only_its_own(spark
     assert {path.parts[-2] for path in tmp_path.glob("changes*/*/try=*")} == {"batch=1", "batch=5"}
     assert len(table.superseded()) == 4
     assert len(table.read_unmerged(near=spark.range(3, 5)).inputFiles()) == 2
+
+
+def test_a_large_partition_becomes_several_csv_files_with_a_header_each(spark, tmp_path):
+    write_csv(spark.range(0, 10_000, 1, 1), str(tmp_path / "csv"))
+    parts = [file.read_text().splitlines() for file in (tmp_path / "csv").glob("*.csv")]
+    assert sorted(len(lines) - 1 for lines in parts) == [1808, 4096, 4096]
+    assert {lines[0] for lines in parts} == {"id"}
+    found = read_csv(spark, str(tmp_path / "csv"), "id long").collect()
+    assert sorted(row.id for row in found) == list(range(10_000))
