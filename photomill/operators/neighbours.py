@@ -4,6 +4,9 @@ Both tables hold usable vectors in the columns named by `spaces`, and each space
 own within the same pass. Apart from those, the tables need different column names. A result row has
 the other columns of a probe and of one of its neighbours, then ``space``, ``distance`` and
 ``place``, from 1. Ties go to the smaller target key, in byte order for text.
+
+A search against one block runs at once. Left to a later action, every worker would get the vectors
+in Spark's large default batches, and keep that memory.
 """
 
 import itertools
@@ -15,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from photomill.cluster import checkpoint
 from photomill.functions.arrays import chunks, squared_norms, to_matrix
 from photomill.operators.blocks import BLOCK_ROWS, apply_against, field_list
 from photomill.operators.folding import Batches
@@ -45,7 +49,9 @@ def nearest_of_few(
             yield from search.match(search.prepare_probes(pa.table(chunk)), prepared)
 
     found = apply_against(probes, probe_key, targets, target_key, kernel, search.fields, block_rows)
-    return found.rows if found.saw_all else _keep_nearest(found.rows, probe_key, target_key, k)
+    if found.saw_all:
+        return checkpoint(found.rows)
+    return _keep_nearest(found.rows, probe_key, target_key, k)
 
 
 def nearest_to_few(
@@ -66,7 +72,8 @@ def nearest_to_few(
             yield from search.match(prepared, search.prepare_targets(pa.table(chunk)))
 
     found = apply_against(targets, target_key, probes, probe_key, kernel, search.fields, block_rows)
-    return _keep_nearest(found.rows, probe_key, target_key, k)
+    nearest = _keep_nearest(found.rows, probe_key, target_key, k)
+    return checkpoint(nearest) if found.saw_all else nearest
 
 
 # The columns that a table carries into the result, and its vectors in each space.

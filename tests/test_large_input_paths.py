@@ -158,3 +158,11 @@ def in_small_batches_only(spark, n_rows):
 def test_a_head_gets_its_vectors_in_small_batches(spark):
     head = train_head(summarize_labels(vector_frame(spark, random_vectors(60), LABELS)))
     assert len(apply_head(in_small_batches_only(spark, 3000), head).collect()) == 3000
+
+
+def test_a_search_gets_its_vectors_in_small_batches(spark):
+    many = in_small_batches_only(spark, 3000).drop("label")
+    few = vector_frame(spark, random_vectors(2)).selectExpr("path AS other", "features")
+    found = neighbours.nearest_to_few(few, "other", many, "path").select("other", "path")
+    assert sorted(found.collect()) == [("000000", "000000"), ("000001", "000001")]
+    assert len(neighbours.nearest_of_few(many, "path", few, "other").collect()) == 3000
