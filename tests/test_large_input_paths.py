@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from photomill.operators import label_join, neighbours
+from photomill.operators import iterative_pca, label_join, neighbours
 from photomill.operators.feature_stats import QuantileSketch
 from photomill.operators.folding import fold
 from photomill.operators.iterative_pca import fit_pca_iteratively
@@ -13,7 +13,9 @@ from photomill.operators.moments import scatter_of
 from photomill.operators.pca import fit_pca
 from photomill.operators.sampled_pca import fit_pca_on_sample, measure_kept_variance
 from photomill.operators.softmax_head import apply_head, train_head
+from photomill.plans import reduce
 from photomill.plans.upkeep import write_shards
+from photomill.queries.inputs import valid_images, whole_network
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, by_key, plan_of, rows_of
 from tests.support.handmade import vector_frame
@@ -166,3 +168,26 @@ def test_a_search_gets_its_vectors_in_small_batches(spark):
     found = neighbours.nearest_to_few(few, "other", many, "path").select("other", "path")
     assert sorted(found.collect()) == [("000000", "000000"), ("000001", "000001")]
     assert len(neighbours.nearest_of_few(many, "path", few, "other").collect()) == 3000
+
+
+def test_large_products_are_merged_few_at_a_time(spark, monkeypatch):
+    fan_ins = []
+
+    def watched_fold(rows, summarize, **options):
+        fan_ins.append(options.get("fan_in"))
+        return fold(rows, summarize, **options)
+
+    monkeypatch.setattr(iterative_pca, "fold", watched_fold)
+    monkeypatch.setattr(iterative_pca, "_MERGE_BYTES", 1)
+    vectors = random_vectors(1000)
+    model = fit_pca_iteratively(vector_frame(spark, vectors).repartition(4), 3).model
+    np.testing.assert_allclose(model.eigenvalues, brute_force.pca(vectors)[0][:3], rtol=1e-6)
+    assert set(fan_ins[1:]) == {2}
+
+
+def test_the_tasks_of_a_layer_reduction_grow_in_number(spark, handmade_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(reduce, "_IMAGES_PER_TASK", 2)
+    images = valid_images(spark, handmade_dir).limit(6).crossJoin(spark.range(2)).coalesce(1)
+    network = whole_network(spark, handmade_dir).up_to("expand")
+    assert reduce.reduce_layer(images, network, str(tmp_path / "scores"), k=2).model.n_rows == 12
+    assert len(list((tmp_path / "scores").glob("*.parquet"))) == 6
