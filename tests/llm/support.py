@@ -4,6 +4,7 @@ import random
 import re
 import string
 from collections.abc import Hashable, Iterable
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -72,5 +73,10 @@ def components(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     return reach
 
 
+def stored_purposes(shared: Path) -> list[str]:
+    """What each table in a shared folder was staged for."""
+    return sorted(folder.name.rpartition("-")[0] for folder in shared.iterdir())
+
+
 def by_id(row: tuple) -> tuple:
     return row[0] is None, row[0] or 0
